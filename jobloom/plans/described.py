@@ -143,3 +143,124 @@ def job_chain_residents_per_city(spark: SparkSession, data_dir: str) -> DataFram
     jobs = residents_chain(data_dir, scratch_path(spark, "residents_chain"))
     outputs = run_chain(spark, jobs)
     return spark.read.parquet(outputs[1])
+
+
+def input_row_counts(spark: SparkSession, sources: list[Mapping]) -> DataFrame:
+    """One row per input alias with the number of rows read through it.
+
+    All counts run as one Spark job (a union of global counts); a repeated
+    alias is rejected before anything is read.
+    """
+    from functools import reduce
+
+    from jobloom.sources.readers import read_inputs
+
+    frames = read_inputs(spark, sources)
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(alias).alias("alias"), "rows")
+              for alias, df in frames.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+# Columns of the house files when the city lives only in the folder names.
+HOUSE_FILE_COLUMNS = ["house_id", "resident_id", "street", "house_number", "postcode", "asking_price",
+                      "built_year", "listed_at"]
+HOUSE_FILES_SCHEMA = (
+    "house_id BIGINT, resident_id STRING, street STRING, house_number STRING, postcode STRING, "
+    "asking_price STRING, built_year INT, listed_at TIMESTAMP_NTZ, city STRING"
+)
+# Output contract of the city name length export.
+CITY_LENGTH_CONTRACT = {
+    "type": "struct",
+    "fields": [
+        {"name": "house_id", "type": "long", "nullable": True, "metadata": {}},
+        {"name": "city", "type": "string", "nullable": True, "metadata": {}},
+        {"name": "city_str_len", "type": "integer", "nullable": False, "metadata": {}},
+        {"name": "city_str_len_plus_one", "type": "integer", "nullable": False, "metadata": {}},
+    ],
+}
+
+
+def partitioned_houses_source(root: str, glob: str = "*", schema: str | None = HOUSE_FILES_SCHEMA) -> dict:
+    """Source description of house CSV files under ``root/city=<name>/`` (header line,
+    city recovered from the folder names through ``basePath``)."""
+    source = {
+        "alias": "houses",
+        "format": "csv",
+        "path": f"{root.rstrip('/')}/city={glob}",
+        "options": {"basePath": root, "header": True, "ignoreLeadingWhiteSpace": False,
+                    "ignoreTrailingWhiteSpace": False, "nullValue": "\u0000", "emptyValue": "",
+                    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
+    }
+    if schema:
+        source["schema"] = schema
+    return source
+
+
+def city_name_length_job(houses_root: str, output: str) -> dict:
+    """Add the city name length and length plus one to every house and write JSON
+    partitioned by length, under the enforced output contract."""
+    drops = [{"drop": c} for c in HOUSE_FILE_COLUMNS if c != "house_id"]
+    return {
+        "input": partitioned_houses_source(houses_root),
+        "transformations": drops + [
+            {"col": "city_str_len", "value": "length(city)"},
+            {"col": "city_str_len_plus_one", "value": "city_str_len + 1"},
+        ],
+        "output": {"format": "json", "path": output, "mode": "overwrite", "partitionBy": "city_str_len",
+                   "schema": CITY_LENGTH_CONTRACT},
+    }
+
+
+def export_city_name_lengths(spark: SparkSession, houses_root: str, output: str) -> DataFrame:
+    """Run the city name length export and return the written rows, read back under the contract."""
+    job = city_name_length_job(houses_root, output)
+    run_job(spark, job)
+    written = read_source(spark, {"path": output, "format": "json", "schema": CITY_LENGTH_CONTRACT})
+    return written.select("house_id", "city", "city_str_len", "city_str_len_plus_one")
+
+
+def count_houses_per_city(spark: SparkSession, houses_root: str) -> DataFrame:
+    """Houses per city value from the city-partitioned house files, as a described job."""
+    job = {
+        "input": partitioned_houses_source(houses_root),
+        "transformations": [{"group_by": ["city"], "aggregate": {"houses": "count(*)"}}],
+    }
+    return build_job(spark, job)
+
+
+PERSONS_JSON_SCHEMA = "id BIGINT, firstname STRING, lastname STRING, email STRING, updated_at TIMESTAMP_NTZ"
+EXPORT_SCHEMA = (
+    "id BIGINT, firstname STRING, lastname STRING, email STRING, updated_at TIMESTAMP_NTZ, house_id BIGINT, "
+    "city STRING, street STRING, house_number STRING, postcode STRING, asking_price STRING, built_year INT, "
+    "listed_at TIMESTAMP_NTZ"
+)
+MICROS_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def residents_with_houses_job(persons_json: str, houses_csv: str, output: str) -> dict:
+    """Join resident records (JSON Lines) to house rows (header CSV, untyped) on the
+    resident id read as a number, drop the house-side key and write JSON Lines."""
+    match = "persons.id = " + RESIDENT_NUMBER_SQL.format(col="houses.resident_id")
+    return {
+        "input": [
+            {"alias": "persons", "format": "json", "path": persons_json, "schema": PERSONS_JSON_SCHEMA,
+             "options": MICROS_JSON},
+            {"alias": "houses", "format": "csv", "path": houses_csv,
+             "options": {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+                         "nullValue": "\u0000", "emptyValue": ""}},
+        ],
+        "transformations": [
+            {"join": "inner", "other": "houses", "on": match},
+            {"drop": "houses.resident_id"},
+            {"col": "house_id", "value": "CAST(house_id AS BIGINT)"},
+            {"col": "built_year", "value": "CAST(built_year AS INT)"},
+            {"col": "listed_at", "value": "CAST(listed_at AS TIMESTAMP_NTZ)"},
+        ],
+        "output": {"format": "json", "path": output, "mode": "overwrite", "options": MICROS_JSON},
+    }
+
+
+def export_residents_with_houses(spark: SparkSession, persons_json: str, houses_csv: str, output: str) -> DataFrame:
+    """Run the residents-with-houses export and return the written JSON read back."""
+    run_job(spark, residents_with_houses_job(persons_json, houses_csv, output))
+    return read_source(spark, {"path": output, "format": "json", "schema": EXPORT_SCHEMA, "options": MICROS_JSON})
