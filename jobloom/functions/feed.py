@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.text import strip_ws
 
-CORRUPT = "_corrupt"
-FEED_FIELDS = "id STRING, firstname STRING, lastname STRING, updated_at STRING, " + CORRUPT + " STRING"
+# The line is parsed wrapped in brackets, as a list that must hold exactly one
+# object: the parser stops after the first complete value, so this is how
+# trailing text (a second object, stray characters) is caught.
+FEED_LIST = "ARRAY<STRUCT<id: STRING, firstname: STRING, lastname: STRING, updated_at: STRING>>"
 STRICT_JSON = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowUnquotedFieldNames": "false",
@@ -49,16 +50,17 @@ def parse_feed_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     ``bad_updated_at``.  The typed fields are only meaningful for valid lines.
     """
     text = cleaned_line(value_col)
-    parsed = F.from_json(text, FEED_FIELDS, STRICT_JSON)
-    staged = lines.withColumn("_text", text).withColumn("_p", parsed)
-    p = F.col("_p")
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), FEED_LIST, STRICT_JSON)
+    staged = lines.withColumn("_text", text).withColumn("_list", parsed)
+    listed = F.col("_list")
+    p = F.get(listed, 0)
     raw_id = p.getField("id")
     raw_ts = p.getField("updated_at")
     typed_id = F.when(raw_id.rlike(r"^[0-9]+$"), raw_id.try_cast("bigint"))
     typed_ts = F.when(raw_ts.rlike(TIMESTAMP_TEXT), F.try_to_timestamp(raw_ts, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"))
     reason = (
         F.when(F.col("_text") == "", F.lit("empty"))
-        .when(p.isNull() | p.getField(CORRUPT).isNotNull(), F.lit("not_json"))
+        .when(listed.isNull() | (F.size(listed) != 1) | p.isNull(), F.lit("not_json"))
         .when(~F.col("_text").startswith("{") | ~F.col("_text").endswith("}"), F.lit("not_object"))
         .when(typed_id.isNull(), F.lit("bad_id"))
         .when(raw_ts.isNotNull() & typed_ts.isNull(), F.lit("bad_updated_at"))
@@ -69,5 +71,5 @@ def parse_feed_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
         .withColumn("firstname", p.getField("firstname"))
         .withColumn("lastname", p.getField("lastname"))
         .withColumn("updated_at", typed_ts)
-        .drop("_text", "_p")
+        .drop("_text", "_list")
     )

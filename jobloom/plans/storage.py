@@ -81,7 +81,8 @@ def write_towns_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     target = scratch_path(spark, "towns_xml")
     options = {"rowTag": "town", "rootTag": "towns"}
     write_output(table(spark, data_dir, "towns"), {"path": target, "format": "xml", "options": options})
-    return read_source(spark, {"path": target, "format": "xml", "schema": TOWNS_SCHEMA, "options": {"rowTag": "town"}})
+    return read_source(spark, {"path": target, "format": "xml", "schema": TOWNS_SCHEMA,
+                               "options": {"rowTag": "town", "ignoreSurroundingSpaces": False}})
 
 
 def save_modes_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
