@@ -49,9 +49,9 @@ def parse_feed_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     otherwise: ``empty``, ``not_json``, ``not_object``, ``bad_id`` or
     ``bad_updated_at``.  The typed fields are only meaningful for valid lines.
     """
-    text = cleaned_line(value_col)
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), FEED_LIST, STRICT_JSON)
-    staged = lines.withColumn("_text", text).withColumn("_list", parsed)
+    staged = lines.withColumn("_text", cleaned_line(value_col))
+    parsed = F.from_json(F.concat(F.lit("["), F.col("_text"), F.lit("]")), FEED_LIST, STRICT_JSON)
+    staged = staged.withColumn("_list", parsed)
     listed = F.col("_list")
     p = F.get(listed, 0)
     raw_id = p.getField("id")

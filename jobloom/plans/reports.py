@@ -173,8 +173,9 @@ def residents_per_town(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unique_changes(listing: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``change_id`` (rows equal in ``change_id`` are redelivered copies)."""
-    return listing.select("change_id", *columns).dropDuplicates(["change_id"])
+    """One row per ``change_id``: rows equal in ``change_id`` are redelivered copies,
+    equal in every column, so DISTINCT over the projection is enough."""
+    return listing.select("change_id", *columns).distinct()
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,9 @@ QUARANTINE_COLUMNS = ["line_id", "path", "line_no", "value", "reason"]
 
 def validate_feed_lines(lines: DataFrame) -> DataFrame:
     """Each distinct landed line once, with its typed fields and a ``reason`` that is
-    NULL for a valid line (copies of a line, equal in ``line_id``, count once)."""
-    return parse_feed_lines(lines.dropDuplicates(["line_id"]))
+    NULL for a valid line.  Copies of a line are equal in every column, so
+    DISTINCT keeps one of each."""
+    return parse_feed_lines(lines.select("line_id", "path", "line_no", "value").distinct())
 
 
 def write_validated(checked: DataFrame, target: str, accepted_cols: list[str], rejected_cols: list[str]) -> None:

@@ -159,7 +159,7 @@ def arrival_day_rows(listing: DataFrame) -> DataFrame:
     return (
         listing.select("change_id", "house_id", "money", "status", "changed_at", "loaded_at")
         .withColumn("load_date", F.to_date("loaded_at"))
-        .dropDuplicates(["change_id", "load_date"])
+        .distinct()
     )
 
 

@@ -50,8 +50,11 @@ def listing_dedupe_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _unique_changes(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    # Rows equal in change_id are redelivered copies, equal in every column, so
+    # DISTINCT over a projection keeps one row per change (a hash aggregate that
+    # also combines copies before the shuffle).
     lv = table(spark, data_dir, "listing_versions")
-    return lv.select("change_id", *columns).dropDuplicates(["change_id"])
+    return lv.select("change_id", *columns).distinct()
 
 
 def _change_order():
