@@ -11,6 +11,13 @@ chunks before it, and one equi-join on (key, chunk) adds that offset.
 Numbering rows (position within a key) is the running sum of 1.  With a
 position, lag and lead become equi-joins on (key, position ± 1), which are
 again balanced because the position is unique within the key.
+
+Chunking costs a sampling pass, a checkpoint and a second shuffle, which is
+wasted when every group is small.  So each call first measures the largest
+group with one aggregate over the key columns (partial counts per task, then
+a tiny final step) and uses a plain window when no group exceeds
+``max_group_rows`` (session setting ``jobloom.sequence.maxGroupRows``,
+default one million): a group of that size is a modest single-task sort.
 """
 
 from __future__ import annotations
@@ -28,6 +35,19 @@ _WEIGHT = "_seq_weight"
 _LOCAL = "_seq_local"
 _OFFSET = "_seq_offset"
 _TOTAL = "_seq_total"
+MAX_GROUP_ROWS_CONF = "jobloom.sequence.maxGroupRows"
+DEFAULT_MAX_GROUP_ROWS = 1_000_000
+
+
+def max_group_rows(spark) -> int:
+    """The largest group a single window task may take (session setting)."""
+    return int(spark.conf.get(MAX_GROUP_ROWS_CONF, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
+def groups_fit(df: DataFrame, partition_by: Sequence[str], limit: int) -> bool:
+    """Whether every group of ``partition_by`` has at most ``limit`` rows."""
+    counts = df.groupBy(*[F.col(c) for c in partition_by]).count()
+    return counts.filter(F.col("count") > limit).limit(1).count() == 0
 
 
 def _sort_exprs(order_by: Sequence[str | Column]) -> list[Column]:
@@ -46,12 +66,19 @@ def running_sum(
     ``partition_by`` group up to and including the current row, in ``order_by`` order.
 
     Rows tied in ``order_by`` are numbered in an arbitrary order, as with
-    ``row_number``.  NULL group keys form one group.
+    ``row_number``.  NULL group keys form one group.  ``chunks`` forces the
+    chunked plan with that many chunks; otherwise the plan follows the size of
+    the largest group.
     """
     spark = df.sparkSession
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _sort_exprs(order_by)
     w = F.lit(1) if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
+    if chunks is None and groups_fit(df, partition_by, max_group_rows(spark)):
+        frame = Window.partitionBy(*partition_by).orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        return df.withColumn(out_col, F.sum(w.cast("long")).over(frame))
+    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # A struct key is never NULL itself, so NULL keys still match in the equi-join below.
     keyed = df.withColumn(_KEY, F.struct(*[F.col(c) for c in partition_by])).withColumn(
         _WEIGHT, w.cast("long")
@@ -129,3 +156,31 @@ def neighbour_values(
     cond.append(numbered[position_col] == other["_nb_pos"])
     joined = numbered.join(other, cond, "left")
     return joined.drop(*[f"_nb_{i}" for i in range(len(partition_by))], "_nb_pos")
+
+
+def shifted_values(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    order_by: Sequence[str | Column],
+    value_cols: Sequence[str],
+    offset: int,
+    prefix: str,
+    chunks: int | None = None,
+) -> DataFrame:
+    """``lag`` (``offset`` -1) or ``lead`` (+1) of ``value_cols`` within each group in
+    ``order_by`` order, as ``prefix + name``.
+
+    Small groups use the window functions directly; when a group is too large
+    for one task, rows are numbered with :func:`number_rows` and the neighbour
+    is found by an equi-join on (group, position).
+    """
+    order = _sort_exprs(order_by)
+    if chunks is None and groups_fit(df, partition_by, max_group_rows(df.sparkSession)):
+        w = Window.partitionBy(*partition_by).orderBy(*order)
+        fn = F.lag if offset < 0 else F.lead
+        out = df
+        for c in value_cols:
+            out = out.withColumn(prefix + c, fn(F.col(c), abs(offset)).over(w))
+        return out
+    numbered = number_rows(df, partition_by, order, "_shift_pos", chunks)
+    return neighbour_values(numbered, partition_by, "_shift_pos", value_cols, offset, prefix).drop("_shift_pos")

@@ -9,12 +9,12 @@ change log is spread over many tasks instead of one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import signed_amount
 from jobloom.operators.dedupe import dedupe
-from jobloom.operators.sequence import neighbour_values, number_rows, running_sum
+from jobloom.operators.sequence import groups_fit, max_group_rows, running_sum, shifted_values
 from jobloom.plans.tables import table
 
 
@@ -66,8 +66,7 @@ def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = _unique_changes(spark, data_dir, "house_id", "changed_at", "money").select(
         "change_id", "house_id", "changed_at", signed_amount("money").alias("price_amount")
     )
-    numbered = number_rows(changes, ["house_id"], _change_order(), "_pos")
-    with_prev = neighbour_values(numbered, ["house_id"], "_pos", ["price_amount"], -1, "prev_")
+    with_prev = shifted_values(changes, ["house_id"], _change_order(), ["price_amount"], -1, "prev_")
     return with_prev.select(
         "change_id",
         "house_id",
@@ -82,13 +81,22 @@ def listing_running_counts(spark: SparkSession, data_dir: str, days: int = 30) -
     """Each change's position in its house's history and the number of the house's
     changes in the ``days`` days up to and including its change time.
 
-    The trailing count is a difference of two running counts: changes at or
-    before this row's time, minus changes before the window start.  Both are
-    read off one ordered pass in which every change also contributes two
-    weightless marker rows, one at the window start (sorted before real rows
-    of the same time) and one at its own time (sorted after them).
+    When every house's history fits one task, this is a row number and a
+    range-framed count over one window.  Otherwise the trailing count is a
+    difference of two running counts (changes at or before this row's time,
+    minus changes before the window start), read off one chunked ordered pass
+    in which every change also contributes two weightless marker rows: one at
+    the window start (sorted before real rows of the same time) and one at its
+    own time (sorted after them).
     """
     changes = _unique_changes(spark, data_dir, "house_id", "changed_at")
+    if groups_fit(changes, ["house_id"], max_group_rows(spark)):
+        trailing = F.expr(
+            "count(1) OVER (PARTITION BY house_id ORDER BY changed_at "
+            f"RANGE BETWEEN INTERVAL {int(days)} DAYS PRECEDING AND CURRENT ROW)"
+        )
+        seq = F.row_number().over(Window.partitionBy("house_id").orderBy(*_change_order()))
+        return changes.select("change_id", "house_id", "changed_at", seq.alias("seq"), trailing.alias("changes_30d"))
     span = F.expr(f"INTERVAL {int(days)} DAYS")
     events = changes.select(
         "change_id", "house_id", F.col("changed_at").alias("real_at"),
@@ -104,6 +112,7 @@ def listing_running_counts(spark: SparkSession, data_dir: str, days: int = 30) -
         [F.col("at").asc(), F.col("kind").asc(), F.col("change_id").asc()],
         "_cum",
         weight=(F.col("kind") == 1).cast("long"),
+        chunks=int(spark.conf.get("spark.sql.shuffle.partitions")),
     )
     return counted.groupBy("change_id").agg(
         F.first("house_id").alias("house_id"),
@@ -118,8 +127,7 @@ def person_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Person versions as validity intervals: each version is valid until the next one."""
     persons = table(spark, data_dir, "persons").filter(F.col("updated_at").isNotNull())
     versions = persons.dropDuplicates(["id", "updated_at"])
-    numbered = number_rows(versions, ["id"], [F.col("updated_at").asc()], "_pos")
-    with_next = neighbour_values(numbered, ["id"], "_pos", ["updated_at"], 1, "next_")
+    with_next = shifted_values(versions, ["id"], [F.col("updated_at").asc()], ["updated_at"], 1, "next_")
     return with_next.select(
         "id",
         F.col("updated_at").alias("valid_from"),

@@ -85,8 +85,12 @@ def test_top1_is_limited_before_the_shuffle(spark, capsys):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_audit_numbers_a_hot_key_exactly(spark):
-    # One key holds most rows; positions must still be exactly 1..n.
+@pytest.mark.parametrize("max_group_rows", [None, "500"])
+def test_audit_numbers_a_hot_key_exactly(spark, max_group_rows):
+    # One key holds most rows; positions must still be exactly 1..n, whether the
+    # key is numbered in one window or split into chunks.
+    if max_group_rows:
+        spark.conf.set("jobloom.sequence.maxGroupRows", max_group_rows)
     df = spark.range(5000).select(
         F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(F.lit(-1)).alias("k"),
         (F.col("id") % 97).alias("t"),
@@ -96,4 +100,5 @@ def test_audit_numbers_a_hot_key_exactly(spark):
     stats = hot.agg(F.min("_rn"), F.max("_rn"), F.countDistinct("_rn"), F.count("*")).first()
     assert tuple(stats) == (1, 4500, 4500, 4500)
     keep = hot.filter("keep_record = 'keep'").first()
+    spark.conf.unset("jobloom.sequence.maxGroupRows")
     assert keep.t == 96

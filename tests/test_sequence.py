@@ -44,3 +44,36 @@ def test_neighbour_values_match_lag_and_lead(spark):
     brute = df.select("u", F.lag("u").over(w).alias("p"), F.lead("u").over(w).alias("q"))
     got = prev.select("u", F.col("prev_u").alias("p")).join(nxt.select("u", F.col("next_u").alias("q")), "u")
     assert got.exceptAll(brute).count() == 0 and brute.exceptAll(got).count() == 0
+
+
+def test_plain_and_chunked_plans_agree(spark):
+    df = _skewed(spark, 4000)
+    plain = running_sum(df, ["k"], ["t", "u"], "s", weight="w")
+    chunked = running_sum(df, ["k"], ["t", "u"], "s", weight="w", chunks=6)
+    assert plain.exceptAll(chunked).count() == 0 and chunked.exceptAll(plain).count() == 0
+
+
+def test_shifted_values_both_plans(spark):
+    from jobloom.operators.sequence import shifted_values
+
+    df = _skewed(spark, 3000)
+    w = Window.partitionBy("k").orderBy("t", "u")
+    brute = df.withColumn("prev_u", F.lag("u").over(w))
+    for chunks in (None, 5):
+        got = shifted_values(df, ["k"], ["t", "u"], ["u"], -1, "prev_", chunks=chunks)
+        assert got.select(brute.columns).exceptAll(brute).count() == 0
+
+
+def test_group_size_setting_switches_to_chunks(spark):
+    from jobloom.operators.sequence import MAX_GROUP_ROWS_CONF, groups_fit
+
+    df = _skewed(spark, 3000)
+    largest = df.groupBy("k").count().agg(F.max("count")).first()[0]
+    assert groups_fit(df, ["k"], largest) and not groups_fit(df, ["k"], largest - 1)
+    spark.conf.set(MAX_GROUP_ROWS_CONF, "100")
+    try:
+        out = number_rows(df, ["k"], ["t", "u"], "n")
+        brute = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy("t", "u")))
+        assert out.exceptAll(brute).count() == 0
+    finally:
+        spark.conf.unset(MAX_GROUP_ROWS_CONF)
