@@ -126,7 +126,10 @@ def listing_running_counts(spark: SparkSession, data_dir: str, days: int = 30) -
 def person_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Person versions as validity intervals: each version is valid until the next one."""
     persons = table(spark, data_dir, "persons").filter(F.col("updated_at").isNotNull())
-    versions = persons.dropDuplicates(["id", "updated_at"])
+    # Versions exported at the same instant are merged, keeping one whole version.
+    versions = persons.groupBy("id", "updated_at").agg(
+        F.first(F.struct("firstname", "lastname", "email")).alias("_v")
+    ).select("id", "updated_at", "_v.*")
     with_next = shifted_values(versions, ["id"], [F.col("updated_at").asc()], ["updated_at"], 1, "next_")
     return with_next.select(
         "id",
