@@ -17,6 +17,7 @@ from jobloom.operators.joins import bounded_rows, broadcast_if_bounded
 from jobloom.operators.sequence import running_sum
 from jobloom.plans.jobs import build_job
 from jobloom.plans.tables import REFERENCE_TABLE_ROWS, table, table_path
+from jobloom.session import scratch_root
 from jobloom.sources.readers import read_inputs
 
 
@@ -79,7 +80,10 @@ def band_lookup(priced: DataFrame, bands: DataFrame, value_col: str, max_broadca
         bands.withColumn("_g", F.lit(0)), ["_g"], [F.col("lower_eur").asc()], "_band_rank"
     ).drop("_g")
     markers = bands.select(F.col("lower_eur").alias("_at"), F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_row"))
-    values = priced.withColumn("_row", F.monotonically_increasing_id())
+    # Row ids are only stable if the rows are read back as written, so the tagged
+    # values are materialised once in the checkpoint folder.
+    scratch_root(priced.sparkSession)
+    values = priced.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
     probes = values.select(F.col(value_col).alias("_at"), F.lit(1).alias("_kind"), "_row")
     counted = running_sum(
         markers.unionByName(probes).withColumn("_g", F.lit(0)),

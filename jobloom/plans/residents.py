@@ -89,8 +89,10 @@ def feed_persons_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_persons_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per person id on either side: ``new`` (feed only), ``missing`` (persons only),
     ``same`` or ``changed`` names between the latest feed update and the latest record."""
+    # Copies of a line are identical, so they cannot change which line wins per
+    # id; the lines are parsed without removing copies first.
     lines = table(spark, data_dir, "feed_lines")
-    valid = validate_feed_lines(lines).filter(F.col("reason").isNull())
+    valid = parse_feed_lines(lines).filter(F.col("reason").isNull())
     feed_rn = F.row_number().over(
         Window.partitionBy("id").orderBy(F.col("updated_at").desc_nulls_last(), F.col("line_id").desc())
     )

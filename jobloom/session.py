@@ -26,6 +26,24 @@ RECOMMENDED_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * 1024**2) -> dict:
+    """Shuffle and scan sizing for a job that reads ``input_bytes`` on ``total_cores`` cores.
+
+    Shuffle partitions are set so that each holds about ``target_partition_bytes``
+    of input (at least three waves of tasks), and adaptive execution coalesces
+    the ones that turn out small; scan splits match the same target.  For 100 TB
+    on 8,000 cores this gives about 400,000 shuffle partitions of 256 MB.
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(16 * 1024**2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
 def local_session(app_name: str = "jobloom", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session for development and tests."""
     builder = (
