@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobloom.operators.sequence import MAX_GROUP_ROWS_CONF
-from jobloom.plans import versions
+from jobloom.plans import history, versions
 from jobloom.plans.tables import table
 from tests.compare import diff_multisets
 
@@ -21,10 +21,15 @@ def tiny_groups(spark):
     spark.conf.unset(MAX_GROUP_ROWS_CONF)
 
 
-@pytest.mark.parametrize("name", ["listing_price_changes", "listing_running_counts"])
-def test_chunked_plan_matches_sql(spark, sf001, tiny_groups, name):
+@pytest.mark.parametrize("module,name", [
+    (versions, "listing_price_changes"),
+    (versions, "listing_running_counts"),
+    (history, "listing_price_periods"),
+    (history, "listing_status_transitions"),
+])
+def test_chunked_plan_matches_sql(spark, sf001, tiny_groups, module, name):
     sql = (SQL_DIR / f"{name}.sql").read_text()
-    assert not diff_multisets(getattr(versions, name)(spark, sf001), sql, sf001)
+    assert not diff_multisets(getattr(module, name)(spark, sf001), sql, sf001)
 
 
 def test_chunked_audit_numbers_every_house(spark, sf001, tiny_groups):
