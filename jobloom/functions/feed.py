@@ -57,7 +57,9 @@ def parse_feed_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     raw_id = p.getField("id")
     raw_ts = p.getField("updated_at")
     typed_id = F.when(raw_id.rlike(r"^[0-9]+$"), raw_id.try_cast("bigint"))
-    typed_ts = F.when(raw_ts.rlike(TIMESTAMP_TEXT), F.try_to_timestamp(raw_ts, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"))
+    # Read as a timestamp without time zone directly, so no wall time is shifted
+    # by the session's time zone (for example inside a daylight-saving gap).
+    typed_ts = F.when(raw_ts.rlike(TIMESTAMP_TEXT), raw_ts.try_cast("timestamp_ntz"))
     reason = (
         F.when(F.col("_text") == "", F.lit("empty"))
         .when(listed.isNull() | (F.size(listed) != 1) | p.isNull(), F.lit("not_json"))

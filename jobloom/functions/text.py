@@ -86,14 +86,37 @@ def month_start(c: str | Column) -> Column:
     return F.trunc(_col(c).cast("date"), "month").cast("timestamp_ntz")
 
 
+def epoch_micros_ntz(c: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a timestamp without time zone.
+
+    Built from the calendar day and the wall-clock parts, which do not depend on
+    the session time zone (``timestampdiff`` does, even for these timestamps).
+    """
+    col = _col(c)
+    day = F.unix_date(col.cast("date")).cast("long")
+    clock = F.hour(col).cast("long") * 3_600_000_000 + F.minute(col).cast("long") * 60_000_000
+    seconds = (F.date_part(F.lit("SECOND"), col) * 1_000_000).cast("long")
+    return day * 86_400_000_000 + clock + seconds
+
+
 def epoch_seconds_ntz(c: str | Column) -> Column:
-    """Seconds since 1970-01-01 00:00:00 of a timestamp without time zone."""
-    return F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {})".format(_sql_name(c)))
+    """Whole seconds since 1970-01-01 00:00:00 of a timestamp without time zone."""
+    return F.floor(epoch_micros_ntz(c) / 1_000_000).cast("long")
+
 
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Microseconds from ``start`` to ``end`` (timestamps without time zone)."""
+    return epoch_micros_ntz(end) - epoch_micros_ntz(start)
 
-def seconds_between(start: str, end: str) -> Column:
-    """Whole seconds from ``start`` to ``end`` (both timestamp columns)."""
-    return F.expr(f"timestampdiff(SECOND, `{start}`, `{end}`)")
+
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Whole seconds from ``start`` to ``end``, rounded down."""
+    return F.floor(micros_between(start, end) / 1_000_000).cast("long")
+
+
+def days_between(start: str | Column, end: str | Column) -> Column:
+    """Whole days from ``start`` to ``end``, rounded down."""
+    return F.floor(micros_between(start, end) / 86_400_000_000).cast("int")
 
 
 def iso_day_of_week(c: str | Column) -> Column:
@@ -112,9 +135,3 @@ def mail_domain(c: str | Column) -> Column:
     """Lower-cased text after the last ``@``; NULL without an ``@``."""
     col = _col(c)
     return F.when(col.contains("@"), F.lower(F.substring_index(col, "@", -1)))
-
-
-def _sql_name(c: str | Column) -> str:
-    if isinstance(c, str):
-        return f"`{c}`"
-    raise TypeError("expected a column name")

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import (
+    days_between,
     euro_price,
+    micros_between,
     month_start,
     resident_number,
     signed_amount,
@@ -184,7 +186,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = lv.groupBy("change_id").agg(
         F.min("loaded_at").alias("loaded_at"), F.max("changed_at").alias("changed_at")
     )
-    delay_hours = F.expr("timestampdiff(MICROSECOND, changed_at, loaded_at)") / F.lit(3_600_000_000.0)
+    delay_hours = micros_between("changed_at", "loaded_at") / F.lit(3_600_000_000.0)
     return (
         changes.select(
             F.to_date("loaded_at").alias("load_date"),
@@ -239,7 +241,7 @@ def stale_listings(spark: SparkSession, data_dir: str, idle_days: int = 180) ->
         )
         .filter(F.col("status_clean").isin("listed", "relisted"))
         .filter(F.col("last_changed_at") < as_of - F.expr(f"INTERVAL {int(idle_days)} DAYS"))
-        .withColumn("days_idle", F.timestamp_diff("DAY", F.col("last_changed_at"), as_of).cast("int"))
+        .withColumn("days_idle", days_between("last_changed_at", as_of))
     )
 
 
