@@ -8,6 +8,7 @@ from jobloom.plans.jobs import JobError, build_job, job_result, open_job, run_ch
 
 @pytest.fixture()
 def inputs(spark, workdir):
+    # Made-up people and houses; "x" is a resident id that is not a number.
     friends = spark.createDataFrame(
         [(0, "Ann", "Lee"), (1, "Bo", "Ng"), (6, "Cy", None)], "id long, firstname string, lastname string"
     )
