@@ -61,6 +61,7 @@ def running_sum(
     out_col: str,
     weight: str | Column | None = None,
     chunks: int | None = None,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the sum of ``weight`` (1 when omitted) over the rows of the same
     ``partition_by`` group up to and including the current row, in ``order_by`` order.
@@ -68,12 +69,14 @@ def running_sum(
     Rows tied in ``order_by`` are numbered in an arbitrary order, as with
     ``row_number``.  NULL group keys form one group.  ``chunks`` forces the
     chunked plan with that many chunks; otherwise the plan follows the size of
-    the largest group.
+    the largest group, measured on ``sized_by`` when given: a cheaper table
+    with the same key columns whose groups are at least as large (typically
+    the key column of the table ``df`` was derived from).
     """
     spark = df.sparkSession
     order = _sort_exprs(order_by)
     w = F.lit(1) if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
-    if chunks is None and groups_fit(df, partition_by, max_group_rows(spark)):
+    if chunks is None and groups_fit(df if sized_by is None else sized_by, partition_by, max_group_rows(spark)):
         frame = Window.partitionBy(*partition_by).orderBy(*order).rowsBetween(
             Window.unboundedPreceding, Window.currentRow
         )
@@ -129,10 +132,11 @@ def number_rows(
     order_by: Sequence[str | Column],
     out_col: str,
     chunks: int | None = None,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out_col`` (int): the 1-based position of each row within its group, like
     ``row_number()``, computed without sending a whole group to one task."""
-    numbered = running_sum(df, partition_by, order_by, out_col, None, chunks)
+    numbered = running_sum(df, partition_by, order_by, out_col, None, chunks, sized_by)
     return numbered.withColumn(out_col, F.col(out_col).cast("int"))
 
 
@@ -146,7 +150,9 @@ def neighbour_values(
 ) -> DataFrame:
     """Attach the ``value_cols`` of the row ``offset`` positions away within the same group
     (``-1`` is the previous row, like ``lag``; ``1`` the next, like ``lead``), as
-    ``prefix + name``; NULL when there is no such row."""
+    ``prefix + name``; NULL when there is no such row.  Positions must be unique
+    within a group (number the rows in a total order), because ``numbered`` is
+    read twice."""
     other = numbered.select(
         *[F.col(c).alias(f"_nb_{i}") for i, c in enumerate(partition_by)],
         (F.col(position_col) - F.lit(offset)).alias("_nb_pos"),
@@ -166,16 +172,19 @@ def shifted_values(
     offset: int,
     prefix: str,
     chunks: int | None = None,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """``lag`` (``offset`` -1) or ``lead`` (+1) of ``value_cols`` within each group in
-    ``order_by`` order, as ``prefix + name``.
+    ``order_by`` order, as ``prefix + name``.  ``order_by`` must be a total order.
 
     Small groups use the window functions directly; when a group is too large
     for one task, rows are numbered with :func:`number_rows` and the neighbour
-    is found by an equi-join on (group, position).
+    is found by an equi-join on (group, position).  ``sized_by`` is as for
+    :func:`running_sum`.
     """
     order = _sort_exprs(order_by)
-    if chunks is None and groups_fit(df, partition_by, max_group_rows(df.sparkSession)):
+    check = df if sized_by is None else sized_by
+    if chunks is None and groups_fit(check, partition_by, max_group_rows(df.sparkSession)):
         w = Window.partitionBy(*partition_by).orderBy(*order)
         fn = F.lag if offset < 0 else F.lead
         out = df

@@ -27,6 +27,10 @@ def _ordered_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _house_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table(spark, data_dir, "listing_versions").select("house_id")
+
+
 def _change_order():
     return [F.col("changed_at").asc(), F.col("change_id").asc()]
 
@@ -35,7 +39,8 @@ def listing_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a house's listing went from one cleaned status to the next, per year of
     the later change (consecutive changes of one house, in change order)."""
     changes = _ordered_changes(spark, data_dir)
-    with_prev = shifted_values(changes, ["house_id"], _change_order(), ["status_clean"], -1, "prev_")
+    with_prev = shifted_values(changes, ["house_id"], _change_order(), ["status_clean"], -1, "prev_",
+                               sized_by=_house_keys(spark, data_dir))
     return (
         with_prev.filter(F.col("prev_status_clean").isNotNull())
         .groupBy(
@@ -56,20 +61,23 @@ def listing_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     for the current one).
     """
     changes = _ordered_changes(spark, data_dir)
-    with_prev = shifted_values(changes, ["house_id"], _change_order(), ["status_clean", "price_amount"], -1, "prev_")
+    keys = _house_keys(spark, data_dir)
+    with_prev = shifted_values(changes, ["house_id"], _change_order(), ["status_clean", "price_amount"], -1, "prev_",
+                               sized_by=keys)
     first_row = F.col("prev_status_clean").isNull()
     differs = ~F.col("status_clean").eqNullSafe(F.col("prev_status_clean")) | ~F.col("price_amount").eqNullSafe(
         F.col("prev_price_amount")
     )
     flagged = with_prev.withColumn("_starts", (first_row | differs).cast("long"))
-    numbered = running_sum(flagged, ["house_id"], _change_order(), "period_no", weight="_starts")
+    numbered = running_sum(flagged, ["house_id"], _change_order(), "period_no", weight="_starts", sized_by=keys)
     periods = numbered.groupBy("house_id", "period_no").agg(
         F.min("changed_at").alias("valid_from"),
         F.count(F.lit(1)).alias("changes"),
         F.first("status_clean").alias("status_clean"),
         F.first("price_amount").alias("price_amount"),
     )
-    with_next = shifted_values(periods, ["house_id"], [F.col("period_no").asc()], ["valid_from"], 1, "next_")
+    with_next = shifted_values(periods, ["house_id"], [F.col("period_no").asc()], ["valid_from"], 1, "next_",
+                               sized_by=keys)
     return with_next.select(
         "house_id",
         F.col("period_no").cast("int").alias("period_no"),

@@ -57,6 +57,12 @@ def _unique_changes(spark: SparkSession, data_dir: str, *columns: str) -> DataFr
     return lv.select("change_id", *columns).distinct()
 
 
+def _house_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The house key of every log row: groups here are at least as large as in any
+    projection of the log, and measuring them reads a single column."""
+    return table(spark, data_dir, "listing_versions").select("house_id")
+
+
 def _change_order():
     return [F.col("changed_at").asc(), F.col("change_id").asc()]
 
@@ -66,7 +72,8 @@ def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = _unique_changes(spark, data_dir, "house_id", "changed_at", "money").select(
         "change_id", "house_id", "changed_at", signed_amount("money").alias("price_amount")
     )
-    with_prev = shifted_values(changes, ["house_id"], _change_order(), ["price_amount"], -1, "prev_")
+    with_prev = shifted_values(changes, ["house_id"], _change_order(), ["price_amount"], -1, "prev_",
+                               sized_by=_house_keys(spark, data_dir))
     return with_prev.select(
         "change_id",
         "house_id",
@@ -90,7 +97,7 @@ def listing_running_counts(spark: SparkSession, data_dir: str, days: int = 30) -
     own time (sorted after them).
     """
     changes = _unique_changes(spark, data_dir, "house_id", "changed_at")
-    if groups_fit(changes, ["house_id"], max_group_rows(spark)):
+    if groups_fit(_house_keys(spark, data_dir), ["house_id"], max_group_rows(spark)):
         trailing = F.expr(
             "count(1) OVER (PARTITION BY house_id ORDER BY changed_at "
             f"RANGE BETWEEN INTERVAL {int(days)} DAYS PRECEDING AND CURRENT ROW)"
@@ -130,7 +137,8 @@ def person_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = persons.groupBy("id", "updated_at").agg(
         F.first(F.struct("firstname", "lastname", "email")).alias("_v")
     ).select("id", "updated_at", "_v.*")
-    with_next = shifted_values(versions, ["id"], [F.col("updated_at").asc()], ["updated_at"], 1, "next_")
+    with_next = shifted_values(versions, ["id"], [F.col("updated_at").asc()], ["updated_at"], 1, "next_",
+                               sized_by=persons.select("id"))
     return with_next.select(
         "id",
         F.col("updated_at").alias("valid_from"),
