@@ -148,3 +148,47 @@ def test_chain_stops_at_first_failure_keeping_earlier_outputs(spark, inputs):
     with pytest.raises(Exception):
         run_chain(spark, jobs)
     assert spark.read.parquet(a).count() == 3 and not os.path.exists(f"{inputs}/kc")
+
+
+def test_window_expression_in_a_derive_step(spark, inputs):
+    job = {
+        "input": {"alias": "f", "format": "json", "path": f"{inputs}/friends"},
+        "transformations": [
+            {"col": "rank_in_name", "value": "row_number() OVER (PARTITION BY length(firstname) ORDER BY id DESC)"},
+            {"col": "running", "value": "sum(id) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"},
+        ],
+    }
+    got = sorted((r.id, r.rank_in_name, r.running) for r in build_job(spark, job).collect())
+    assert got == [(0, 1, 0), (1, 2, 1), (6, 1, 7)]
+
+
+def test_bundled_document_with_placeholders(spark, sf0001, workdir):
+    from jobloom.plans.described import load_document, run_document
+
+    doc = load_document("listing_with_city_report.json", data_dir=sf0001, output=f"{workdir}/report")
+    assert doc["output"]["path"] == f"{workdir}/report"
+    out = run_document(spark, doc)
+    assert set(out.columns) == {"province", "change_year", "status_clean", "changes", "houses", "last_change"}
+    assert out.count() > 0 and os.path.exists(f"{workdir}/report/_SUCCESS")
+
+
+def test_document_with_output_contract(spark, inputs):
+    import json
+
+    # JSON inference orders columns by name, so the result is (name, id2).
+    contract = {"type": "struct", "fields": [
+        {"name": "name", "type": "string", "nullable": True, "metadata": {}},
+        {"name": "person", "type": "long", "nullable": False, "metadata": {}},
+    ]}
+    text = json.dumps({
+        "input": {"alias": "f", "format": "json", "path": f"{inputs}/friends"},
+        "transformations": [{"drop": "lastname"}, {"rename": {"firstname": "name"}}, {"col": "id2", "value": "id"},
+                            {"drop": "id"}],
+        "output": {"path": f"{inputs}/contracted", "schema": contract},
+    })
+    from jobloom.plans.described import load_document
+
+    run_job(spark, load_document(text))
+    back = spark.read.parquet(f"{inputs}/contracted")
+    assert back.columns == ["name", "person"]
+    assert sorted(r.person for r in back.collect()) == [0, 1, 6]
