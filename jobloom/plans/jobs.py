@@ -116,12 +116,18 @@ def job_result(spark: SparkSession, job: Mapping, *functions: TableFunction) ->
     return build_job(spark, job, *functions)
 
 
+def input_paths(job: Mapping) -> list[str]:
+    """The paths a job's inputs read (globs kept)."""
+    entries = job["input"] if isinstance(job["input"], list) else [job["input"]]
+    return [e if isinstance(e, str) else e.get("path") for e in entries if e]
+
+
 def run_job(spark: SparkSession, job: Mapping, *functions: TableFunction) -> DataFrame:
     """Build the job's result, write it to the job's output, and return it."""
     if "output" not in job:
         raise JobError("job is missing key 'output'")
     df = build_job(spark, job, *functions)
-    write_output(df, job["output"])
+    write_output(df, job["output"], input_paths(job))
     return df
 
 
@@ -133,7 +139,7 @@ def open_job(spark: SparkSession, job: Mapping, *functions: TableFunction) -> It
         raise JobError("job is missing key 'output'")
     df = build_job(spark, job, *functions)
     yield df
-    write_output(df, job["output"])
+    write_output(df, job["output"], input_paths(job))
 
 
 def _resolve_chain_inputs(job: Mapping, written: Mapping[str, str]) -> dict:

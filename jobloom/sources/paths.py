@@ -36,8 +36,25 @@ def is_complete_output(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
-def contains(spark: SparkSession, folder: str, path: str) -> bool:
-    """Whether ``path`` is ``folder`` itself or lies below it."""
-    parent = qualified(spark, folder) + "/"
-    child = qualified(spark, path) + "/"
-    return child.startswith(parent)
+GLOB_CHARS = set("*?[{")
+
+
+def without_glob(path: str) -> str:
+    """The leading part of ``path`` before its first segment holding a glob character."""
+    parts = path.rstrip("/").split("/")
+    for i, part in enumerate(parts):
+        if GLOB_CHARS & set(part):
+            return "/".join(parts[:i]) or "/"
+    return "/".join(parts)
+
+
+def _canonical(uri: str) -> str:
+    # Local files are spelled both file:/x and file:///x.
+    if uri.startswith("file:///"):
+        uri = "file:/" + uri[len("file:///"):]
+    return uri.rstrip("/") + "/"
+
+
+def is_within(parent_qualified: str, child_qualified: str) -> bool:
+    """Whether a qualified path lies at or below another qualified path."""
+    return _canonical(child_qualified).startswith(_canonical(parent_qualified))

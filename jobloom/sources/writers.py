@@ -38,15 +38,26 @@ def _partition_columns(output: Mapping) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def check_overwrite_inputs(df: DataFrame, target: str) -> None:
-    """Refuse to overwrite ``target`` when it holds a file that ``df`` reads."""
+def check_overwrite_inputs(df: DataFrame, target: str, input_paths: list[str] | None = None) -> None:
+    """Refuse to overwrite ``target`` when the job reads from inside it.
+
+    With the job's declared input paths (globs allowed) the check costs one
+    path lookup per input.  Without them, the files ``df`` reads are compared
+    as text against the target, qualified once.
+    """
     spark = df.sparkSession
+    target_q = paths.qualified(spark, target)
+    if input_paths is not None:
+        for source in input_paths:
+            if paths.is_within(target_q, paths.qualified(spark, paths.without_glob(source))):
+                raise OutputError(f"refusing to overwrite {target}: the job reads {source} from it")
+        return
     for input_file in df.inputFiles():
-        if paths.contains(spark, target, input_file):
+        if paths.is_within(target_q, input_file):
             raise OutputError(f"refusing to overwrite {target}: the job reads {input_file} from it")
 
 
-def prepare_output(df: DataFrame, output: Mapping) -> DataFrame:
+def prepare_output(df: DataFrame, output: Mapping, input_paths: list[str] | None = None) -> DataFrame:
     """Run every check that needs no data and return the DataFrame to write."""
     path = output.get("path")
     if not path:
@@ -59,15 +70,16 @@ def prepare_output(df: DataFrame, output: Mapping) -> DataFrame:
     if missing:
         raise OutputError(f"partition columns {missing} are not in the result {result.columns}")
     if mode == "overwrite":
-        check_overwrite_inputs(df, path)
+        check_overwrite_inputs(df, path, input_paths)
         if output.get("schema"):
             verify_contract(result)
     return result
 
 
-def write_output(df: DataFrame, output: Mapping) -> None:
-    """Write ``df`` as described; see the module documentation."""
-    result = prepare_output(df, output)
+def write_output(df: DataFrame, output: Mapping, input_paths: list[str] | None = None) -> None:
+    """Write ``df`` as described; see the module documentation.  ``input_paths`` are
+    the paths the job read, when known, for the overwrite guard."""
+    result = prepare_output(df, output, input_paths)
     partition_cols = _partition_columns(output)
     if partition_cols:
         # Rebalance on the partition columns: about one file per folder, while

@@ -84,6 +84,16 @@ def read_current_listing_state(spark: SparkSession, output_path: str) -> DataFra
     return dedupe(rows, "house_id", ["changed_at", "change_id"]).select(*CURRENT_STATE_COLUMNS)
 
 
+def compact_current_listing_state(spark: SparkSession, output_path: str, target: str) -> DataFrame:
+    """Write the current-state table as one row per house to ``target`` (a new folder)
+    and return it; point readers and a restarted stream's ``output_path`` there to
+    stop the per-epoch rows from piling up."""
+    read_current_listing_state(spark, output_path).withColumn("epoch", F.lit(-1).cast("long")).write.partitionBy(
+        "epoch"
+    ).parquet(target)
+    return read_current_listing_state(spark, target)
+
+
 def start_unique_changes(
     spark: SparkSession,
     source: str,

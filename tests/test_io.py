@@ -130,3 +130,15 @@ def test_dynamic_partition_overwrite_replaces_only_written_days(spark, workdir):
     import datetime as dt
     load_arrival_days(lv, target, [dt.date(2024, 1, 2)])
     assert sorted(r.change_id for r in spark.read.parquet(target).collect()) == [1, 2]
+
+
+def test_overwrite_guard_with_declared_input_globs(spark, workdir):
+    from jobloom.plans.jobs import run_job
+
+    target = f"{workdir}/globbed"
+    odd_df(spark).write.parquet(f"{target}/part=1")
+    job = {"input": {"alias": "t", "format": "parquet", "path": f"{target}/part=*"},
+           "transformations": [], "output": {"path": target, "mode": "overwrite"}}
+    with pytest.raises(OutputError):
+        run_job(spark, job)
+    assert spark.read.parquet(target).count() == 7

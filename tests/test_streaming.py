@@ -60,3 +60,14 @@ def test_feed_ingest_adds_nothing_for_a_repeated_line(spark, workdir):
     quarantined = feed.read_ingested(spark, out, "quarantined").collect()
     assert [(r.line_id, r.reason) for r in quarantined] == [(2, "not_json")]
     assert feed.read_ingested(spark, out).filter(F.col("id") == 6).count() == 1
+
+
+def test_compacted_state_equals_the_upsert_table(spark, workdir):
+    source, out, ckpt = f"{workdir}/src", f"{workdir}/out", f"{workdir}/ckpt"
+    rows = [_row(1, 10, 0), _row(2, 10, 5), _row(3, 11, 0)]
+    schema = _changes(spark, rows).schema
+    _changes(spark, rows).write.parquet(f"{source}/b0")
+    listings.start_current_listing_state(spark, f"{source}/*", schema, out, ckpt).awaitTermination()
+    compacted = listings.compact_current_listing_state(spark, out, f"{workdir}/compact")
+    before = listings.read_current_listing_state(spark, out)
+    assert compacted.exceptAll(before).count() == 0 and compacted.count() == 2
