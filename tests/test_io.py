@@ -142,3 +142,9 @@ def test_overwrite_guard_with_declared_input_globs(spark, workdir):
     with pytest.raises(OutputError):
         run_job(spark, job)
     assert spark.read.parquet(target).count() == 7
+
+
+def test_source_alias_qualifies_columns(spark, workdir):
+    odd_df(spark).write.parquet(f"{workdir}/aliased")
+    df = read_source(spark, {"alias": "lv", "format": "parquet", "path": f"{workdir}/aliased"})
+    assert df.select("lv.id").count() == 7
