@@ -33,10 +33,23 @@ def houses_with_towns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def houses_towns_full_outer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Houses and towns matched on city = town, unmatched rows of both sides kept."""
+    """Houses and towns matched on city = town, unmatched rows of both sides kept.
+
+    A sort-merge full outer join holds all rows of one key from both sides in
+    memory, and a city can hold a large share of all houses.  With the towns
+    proven small, the same rows come from a broadcast left join (houses are
+    not shuffled at all) plus the towns that no house city names.
+    """
     houses = table(spark, data_dir, "houses").select("house_id", "city")
     towns = table(spark, data_dir, "towns").select("town_id", "town")
-    return houses.join(towns, houses.city == towns.town, "full").select("house_id", "city", "town_id", "town")
+    if bounded_rows(towns, REFERENCE_TABLE_ROWS["towns"]) is None:
+        return houses.join(towns, houses.city == towns.town, "full").select("house_id", "city", "town_id", "town")
+    matched = houses.join(F.broadcast(towns), houses.city == towns.town, "left")
+    cities = houses.select(F.col("city").alias("_city")).distinct()
+    lonely = towns.join(cities, towns.town == cities._city, "left_anti").select(
+        F.lit(None).cast("bigint").alias("house_id"), F.lit(None).cast("string").alias("city"), "town_id", "town"
+    )
+    return matched.select("house_id", "city", "town_id", "town").unionByName(lonely)
 
 
 def _resident_keys(spark: SparkSession, data_dir: str) -> DataFrame:
