@@ -53,10 +53,14 @@ def houses_towns_full_outer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _resident_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Semi and anti joins only ask whether a key exists, so each key once is
+    # enough; the distinct also collapses a resident with very many houses
+    # before the shuffle.
     return (
         table(spark, data_dir, "houses")
         .select(resident_number("resident_id").alias("resident_key"))
         .filter(F.col("resident_key").isNotNull())
+        .distinct()
     )
 
 

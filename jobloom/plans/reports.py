@@ -159,7 +159,7 @@ def matched_houses(spark: SparkSession, data_dir: str) -> DataFrame:
     houses = table(spark, data_dir, "houses").select(
         "house_id", "city", resident_number("resident_id").alias("resident_key")
     ).filter(F.col("resident_key").isNotNull())
-    person_ids = table(spark, data_dir, "persons").select(F.col("id").alias("resident_key"))
+    person_ids = table(spark, data_dir, "persons").select(F.col("id").alias("resident_key")).distinct()
     return houses.join(person_ids, "resident_key", "left_semi")
 
 
