@@ -212,3 +212,26 @@ def test_job_run_any_document(spark, data_dir):
     lv = table(spark, data_dir, "listing_versions")
     houses = table(spark, data_dir, "houses").select("house_id")
     assert out.agg(F.sum("changes")).first()[0] == lv.join(houses, "house_id", "left_semi").select("change_id").distinct().count()
+
+
+def test_feed_persons_upsert_brute_force(spark, data_dir):
+    out = residents.feed_persons_upsert(spark, data_dir)
+    feed = residents.validate_feed_lines(table(spark, data_dir, "feed_lines")).filter("reason IS NULL")
+    candidates = (
+        table(spark, data_dir, "persons").select("id", "firstname", "lastname", "updated_at", F.lit("persons").alias("origin"))
+        .unionByName(feed.select("id", "firstname", "lastname", "updated_at", F.lit("feed").alias("origin")))
+        .filter("updated_at IS NOT NULL")
+    )
+    best = candidates.groupBy("id").agg(F.max("updated_at").alias("updated_at"))
+    at_best = candidates.join(best, ["id", "updated_at"])
+    expected = at_best.groupBy("id", "updated_at").agg(
+        F.when(F.max((F.col("origin") == "feed").cast("int")) == 1, F.lit("feed")).otherwise(F.lit("persons")).alias("origin")
+    )
+    assert same_multiset(out.select("id", "updated_at", "origin"), expected)
+    assert contained(out.select("id", "firstname", "lastname", "updated_at", "origin"),
+                     at_best.select("id", "firstname", "lastname", "updated_at", "origin"))
+
+
+def test_scan_listing_parquet_is_the_table(spark, data_dir):
+    out = storage.scan_listing_parquet(spark, data_dir)
+    assert same_multiset(out, table(spark, data_dir, "listing_versions"))
