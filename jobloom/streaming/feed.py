@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from jobloom.functions.feed import parse_feed_lines
 from jobloom.plans.residents import ACCEPTED, FEED_COLUMNS, QUARANTINE_COLUMNS, QUARANTINED
+from jobloom.streaming.listings import start_with_state_partitions
 
 FEED_LINES_SCHEMA = StructType([
     StructField("line_id", LongType()),
@@ -31,6 +32,7 @@ def start_feed_ingest(
     checkpoint: str,
     files_per_batch: int | None = 1,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the query that turns landed lines under ``source`` into ``output_path``,
     partitioned by ``outcome`` (accepted or quarantined)."""
@@ -51,7 +53,7 @@ def start_feed_ingest(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_state_partitions(writer, spark, state_partitions)
 
 
 def read_ingested(spark: SparkSession, output_path: str, outcome: str = ACCEPTED) -> DataFrame:

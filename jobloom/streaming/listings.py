@@ -17,6 +17,19 @@ from jobloom.operators.dedupe import dedupe
 CURRENT_STATE_COLUMNS = ["house_id", "change_id", "money", "status", "changed_at"]
 
 
+def start_with_state_partitions(writer, spark: SparkSession, state_partitions: int | None):
+    """Start a streaming query; a fresh query keeps its state in ``state_partitions``
+    partitions (the setting is read when the query starts, then fixed by its checkpoint)."""
+    if not state_partitions:
+        return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def landed_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files landing under ``source`` (a folder or glob), read as a stream."""
     reader = spark.readStream.schema(schema)
@@ -66,6 +79,7 @@ def start_current_listing_state(
     checkpoint: str,
     files_per_batch: int | None = 1,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the query that keeps each house's current listing up to date in ``output_path``."""
     state = current_listing_state(landed_stream(spark, source, schema, files_per_batch))
@@ -75,7 +89,7 @@ def start_current_listing_state(
         .foreachBatch(upsert_epochs(output_path))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_state_partitions(writer, spark, state_partitions)
 
 
 def read_current_listing_state(spark: SparkSession, output_path: str) -> DataFrame:
@@ -102,6 +116,7 @@ def start_unique_changes(
     checkpoint: str,
     files_per_batch: int | None = 1,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the query that appends each change the first time its ``change_id`` is seen.
 
@@ -118,7 +133,7 @@ def start_unique_changes(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_state_partitions(writer, spark, state_partitions)
 
 
 def read_daily_change_counts(spark: SparkSession, output_path: str) -> DataFrame:
