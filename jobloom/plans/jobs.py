@@ -175,8 +175,11 @@ def run_chain(
     ``resume=True`` a job whose output already holds a committed result is
     skipped, so a chain that stopped part-way can be started again without
     redoing finished jobs; an unfinished output holds no commit marker and is
-    rewritten.  ``functions`` maps a job's index to table functions applied
-    after its steps.  Returns the output path of each job, in order.
+    rewritten in place (Spark's commit protocol keeps a stopped write's files
+    out of the committed result).  Jobs that append are always run, since an
+    earlier commit marker says nothing about this run.  ``functions`` maps a
+    job's index to table functions applied after its steps.  Returns the
+    output path of each job, in order.
     """
     written: dict[str, str] = {}
     outputs = []
@@ -187,9 +190,13 @@ def run_chain(
             raise JobError(f"job {index} has no output path")
         outputs.append(path)
         fmt = output.get("format", DEFAULT_OUTPUT_FORMAT)
-        if resume and paths.is_complete_output(spark, path):
-            written[path] = fmt
-            continue
-        run_job(spark, _resolve_chain_inputs(job, written), *((functions or {}).get(index, ())))
+        to_run = _resolve_chain_inputs(job, written)
+        if resume and output.get("mode", "error").lower() != "append":
+            if paths.is_complete_output(spark, path):
+                written[path] = fmt
+                continue
+            if paths.exists(spark, path):
+                to_run["output"] = {**output, "mode": "overwrite"}
+        run_job(spark, to_run, *((functions or {}).get(index, ())))
         written[path] = fmt
     return outputs

@@ -33,7 +33,7 @@ def validate_feed_lines(lines: DataFrame) -> DataFrame:
 def write_validated(checked: DataFrame, target: str, accepted_cols: list[str], rejected_cols: list[str]) -> None:
     """Write accepted rows (their ``accepted_cols``) and quarantined rows (their
     ``rejected_cols`` and reason) to one Parquet table partitioned by ``outcome``."""
-    columns = sorted(set(accepted_cols) | set(rejected_cols) | {"reason"}, key=(accepted_cols + rejected_cols + ["reason"]).index)
+    columns = list(dict.fromkeys([*accepted_cols, *rejected_cols, "reason"]))
     out = checked.select(
         *columns, F.when(F.col("reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED)).alias("outcome")
     )

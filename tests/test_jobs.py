@@ -192,3 +192,13 @@ def test_document_with_output_contract(spark, inputs):
     back = spark.read.parquet(f"{inputs}/contracted")
     assert back.columns == ["name", "person"]
     assert sorted(r.person for r in back.collect()) == [0, 1, 6]
+
+
+def test_resume_rewrites_an_unfinished_output_of_an_error_mode_job(spark, inputs):
+    a = f"{inputs}/ua"
+    job = {"input": {"alias": "f", "format": "json", "path": f"{inputs}/friends"}, "transformations": [],
+           "output": {"path": a}}
+    # What a stopped write leaves behind: task files that were never committed.
+    spark.range(3).write.parquet(f"{a}/_temporary/0/task")
+    run_chain(spark, [job], resume=True)
+    assert spark.read.parquet(a).count() == 3 and os.path.exists(f"{a}/_SUCCESS")
