@@ -2,7 +2,7 @@
 
 A line is valid when its text, with surrounding white space and one leading
 byte-order mark removed, is a strict JSON object whose ``id`` is an integer
-number or a string of digits and whose ``updated_at`` is absent, null or text
+number (negative ones included) or a string of digits and whose ``updated_at`` is absent, null or text
 of the form ``YYYY-MM-DD HH:MM:SS``.  Extra fields are ignored.
 
 Parsing uses ``from_json`` with lenient options switched off, so the work stays
@@ -22,6 +22,9 @@ from jobloom.functions.text import strip_ws
 # object: the parser stops after the first complete value, so this is how
 # trailing text (a second object, stray characters) is caught.
 FEED_LIST = "ARRAY<STRUCT<id: STRING, firstname: STRING, lastname: STRING, updated_at: STRING>>"
+# The id read as a number: present only when the JSON value is an integer
+# token (a digit string or a fraction gives NULL here).
+ID_NUMBER_LIST = "ARRAY<STRUCT<id: BIGINT>>"
 STRICT_JSON = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
@@ -50,13 +53,15 @@ def parse_feed_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     ``bad_updated_at``.  The typed fields are only meaningful for valid lines.
     """
     staged = lines.withColumn("_text", cleaned_line(value_col))
-    parsed = F.from_json(F.concat(F.lit("["), F.col("_text"), F.lit("]")), FEED_LIST, STRICT_JSON)
-    staged = staged.withColumn("_list", parsed)
+    wrapped = F.concat(F.lit("["), F.col("_text"), F.lit("]"))
+    staged = staged.withColumn("_list", F.from_json(wrapped, FEED_LIST, STRICT_JSON)).withColumn(
+        "_id_number", F.get(F.from_json(wrapped, ID_NUMBER_LIST, STRICT_JSON), 0).getField("id")
+    )
     listed = F.col("_list")
     p = F.get(listed, 0)
     raw_id = p.getField("id")
     raw_ts = p.getField("updated_at")
-    typed_id = F.when(raw_id.rlike(r"^[0-9]+$"), raw_id.try_cast("bigint"))
+    typed_id = F.coalesce(F.col("_id_number"), F.when(raw_id.rlike(r"^[0-9]+$"), raw_id.try_cast("bigint")))
     # Read as a timestamp without time zone directly, so no wall time is shifted
     # by the session's time zone (for example inside a daylight-saving gap).
     typed_ts = F.when(raw_ts.rlike(TIMESTAMP_TEXT), raw_ts.try_cast("timestamp_ntz"))
@@ -73,5 +78,5 @@ def parse_feed_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
         .withColumn("firstname", p.getField("firstname"))
         .withColumn("lastname", p.getField("lastname"))
         .withColumn("updated_at", typed_ts)
-        .drop("_text", "_list")
+        .drop("_text", "_list", "_id_number")
     )

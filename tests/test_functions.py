@@ -60,6 +60,9 @@ FEED_CASES = [
     ("", "empty", None),
     ("id,firstname,lastname", "not_json", None),
     ('{"id": 1.5}', "bad_id", None),
+    ('{"id": -5}', None, -5),
+    ('{"id": "-5"}', "bad_id", None),
+    ('{"id": 99999999999999999999}', "bad_id", None),
     ('{"id": "x1"}', "bad_id", None),
     ('{"firstname": "A"}', "bad_id", None),
     ('{"id": 15, "updated_at": "2024-01-02T03:04:05"}', "bad_updated_at", None),
