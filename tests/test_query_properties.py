@@ -235,3 +235,30 @@ def test_feed_persons_upsert_brute_force(spark, data_dir):
 def test_scan_listing_parquet_is_the_table(spark, data_dir):
     out = storage.scan_listing_parquet(spark, data_dir)
     assert same_multiset(out, table(spark, data_dir, "listing_versions"))
+
+
+def test_feed_validation_splits_every_line_once(spark, data_dir, workdir):
+    target = f"{workdir}/validated"
+    lines = table(spark, data_dir, "feed_lines")
+    valid = residents.validate_feed_to(spark, lines, target)
+    quarantined = residents.feed_quarantine(spark, target)
+    ids = lines.select("line_id").distinct()
+    both = valid.select("line_id").unionByName(quarantined.select("line_id"))
+    assert same_multiset(both, ids)
+    assert quarantined.filter("reason IS NULL").count() == 0
+    assert quarantined.select("line_id", "path", "line_no", "value").exceptAll(lines.select("line_id", "path", "line_no", "value")).count() == 0
+
+
+def test_resident_id_validation_splits_every_house_once(spark, data_dir, workdir):
+    from jobloom.functions.text import strip_ws
+
+    target = f"{workdir}/houses_checked"
+    houses = table(spark, data_dir, "houses")
+    residents.write_validated(residents.check_resident_ids(houses), target,
+                              ["house_id", "resident_key", "city"], ["house_id", "resident_id"])
+    accepted = residents.read_outcome(spark, target, residents.ACCEPTED, ["house_id", "resident_key", "city"])
+    rejected = residents.read_outcome(spark, target, residents.QUARANTINED, ["house_id", "resident_id", "reason"])
+    assert same_multiset(accepted.select("house_id").unionByName(rejected.select("house_id")), houses.select("house_id"))
+    blank = rejected.filter(F.col("resident_id").isNull() | (strip_ws("resident_id") == ""))
+    assert blank.filter("reason != 'missing'").count() == 0
+    assert rejected.exceptAll(blank).filter("reason != 'malformed'").count() == 0
