@@ -136,11 +136,59 @@ def start_unique_changes(
     return start_with_state_partitions(writer, spark, state_partitions)
 
 
-def read_daily_change_counts(spark: SparkSession, output_path: str) -> DataFrame:
-    """Per day of change: distinct changes and houses among the unique changes so far.
-
-    A late change counts in the day it happened, however late it arrived."""
+def read_unique_change_counts(spark: SparkSession, output_path: str) -> DataFrame:
+    """Per day of change: distinct changes and houses among the unique changes so far."""
     unique = spark.read.parquet(output_path)
     return unique.groupBy(F.to_date("changed_at").alias("change_date")).agg(
         F.count(F.lit(1)).alias("changes"), F.countDistinct("house_id").alias("houses")
     )
+
+
+def daily_counts(changes: DataFrame, key: list[str], name: str) -> DataFrame:
+    """Per day of change, how many distinct ``key`` values have been seen so far.
+
+    Each key is kept once in state however late it comes again, and the day's
+    count is a streaming aggregation emitting only the days that changed."""
+    dated = changes.select("change_id", "house_id", F.to_date("changed_at").alias("change_date"))
+    return dated.dropDuplicates(key).groupBy("change_date").agg(F.count(F.lit(1)).alias(name))
+
+
+def start_daily_change_counts(
+    spark: SparkSession,
+    source: str,
+    schema: StructType,
+    output_path: str,
+    checkpoint: str,
+    files_per_batch: int | None = 1,
+    available_now: bool = True,
+    state_partitions: int | None = None,
+) -> list[StreamingQuery]:
+    """Start the two queries that keep per-day counts of distinct changes and of distinct
+    houses up to date under ``output_path`` (``changes/`` and ``houses/``).
+
+    Each query upserts the days it changed into per-epoch partitions; counts
+    only grow, so readers take the largest count per day.
+    """
+    queries = []
+    for name, key in (("changes", ["change_id"]), ("houses", ["change_date", "house_id"])):
+        counts = daily_counts(landed_stream(spark, source, schema, files_per_batch), key, name)
+        writer = (
+            counts.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{checkpoint}/{name}")
+            .foreachBatch(upsert_epochs(f"{output_path}/{name}"))
+        )
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        queries.append(start_with_state_partitions(writer, spark, state_partitions))
+    return queries
+
+
+def read_daily_change_counts(spark: SparkSession, output_path: str) -> DataFrame:
+    """Per day of change with any change: distinct changes and distinct houses.
+
+    A late change counts in the day it happened, however late it arrived, and a
+    redelivered change counts once."""
+    changes = spark.read.parquet(f"{output_path}/changes").groupBy("change_date").agg(F.max("changes").alias("changes"))
+    houses = spark.read.parquet(f"{output_path}/houses").groupBy("change_date").agg(F.max("houses").alias("houses"))
+    return changes.join(houses, "change_date", "full").select(
+        "change_date", F.coalesce("changes", F.lit(0)).alias("changes"), F.coalesce("houses", F.lit(0)).alias("houses")
+    )

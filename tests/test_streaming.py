@@ -39,10 +39,25 @@ def test_unique_changes_count_late_rows_in_their_day(spark, workdir):
     listings.start_unique_changes(spark, f"{source}/*", schema, out, ckpt).awaitTermination()
     _changes(spark, second).write.parquet(f"{source}/b1")
     listings.start_unique_changes(spark, f"{source}/*", schema, out, ckpt).awaitTermination()
-    got = sorted(tuple(r) for r in listings.read_daily_change_counts(spark, out).collect())
+    got = sorted(tuple(r) for r in listings.read_unique_change_counts(spark, out).collect())
     assert got == [(dt.date(2025, 1, 1), 2, 2), (dt.date(2025, 1, 2), 1, 1)]
 
 
+def test_daily_counts_stream_survives_restart(spark, workdir):
+    source, out, ckpt = f"{workdir}/src", f"{workdir}/out", f"{workdir}/ckpt"
+    first = [_row(1, 10, 0), _row(2, 11, 60 * 24), _row(4, 10, 5)]
+    second = [_row(1, 10, 0), _row(3, 12, 1, late_days=40), _row(5, 10, 7)]
+    schema = _changes(spark, first).schema
+    _changes(spark, first).write.parquet(f"{source}/b0")
+    for q in listings.start_daily_change_counts(spark, f"{source}/*", schema, out, ckpt):
+        q.awaitTermination()
+    _changes(spark, second).write.parquet(f"{source}/b1")
+    for q in listings.start_daily_change_counts(spark, f"{source}/*", schema, out, ckpt):
+        q.awaitTermination()
+    got = sorted(tuple(r) for r in listings.read_daily_change_counts(spark, out).collect())
+    assert got == [(dt.date(2025, 1, 1), 4, 2), (dt.date(2025, 1, 2), 1, 1)]
+
+
 def test_feed_ingest_adds_nothing_for_a_repeated_line(spark, workdir):
     source, out, ckpt = f"{workdir}/src", f"{workdir}/out", f"{workdir}/ckpt"
     # Made-up landed lines.
