@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.functions.strict_json import STRICT_JSON
 from jobloom.functions.text import strip_ws
 
 # The line is parsed wrapped in brackets, as a list that must hold exactly one
@@ -25,16 +26,6 @@ FEED_LIST = "ARRAY<STRUCT<id: STRING, firstname: STRING, lastname: STRING, updat
 # The id read as a number: present only when the JSON value is an integer
 # token (a digit string or a fraction gives NULL here).
 ID_NUMBER_LIST = "ARRAY<STRUCT<id: BIGINT>>"
-STRICT_JSON = {
-    "mode": "PERMISSIVE",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "allowUnquotedFieldNames": "false",
-    "allowComments": "false",
-    "allowNumericLeadingZeros": "false",
-    "allowBackslashEscapingAnyCharacter": "false",
-    "allowUnquotedControlChars": "false",
-}
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 BOM = "\ufeff"  # byte-order mark
 

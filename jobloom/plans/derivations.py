@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from jobloom.functions.strict_json import strict_json_options
 from jobloom.functions.text import (
     epoch_seconds_ntz,
     full_name,
@@ -28,18 +29,7 @@ from jobloom.operators.columns import derive_column, flatten_structs, rename_col
 from jobloom.plans.jobs import build_job
 from jobloom.plans.tables import table, table_path
 
-# Options that make from_json reject anything that is not strict JSON.
-STRICT_JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "allowUnquotedFieldNames": "false",
-    "allowComments": "false",
-    "allowNumericLeadingZeros": "false",
-    "allowBackslashEscapingAnyCharacter": "false",
-    "allowUnquotedControlChars": "false",
-}
+STRICT_JSON_OPTIONS = strict_json_options("_corrupt")
 DETAILS_SCHEMA = "area_m2 INT, source STRING, viewings INT, agent STRUCT<office: STRING>, _corrupt STRING"
 
 
