@@ -1,7 +1,7 @@
 """Output contracts: impose names, types and NOT NULL on a job's result.
 
 The contract's fields bind to the result's columns by position, so a contract
-can rename columns.  Types are checked on the driver from the schemas alone,
+can rename columns.  Types are checked on the Spark driver from the schemas alone,
 before any data moves: a value must fit the declared type without loss
 (integers of any width into integers, float and double into each other,
 decimals into decimals, any scalar into string, timestamps with and without

@@ -7,7 +7,7 @@ An output description is a dict::
      "schema": {...struct JSON...}}
 
 ``format`` defaults to Parquet and ``mode`` to ``error`` (fail when the target
-exists).  Checks that need no data run first, on the driver: partition columns
+exists).  Checks that need no data run first, on the Spark driver: partition columns
 must exist, the output contract must fit, and an overwrite may not target a
 folder that holds one of the job's own input files (Spark would delete the
 input before reading it).  When a contract meets ``overwrite``, its guards are
