@@ -7,6 +7,7 @@ document is loaded (the data folder, an output folder).
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping
 from importlib import resources
 from string import Template
@@ -26,18 +27,22 @@ RESIDENT_NUMBER_SQL = (
 )
 
 
-def load_document(text_or_path: str, **params: str) -> dict:
-    """Parse a job document (JSON text, a file path, or the name of a bundled document)
-    and fill its ``${name}`` placeholders from ``params``."""
+def load_document(text_or_path: str, **params: str):
+    """Parse a job document or a list of jobs (JSON text, a file path, or the name of a
+    bundled document) and fill its ``${name}`` placeholders from ``params``."""
     text = text_or_path
-    if not text_or_path.lstrip().startswith("{"):
+    if not text_or_path.lstrip().startswith(("{", "[")):
         bundled = resources.files("jobloom.plans.documents").joinpath(text_or_path)
         if bundled.is_file():
             text = bundled.read_text(encoding="utf-8")
         else:
             with open(text_or_path, encoding="utf-8") as handle:
                 text = handle.read()
-    return json.loads(Template(text).substitute(params))
+    filled = Template(text).safe_substitute(params)
+    missing = sorted(set(re.findall(r"\$\{(\w+)\}", filled)))
+    if missing:
+        raise KeyError(f"job document needs values for {missing}")
+    return json.loads(filled)
 
 
 def segment_job(data_dir: str) -> dict:
@@ -138,6 +143,15 @@ def residents_chain(data_dir: str, root: str) -> list[dict]:
     ]
 
 
+def job_chain_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The residents job chain loaded from its bundled JSON document (a list of jobs with
+    ``${data_dir}`` and ``${root}`` placeholders) and run in order; returns output d."""
+    jobs = load_document("residents_chain.json", data_dir=data_dir.rstrip("/"),
+                         root=scratch_path(spark, "residents_chain_doc"))
+    outputs = run_chain(spark, jobs)
+    return spark.read.parquet(outputs[1])
+
+
 def job_chain_residents_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The residents job chain run in order; returns output d, residents per city."""
     jobs = residents_chain(data_dir, scratch_path(spark, "residents_chain"))
