@@ -45,14 +45,19 @@ def parse_feed_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """
     staged = lines.withColumn("_text", cleaned_line(value_col))
     wrapped = F.concat(F.lit("["), F.col("_text"), F.lit("]"))
-    staged = staged.withColumn("_list", F.from_json(wrapped, FEED_LIST, STRICT_JSON)).withColumn(
-        "_id_number", F.get(F.from_json(wrapped, ID_NUMBER_LIST, STRICT_JSON), 0).getField("id")
-    )
+    staged = staged.withColumn("_list", F.from_json(wrapped, FEED_LIST, STRICT_JSON))
     listed = F.col("_list")
     p = F.get(listed, 0)
     raw_id = p.getField("id")
     raw_ts = p.getField("updated_at")
-    typed_id = F.coalesce(F.col("_id_number"), F.when(raw_id.rlike(r"^[0-9]+$"), raw_id.try_cast("bigint")))
+    # Digit text (a digit string or a non-negative integer) is read directly; only
+    # other ids pay for the second, typed parse that tells -5 from "-5".
+    id_number = F.get(F.from_json(wrapped, ID_NUMBER_LIST, STRICT_JSON), 0).getField("id")
+    staged = staged.withColumn(
+        "_id_number",
+        F.when(raw_id.rlike(r"^[0-9]+$"), raw_id.try_cast("bigint")).when(raw_id.isNotNull(), id_number),
+    )
+    typed_id = F.col("_id_number")
     # Read as a timestamp without time zone directly, so no wall time is shifted
     # by the session's time zone (for example inside a daylight-saving gap).
     typed_ts = F.when(raw_ts.rlike(TIMESTAMP_TEXT), raw_ts.try_cast("timestamp_ntz"))
