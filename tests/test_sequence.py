@@ -93,3 +93,20 @@ def test_band_lookup_without_broadcast_matches_range_join(spark):
     got = sorted((r.house_id, r.price_eur, r.band_id) for r in sorted_way.select(cols).collect())
     assert got == sorted((r.house_id, r.price_eur, r.band_id) for r in broadcast_way.select(cols).collect())
     assert [b for _, _, b in got] == [1, 1, 2, 2, 2, 3, 3, 1]
+
+
+def test_default_bound_chunks_a_group_above_a_million_rows(spark, capsys):
+    # 1.2 million rows, nine tenths of them under one key: above the default bound,
+    # so the chunked plan runs without any setting changed.
+    df = spark.range(1_200_000).select(
+        F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(F.lit(-1)).alias("k"),
+        F.col("id").alias("t"),
+    )
+    out = number_rows(df, ["k"], [F.col("t").desc()], "n")
+    out.explain()
+    # The chunked plan reads the checkpointed chunks back; the plain window would not.
+    assert "ExistingRDD" in capsys.readouterr().out
+    hot = out.filter("k = -1").agg(F.min("n"), F.max("n"), F.countDistinct("n"), F.count("*")).first()
+    assert tuple(hot) == (1, 1_080_000, 1_080_000, 1_080_000)
+    first = out.filter("k = -1 AND n = 1").first()
+    assert first.t == 1_199_999
