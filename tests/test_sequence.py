@@ -110,3 +110,12 @@ def test_default_bound_chunks_a_group_above_a_million_rows(spark, capsys):
     assert tuple(hot) == (1, 1_080_000, 1_080_000, 1_080_000)
     first = out.filter("k = -1 AND n = 1").first()
     assert first.t == 1_199_999
+
+
+def test_sizing_conf_targets_partition_size():
+    from jobloom.session import sizing_conf
+
+    conf = sizing_conf(100 * 1024**4, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409_600
+    small = sizing_conf(10 * 1024**2, 8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
