@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from pyspark.errors import AnalysisException
 
 from jobloom.operators.dedupe import dedupe
-from jobloom.plans.tables import table
+from jobloom.plans.tables import table, table_path
 from jobloom.session import scratch_path
 from jobloom.sources.readers import read_source
 from jobloom.sources.writers import write_output
@@ -246,7 +246,7 @@ def listing_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_listing_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log loaded from Parquet through a source entry, under alias ``lv``."""
-    return read_source(spark, {"alias": "lv", "format": "parquet", "path": f"{data_dir.rstrip('/')}/listing_versions.parquet"})
+    return read_source(spark, {"alias": "lv", "format": "parquet", "path": table_path(data_dir, "listing_versions")})
 
 
 def houses_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
