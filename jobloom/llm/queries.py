@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.llm import language_id, simhash
+from jobloom.llm import language_id, sentence_pieces, simhash, token_counts
 from jobloom.plans.tables import table_path
 
 
@@ -35,3 +37,26 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("component").alias("component_id"),
     )
+
+
+def _piece_model() -> bytes:
+    return sentence_pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 4096 tokens."""
+    documents = _table(spark, data_dir, "documents").select(
+        "doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    )
+    counted = token_counts.count_tokens(documents, _piece_model())
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vocabulary ids of every document, and whether decoding them gives the text back."""
+    model = _piece_model()
+    encoded = sentence_pieces.encode_pieces(_table(spark, data_dir, "documents").select("doc_id", "text"), model)
+    decoded = sentence_pieces.decode_pieces(encoded, model)
+    return decoded.select(
+        "doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("restored")
+    )
