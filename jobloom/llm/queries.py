@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.llm import language_id, sentence_pieces, simhash, token_counts
+from jobloom.llm import language_id, sentence_pieces, simhash, token_counts, warc
 from jobloom.plans.tables import table_path
+from jobloom.session import scratch_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +61,16 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select(
         "doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("restored")
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page as read back from the archive that it is written to."""
+    path = scratch_path(spark, "archive")
+    warc.write_archive(_table(spark, data_dir, "pages"), path)
+    return warc.read_archive(spark, path).select(
+        F.expr("try_cast(record_id AS BIGINT)").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.expr("try_cast(refers_to AS BIGINT)").alias("refers_to"),
+    )

@@ -87,16 +87,17 @@ def test_ids_come_before_the_text_ends():
 
 @pytest.mark.parametrize("text", TEXTS)
 def test_decoding_restores_the_text(encoder, decoder, text):
-    assert decoder.decode(encoder.encode(text)) == text
+    assert decoder.decode(encoder.encode([text])[0]) == text
 
 
 @settings(max_examples=200, deadline=None)
 @given(st.text(max_size=60))
 def test_any_text_is_restored_and_words_do_not_matter(encoder, decoder, text):
-    ids = encoder.encode(text)
+    (ids,) = encoder.encode([text])
     assert decoder.decode(ids) == text
     if text:
-        assert ids == list(encoder._search(text.replace(sp.SPACE, sp._LITERAL_MARK)))
+        marked = sp.SPACE + text.replace(sp.SPACE, sp._LITERAL_MARK).replace(" ", sp.SPACE)
+        assert list(ids) == [i for found in sp.search_pieces(encoder.table, marked) for i in found]
 
 
 @settings(max_examples=300, deadline=None)
