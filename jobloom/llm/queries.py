@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.llm import language_id, sentence_pieces, simhash, token_counts, warc
+from jobloom.llm import language_id, line_dedup, sentence_pieces, simhash, token_counts, warc
 from jobloom.plans.tables import table_path
 from jobloom.session import scratch_path
 
@@ -74,3 +74,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         F.expr("try_cast(refers_to AS BIGINT)").alias("refers_to"),
     )
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text of every document without the passages that earlier documents have, and the lines removed."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(documents, removed_col="removed_lines")
