@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.llm import language_id, line_dedup, sentence_pieces, simhash, token_counts, warc
+from jobloom.llm import decontamination, language_id, line_dedup, sentence_pieces, simhash, token_counts, warc
 from jobloom.plans.tables import table_path
 from jobloom.session import scratch_path
 
@@ -80,3 +80,16 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """Text of every document without the passages that earlier documents have, and the lines removed."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(documents, removed_col="removed_lines")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain benchmark items: a row for each document and item found in it."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_benchmark_items(documents, _table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select(
+        "doc_id",
+        F.col("leak.item").alias("item_id"),
+        F.col("leak.score").alias("score"),
+        F.col("leak.question").alias("question_overlap"),
+        F.col("leak.answer").alias("answer_overlap"),
+    )
