@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.llm import decontamination, language_id, line_dedup, sentence_pieces, simhash, token_counts, warc
+from jobloom.llm import decontamination, language_id, line_dedup, neighbours, pii, sentence_pieces, simhash, token_counts, warc
 from jobloom.plans.tables import table_path
 from jobloom.session import scratch_path
 
@@ -93,3 +93,27 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("leak.question").alias("question_overlap"),
         F.col("leak.answer").alias("answer_overlap"),
     )
+
+
+def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate links of every embedding among those of its label."""
+    found = neighbours.linked_vectors(_table(spark, data_dir, "embeddings"), threshold=0.93)
+    return found.select(
+        F.col("id").alias("vec_id"),
+        "n_links",
+        F.col("component").alias("component_id"),
+        F.col("id").eqNullSafe(F.col("component")).alias("kept"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the regular spans, and all spans."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    tagger = pii.train_tagger(pii.labelled_windows(documents))
+    found = pii.find_personal_data(documents, tagger)
+    written = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    counts = [F.expr(f"size(filter(spans, s -> s.kind = '{kind}'))").cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(F.expr(written.format("filter(spans, s -> s.regular)")), 256).alias("base_sha256"),
+        F.expr(written.format("spans")).alias("spans"),
+    )
