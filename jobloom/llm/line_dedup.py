@@ -14,28 +14,47 @@ from jobloom.llm.components import durable
 from jobloom.llm.rows import free_name, quoted
 
 
-def _chunk_ranges(line_hashes: Column, rules: int, mean_lines: int) -> Column:
-    """Start and end of every chunk of two lines or more, under each of ``rules`` cutting rules.
+def _computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` with more columns, computed once for each row.
 
-    A rolling hash covers each pair of neighbouring lines.  A chunk starts at a
-    line if the pair from there on says so, or if the pair up to there says
-    that one ends.  Both pairs lie inside a repeated passage, so its own first
-    and last lines decide where it is cut out.
+    A generator stands between them and later expressions; else the optimiser
+    would put their formulas into every loop that uses them.
     """
-    count = F.size(line_hashes)
-    pairs = F.transform(line_hashes, lambda h, i: F.xxhash64(h, F.get(line_hashes, i + 1)))
-
-    def ranges(rule: int) -> Column:
-        cuts = F.filter(
-            F.sequence(F.lit(1), F.greatest(count - 1, F.lit(1))),
-            lambda i: (F.pmod(F.xxhash64(F.get(pairs, i), F.lit(rule)), F.lit(mean_lines + 1)) == 0)
-            | (F.pmod(F.xxhash64(F.get(pairs, i - 2), F.lit(-1 - rule)), F.lit(mean_lines + 1)) == 0),
-        )
-        starts = F.concat(F.array(F.lit(0)), cuts)
-        return F.transform(starts, lambda start, k: F.struct(start.alias("start"), F.coalesce(F.get(starts, k + 1), count).alias("end")))
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
+def _with_chunks(rows: DataFrame, rules: int, mean_lines: int) -> DataFrame:
+    """``rows`` with ``hashes`` and ``chars`` of their ``lines``, and ``ranges``, the chunks of two lines or more.
 
-    found = F.array_distinct(F.concat(*[ranges(rule) for rule in range(rules)]))
-    return F.filter(found, lambda r: r["end"] - r["start"] >= 2)
+    A rolling hash covers each pair of neighbouring lines.  Under each of
+    ``rules`` cutting rules, a chunk starts at a line if the pair from there on
+    says so, or if the pair up to there says that one ends.  Both pairs lie
+    inside a repeated passage, so its own first and last lines decide where it
+    is cut out.
+    """
+    rows = _computed_once(
+        rows, hashes=F.transform("lines", lambda line: F.xxhash64(line)), chars=F.transform("lines", lambda line: F.length(line))
+    )
+    rows = _computed_once(rows, pairs=F.transform("hashes", lambda h, i: F.xxhash64(h, F.get("hashes", i + 1))))
+
+    def cuts(pair: Column, rule: Column) -> Column:
+        return F.pmod(F.xxhash64(pair, rule), F.lit(mean_lines + 1)) == 0
+
+    starts = F.transform(
+        F.sequence(F.lit(1), F.lit(rules)),
+        lambda rule: F.filter(
+            F.sequence(F.lit(0), F.size("hashes") - 1),
+            lambda i: (i == 0) | cuts(F.get("pairs", i), rule) | cuts(F.get("pairs", i - 2), -rule),
+        ),
+    )
+    rows = _computed_once(rows, starts=starts)
+    ranges = F.transform(
+        "starts",
+        lambda own: F.transform(
+            own, lambda start, k: F.struct(start.alias("start"), F.coalesce(F.get(own, k + 1), F.size("hashes")).alias("end"))
+        ),
+    )
+    return rows.withColumn("ranges", F.filter(F.array_distinct(F.flatten(ranges)), lambda r: r["end"] - r["start"] >= 2))
 
 
 def repeated_chunks(
@@ -51,12 +70,12 @@ def repeated_chunks(
         F.col(quoted(id_col)).alias("id"), F.xxhash64(text).alias("text_hash"), F.split(text, "\n").alias("lines")
     ).where(F.size("lines") >= 2)
     chunks = (
-        rows.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
-        .withColumn("range", F.explode(_chunk_ranges(F.col("hashes"), rules, mean_lines)))
+        _with_chunks(rows, rules, mean_lines)
+        .withColumn("range", F.explode("ranges"))
         .select(
             "id", "text_hash", "range",
             F.expr("xxhash64(slice(hashes, range.start + 1, range.end - range.start))").alias("chunk"),
-            F.expr("length(array_join(slice(lines, range.start + 1, range.end - range.start), ''))").alias("chars"),
+            F.expr("aggregate(slice(chars, range.start + 1, range.end - range.start), 0, (a, b) -> a + b)").alias("chars"),
         )
         .where(F.col("chars") >= min_chars)
         .drop("chars")
