@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import chain
 
+import numpy as np
 import sentencepiece
 from pyspark.sql import DataFrame
 
@@ -25,7 +27,6 @@ COST_UNIT = 1_000_000
 _SPACED_WORD = re.compile(" +[^ ]*")
 #: Characters of words whose result a task remembers before it starts afresh.
 REMEMBERED_CHARS = 16_000_000
-_PIECE = ""
 _UNREACHED = 1 << 62
 
 
@@ -63,12 +64,14 @@ class PieceTable:
     longest: int = field(init=False)
 
     def __post_init__(self) -> None:
+        # Pieces are read from their end.  By character: cost and id of the piece
+        # that begins there, if any, and the tree of what may stand before it.
         self.tree = {}
-        for piece, number in self.ids.items():
+        for piece, number in sorted(self.ids.items(), key=lambda item: -len(item[0])):
             node = self.tree
-            for character in piece:
-                node = node.setdefault(character, {})
-            node[_PIECE] = (self.costs[piece], number)
+            for character in piece[:0:-1]:
+                node = node.setdefault(character, (None, 0, {}))[2]
+            node[piece[0]] = (self.costs[piece], number, node.get(piece[0], (None, 0, {}))[2])
         self.longest = max(map(len, self.ids), default=1)
 
 
@@ -99,6 +102,44 @@ def piece_table(model: bytes) -> PieceTable:
     )
 
 
+def _settle(table: PieceTable, window: str, cost: list, origin: list, piece: list) -> None:
+    """Extend the three lists, which hold the first positions of ``window``, to its end.
+
+    What is best for a position depends on the text before it only.
+    """
+    tree, longest, size, backwards = table.tree, table.longest, len(window), window[::-1]
+    for end in range(len(cost), size + 1):
+        least, at, node = _UNREACHED, end, tree
+        for character in backwards[size - end : size - end + longest]:
+            entry = node.get(character)
+            if entry is None:
+                break
+            at -= 1
+            own, number, node = entry
+            if own is not None and cost[at] + own <= least:
+                least, start, chosen = cost[at] + own, at, number
+        alone = tree.get(window[end - 1])
+        if alone is None or alone[0] is None:
+            by_bytes = cost[end - 1] + table.byte_cost * len(_octets(window[end - 1]))
+            if by_bytes < least:
+                least, start, chosen = by_bytes, end - 1, -1
+        cost.append(least)
+        origin.append(start)
+        piece.append(chosen)
+
+
+def _ids_up_to(table: PieceTable, window: str, end: int, origin: list, piece: list) -> list[int]:
+    found = []
+    while end:
+        if piece[end] >= 0:
+            found.append(piece[end])
+        else:
+            found.extend(table.byte_ids[octet] for octet in reversed(_octets(window[end - 1])))
+        end = origin[end]
+    found.reverse()
+    return found
+
+
 def search_pieces(table: PieceTable, text: Iterable[str]) -> Iterator[list[int]]:
     """Ids of the cheapest way to cut ``text``, in lists as they become certain.
 
@@ -107,70 +148,28 @@ def search_pieces(table: PieceTable, text: Iterable[str]) -> Iterator[list[int]]
     path to it, ``origin`` where its last piece starts and ``piece`` the
     piece's id.  Of equal costs, the longer last piece wins.
     """
-    tree, longest = table.tree, table.longest
-    window, cost, origin, piece = "", [0], [0], [0]
-    position, patience = 0, 0
-
-    def ids_up_to(end: int) -> list[int]:
-        found = []
-        while end:
-            if piece[end] >= 0:
-                found.append(piece[end])
-            else:
-                found.extend(table.byte_ids[octet] for octet in reversed(_octets(window[end - 1])))
-            end = origin[end]
-        found.reverse()
-        return found
-
-    def advance(stop: int) -> None:
-        """Try every piece that starts before ``stop``."""
-        for start in range(position, stop):
-            so_far, node, end = cost[start], tree, start
-            for character in window[start : start + longest]:
-                node = node.get(character)
-                if node is None:
-                    break
-                end += 1
-                if _PIECE in node:
-                    own, number = node[_PIECE]
-                    if so_far + own < cost[end]:
-                        cost[end], origin[end], piece[end] = so_far + own, start, number
-            if _PIECE not in tree.get(window[start], ()):
-                by_bytes = so_far + table.byte_cost * len(_octets(window[start]))
-                if by_bytes < cost[start + 1]:
-                    cost[start + 1], origin[start + 1], piece[start + 1] = by_bytes, start, -1
-
-    for block in _blocks(text, 4 * longest):
+    window, cost, origin, piece, patience = "", [0], [0], [0], 0
+    for block in _blocks(text, 4 * table.longest):
         window += block
-        cost += [_UNREACHED] * len(block)
-        origin += [0] * len(block)
-        piece += [0] * len(block)
-        # A start is settled once every piece that may begin there is in view.
-        settled = len(window) - longest
-        if settled <= position:
-            continue
-        advance(settled)
-        position = settled
+        _settle(table, window, cost, origin, piece)
         if len(window) < patience:
             continue
-        # Follow all open paths back until they share one boundary.
-        open_ends = {end for end in range(position, len(window) + 1) if cost[end] < _UNREACHED}
+        # Only the last positions can be where a later piece starts.  Follow
+        # their paths back until they share one boundary.
+        open_ends = set(range(max(0, len(window) - table.longest + 1), len(window) + 1))
         while len(open_ends) > 1:
             last = max(open_ends)
             open_ends.remove(last)
             open_ends.add(origin[last])
         (boundary,) = open_ends
         if boundary:
-            yield ids_up_to(boundary)
-            window, position = window[boundary:], position - boundary
-            cost, piece = cost[boundary:], piece[boundary:]
+            yield _ids_up_to(table, window, boundary, origin, piece)
+            window, cost, piece = window[boundary:], cost[boundary:], piece[boundary:]
             origin = [start - boundary for start in origin[boundary:]]
-            origin[0] = 0
         # Paths that have not met are looked at again when the window has doubled.
         patience = 0 if boundary else 2 * len(window)
-    advance(len(window))
     if window:
-        yield ids_up_to(len(window))
+        yield _ids_up_to(table, window, len(window), origin, piece)
 
 
 def _octets(character: str) -> bytes:
@@ -194,31 +193,48 @@ class PieceEncoder:
     def __init__(self, model: bytes) -> None:
         self.table = piece_table(model)
         self.by_word = words_are_independent(sentencepiece.SentencePieceProcessor(model_proto=model))
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
         self.room = REMEMBERED_CHARS
 
-    def _search(self, part: str) -> tuple[int, ...]:
-        return tuple(chain.from_iterable(search_pieces(self.table, SPACE + part.replace(" ", SPACE))))
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of ``words``, each with the space before it, as 32-bit integers.
 
-    def encode(self, text: str | None) -> list[int] | None:
-        """Ids of the whole text; null for null, none for an empty text.
+        In sorted order, a word keeps the search results of the beginning that
+        it shares with the one before.
+        """
+        previous, cost, origin, piece = "", [0], [0], [0]
+        for word in sorted(words):
+            self.room -= len(word) + 20
+            marked = SPACE + word.replace(" ", SPACE)
+            if len(marked) > 4 * self.table.longest:
+                self.known[word] = array("i", chain.from_iterable(search_pieces(self.table, marked))).tobytes()
+                continue
+            shared = 0
+            for a, b in zip(previous, marked):
+                if a != b:
+                    break
+                shared += 1
+            del cost[shared + 1 :], origin[shared + 1 :], piece[shared + 1 :]
+            _settle(self.table, marked, cost, origin, piece)
+            self.known[word] = array("i", _ids_up_to(self.table, marked, len(marked), origin, piece)).tobytes()
+            previous = marked
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
+        """Ids of each whole text; null for null, none for an empty text.
 
         No piece crosses from one word to the next, so all paths meet at every
         space that follows a word, and words can be searched one by one.
         """
-        if not text:
-            return None if text is None else []
-        if SPACE in text:
-            text = text.replace(SPACE, _LITERAL_MARK)
-        if not self.by_word:
-            return list(self._search(text))
         if self.room < 0:
             self.known, self.room = {}, REMEMBERED_CHARS
-        words, known = spaced_words(text), self.known
-        for word in set(words).difference(known):
-            known[word] = self._search(word)
-            self.room -= len(word) + 20
-        return list(chain.from_iterable(map(known.__getitem__, words)))
+        clean = [text and text.replace(SPACE, _LITERAL_MARK) for text in texts]
+        split = [(spaced_words(text) if self.by_word else [text]) if text else [] for text in clean]
+        known = self.known
+        self._learn(list(set(chain.from_iterable(split)).difference(known)))
+        return [
+            None if text is None else np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
+            for text, words in zip(texts, split)
+        ]
 
 
 class PieceDecoder:
@@ -250,7 +266,7 @@ def encode_pieces(df: DataFrame, model: bytes, text_col: str = "text", name: str
 
     def start():
         encoder = PieceEncoder(model)
-        return lambda texts: ((encoder.encode(text),) for text in texts)
+        return lambda texts: zip(encoder.encode(texts))
 
     return add_text_columns(df, text_col, f"{quoted(name)} array<int>", start)
 
