@@ -174,7 +174,8 @@ def run_chain(
     the chain (the exception propagates) while earlier outputs stay.  With
     ``resume=True`` a job whose output already holds a committed result is
     skipped, so a chain that stopped part-way can be started again without
-    redoing finished jobs; an unfinished output holds no commit marker and is
+    redoing finished jobs, unless it reads what an earlier job has just
+    written anew; an unfinished output holds no commit marker and is
     rewritten in place (Spark's commit protocol keeps a stopped write's files
     out of the committed result).  Jobs that append are always run, since an
     earlier commit marker says nothing about this run.  ``functions`` maps a
@@ -182,7 +183,7 @@ def run_chain(
     output path of each job, in order.
     """
     written: dict[str, str] = {}
-    outputs = []
+    outputs, fresh = [], set()
     for index, job in enumerate(jobs):
         output = job.get("output") or {}
         path = output.get("path")
@@ -192,11 +193,14 @@ def run_chain(
         fmt = output.get("format", DEFAULT_OUTPUT_FORMAT)
         to_run = _resolve_chain_inputs(job, written)
         if resume and output.get("mode", "error").lower() != "append":
-            if paths.is_complete_output(spark, path):
+            read = [f"{source['path'].rstrip('/')}/" for source in to_run["input"]]
+            outdated = any(source.startswith(f"{done.rstrip('/')}/") for source in read for done in fresh)
+            if paths.is_complete_output(spark, path) and not outdated:
                 written[path] = fmt
                 continue
             if paths.exists(spark, path):
                 to_run["output"] = {**output, "mode": "overwrite"}
         run_job(spark, to_run, *((functions or {}).get(index, ())))
         written[path] = fmt
+        fresh.add(path)
     return outputs

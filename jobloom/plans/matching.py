@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 from jobloom.functions.text import euro_price, full_name, resident_number
 from jobloom.operators.dedupe import dedupe
 from jobloom.operators.joins import bounded_rows, broadcast_if_bounded
-from jobloom.operators.sequence import running_sum
 from jobloom.plans.jobs import build_job
 from jobloom.plans.tables import REFERENCE_TABLE_ROWS, table, table_path
-from jobloom.session import scratch_root
 from jobloom.sources.readers import read_inputs
 
 
@@ -79,39 +77,17 @@ def persons_without_house(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def band_lookup(priced: DataFrame, bands: DataFrame, value_col: str, max_broadcast_rows: int = REFERENCE_TABLE_ROWS["tax_bands"]) -> DataFrame:
-    """Attach to each row of ``priced`` the band with ``lower_eur <= value < upper_eur``
+    """Attach to each row of ``priced`` every band with ``lower_eur <= value < upper_eur``
     (``upper_eur`` NULL meaning unbounded).
 
-    A small band table is broadcast and matched with the range predicate.  A
-    large one is matched without any all-pairs step: bands and values are
-    sorted together and each value counts the band lower bounds at or below it
-    (a running sum over one ordered pass); that count is the band's rank,
-    which is then an equi-join key.  Both ways need non-overlapping bands.
+    Bands may overlap; a value then comes once for each band it lies in.  A band
+    table of at most ``max_broadcast_rows`` rows is marked for broadcast, which
+    changes the plan and not the rows.
     """
-    if bounded_rows(bands, max_broadcast_rows) is not None:
-        cond = (F.col("lower_eur") <= F.col(value_col)) & (
-            F.col("upper_eur").isNull() | (F.col(value_col) < F.col("upper_eur"))
-        )
-        return priced.join(F.broadcast(bands), cond)
-    ranked_bands = running_sum(
-        bands.withColumn("_g", F.lit(0)), ["_g"], [F.col("lower_eur").asc()], "_band_rank"
-    ).drop("_g")
-    markers = bands.select(F.col("lower_eur").alias("_at"), F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_row"))
-    # Row ids are only stable if the rows are read back as written, so the tagged
-    # values are materialised once in the checkpoint folder.
-    scratch_root(priced.sparkSession)
-    values = priced.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
-    probes = values.select(F.col(value_col).alias("_at"), F.lit(1).alias("_kind"), "_row")
-    counted = running_sum(
-        markers.unionByName(probes).withColumn("_g", F.lit(0)),
-        ["_g"],
-        [F.col("_at").asc(), F.col("_kind").asc()],
-        "_band_rank",
-        weight=(F.col("_kind") == 0).cast("long"),
-    ).filter(F.col("_kind") == 1).select("_row", "_band_rank")
-    matched = values.join(counted, "_row").join(ranked_bands, "_band_rank")
-    in_band = F.col("upper_eur").isNull() | (F.col(value_col) < F.col("upper_eur"))
-    return matched.filter(in_band).drop("_row", "_band_rank")
+    in_band = (F.col("lower_eur") <= F.col(value_col)) & (
+        F.col("upper_eur").isNull() | (F.col(value_col) < F.col("upper_eur"))
+    )
+    return priced.join(broadcast_if_bounded(bands, max_broadcast_rows), in_band)
 
 
 def houses_tax_band(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,14 +98,16 @@ def province_price_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_houses_changed_per_month(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per month: an estimate of the distinct houses changed (HyperLogLog++, relative
     standard deviation ``rsd``) and the exact number of distinct changes."""
-    lv = table(spark, data_dir, "listing_versions")
-    return (
-        lv.select(month_start("changed_at").alias("change_month"), "house_id", "change_id")
-        .groupBy("change_month")
-        .agg(
-            F.approx_count_distinct("house_id", rsd).alias("houses_est"),
-            F.countDistinct("change_id").alias("changes"),
-        )
+    lv = table(spark, data_dir, "listing_versions").withColumn("change_month", month_start("changed_at"))
+    # A distinct count beside the estimate would shuffle one whole sketch per change.
+    houses = lv.groupBy("change_month").agg(
+        F.approx_count_distinct("house_id", rsd).alias("houses_est"), F.lit(None).cast("long").alias("changes")
+    )
+    changes = lv.select("change_month", "change_id").distinct().groupBy("change_month").agg(
+        F.lit(None).cast("long").alias("houses_est"), F.count("change_id").alias("changes")
+    )
+    return houses.union(changes).groupBy("change_month").agg(
+        F.max("houses_est").alias("houses_est"), F.max("changes").alias("changes")
     )
 
 

@@ -41,17 +41,16 @@ def _partition_columns(output: Mapping) -> list[str]:
 def check_overwrite_inputs(df: DataFrame, target: str, input_paths: list[str] | None = None) -> None:
     """Refuse to overwrite ``target`` when the job reads from inside it.
 
-    With the job's declared input paths (globs allowed) the check costs one
-    path lookup per input.  Without them, the files ``df`` reads are compared
-    as text against the target, qualified once.
+    The files that the plan of ``df`` reads count, whatever the job declares:
+    an input may be a folder above the target, a glob that matches it, or a
+    table that a caller's function opens.  Declared ``input_paths`` (globs
+    allowed) are checked as well, since a folder can be empty so far.
     """
     spark = df.sparkSession
     target_q = paths.qualified(spark, target)
-    if input_paths is not None:
-        for source in input_paths:
-            if paths.is_within(target_q, paths.qualified(spark, paths.without_glob(source))):
-                raise OutputError(f"refusing to overwrite {target}: the job reads {source} from it")
-        return
+    for source in input_paths or ():
+        if paths.is_within(target_q, paths.qualified(spark, paths.without_glob(source))):
+            raise OutputError(f"refusing to overwrite {target}: the job reads {source} from it")
     for input_file in df.inputFiles():
         if paths.is_within(target_q, input_file):
             raise OutputError(f"refusing to overwrite {target}: the job reads {input_file} from it")

@@ -2,6 +2,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from jobloom.plans.jobs import run_job
 from jobloom.plans.storage import EXACT_CSV, EXACT_CSV_READ, read_partitioned
 from jobloom.sources.readers import read_inputs, read_source
 from jobloom.sources.writers import OutputError, write_output
@@ -148,3 +149,20 @@ def test_source_alias_qualifies_columns(spark, workdir):
     odd_df(spark).write.parquet(f"{workdir}/aliased")
     df = read_source(spark, {"alias": "lv", "format": "parquet", "path": f"{workdir}/aliased"})
     assert df.select("lv.id").count() == 7
+
+
+@pytest.mark.parametrize("case", ["glob", "folder above", "function"])
+def test_overwriting_a_part_of_the_input_is_refused(spark, workdir, case):
+    root, other = f"{workdir}/root", f"{workdir}/other"
+    df = spark.createDataFrame([(1, "A"), (2, "B")], "id long, city string")
+    df.write.partitionBy("city").parquet(root)
+    df.write.parquet(other)
+    source = {"glob": f"{root}/city=*", "folder above": root, "function": other}[case]
+    job = {"input": {"alias": "a", "format": "parquet", "path": source}, "transformations": [],
+           "output": {"path": f"{root}/city=B", "mode": "overwrite"}}
+    functions = [lambda _: spark.read.parquet(f"{root}/city=B")] if case == "function" else []
+    with pytest.raises(OutputError):
+        run_job(spark, job, *functions)
+    assert spark.read.parquet(root).count() == 2
+    run_job(spark, {**job, "output": {"path": f"{workdir}/sibling", "mode": "overwrite"}})
+    assert spark.read.parquet(f"{workdir}/sibling").count() == 2

@@ -202,3 +202,20 @@ def test_resume_rewrites_an_unfinished_output_of_an_error_mode_job(spark, inputs
     spark.range(3).write.parquet(f"{a}/_temporary/0/task")
     run_chain(spark, [job], resume=True)
     assert spark.read.parquet(a).count() == 3 and os.path.exists(f"{a}/_SUCCESS")
+
+
+def test_resumed_chain_renews_what_reads_a_renewed_output(spark, workdir):
+    source, b, d = (f"{workdir}/{name}" for name in ("source", "b", "d"))
+    spark.range(10).write.parquet(source)
+    spark.range(3).write.parquet(d)
+    spark.range(3).write.parquet(b)
+    os.remove(f"{b}/_SUCCESS")
+    jobs = [
+        {"input": [source], "transformations": [], "output": {"path": b}},
+        {"input": [b], "transformations": [], "output": {"path": d}},
+    ]
+    run_chain(spark, jobs, resume=True)
+    assert spark.read.parquet(d).count() == 10
+    written = os.path.getmtime(f"{d}/_SUCCESS")
+    run_chain(spark, jobs, resume=True)
+    assert os.path.getmtime(f"{d}/_SUCCESS") == written

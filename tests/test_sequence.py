@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -79,20 +80,14 @@ def test_group_size_setting_switches_to_chunks(spark):
         spark.conf.unset(MAX_GROUP_ROWS_CONF)
 
 
-def test_band_lookup_without_broadcast_matches_range_join(spark):
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
+def test_overlapping_bands_give_the_same_rows_at_any_row_bound(spark, max_broadcast_rows):
     from jobloom.plans.matching import band_lookup
 
-    bands = spark.createDataFrame(
-        [(1, 0, 100, 0.0), (2, 100, 250, 0.01), (3, 250, None, 0.02)],
-        "band_id int, lower_eur long, upper_eur long, rate double",
-    )
-    values = spark.createDataFrame([(i, v) for i, v in enumerate([0, 99, 100, 101, 249, 250, 10_000, 5])], "house_id long, price_eur long")
-    broadcast_way = band_lookup(values, bands, "price_eur")
-    sorted_way = band_lookup(values, bands, "price_eur", max_broadcast_rows=1)
-    cols = ["house_id", "price_eur", "band_id"]
-    got = sorted((r.house_id, r.price_eur, r.band_id) for r in sorted_way.select(cols).collect())
-    assert got == sorted((r.house_id, r.price_eur, r.band_id) for r in broadcast_way.select(cols).collect())
-    assert [b for _, _, b in got] == [1, 1, 2, 2, 2, 3, 3, 1]
+    bands = spark.createDataFrame([(1, 0, 1000), (2, 10, 20), (3, 900, None)], "band_id int, lower_eur long, upper_eur long")
+    values = spark.createDataFrame([(500,), (15,), (950,), (-1,), (None,)], "price_eur long")
+    rows = band_lookup(values, bands, "price_eur", max_broadcast_rows).collect()
+    assert sorted((r["price_eur"], r["band_id"]) for r in rows) == [(15, 1), (15, 2), (500, 1), (950, 1), (950, 3)]
 
 
 def test_default_bound_chunks_a_group_above_a_million_rows(spark, capsys):
