@@ -2,17 +2,19 @@
 
 A graph of near neighbours is improved round by round: whoever shares a
 neighbour is compared, since a neighbour's neighbour is likely to be one too.
-Links are the graph's edges at or above a cosine threshold.
+Links are the graph's edges at or above a cosine threshold.  A vector whose list
+is full of links may have more; its list is enlarged to everything it is
+connected with, compared block by block, and only the number of links is kept.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.llm.components import connected_components, durable
@@ -20,6 +22,10 @@ from jobloom.llm.rows import quoted
 
 #: Vectors that meet in one comparison; larger meetings are cut into pieces.
 MEETING_ROWS = 256
+#: Vectors of each of the two sides of an exact comparison.
+BLOCK_ROWS = 2048
+#: Vectors that the search for missed links is repeated for, by comparison with all others of their label.
+AUDITED = 10_000
 _FOUND = "node long, other long, cosine double"
 
 
@@ -30,50 +36,69 @@ def _vectors(df: DataFrame, vector_col: str) -> DataFrame:
     return df.where(vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0))
 
 
-def _meet(seats: DataFrame) -> DataFrame:
+def _whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[pa.Table, list[int]]]:
+    """Sorted batches as tables that end where a group of equal first ``keys`` columns ends, with the groups' bounds."""
+    rest: list[pa.RecordBatch] = []
+    for batch in _then_none(batches):
+        parts = rest + ([] if batch is None else [batch])
+        if not sum(part.num_rows for part in parts):
+            continue
+        table = pa.Table.from_batches(parts)
+        columns = [table.column(i).to_numpy() for i in range(keys)]
+        starts = np.flatnonzero(np.r_[True, np.any([c[1:] != c[:-1] for c in columns], axis=0)])
+        end = table.num_rows if batch is None else int(starts[-1])
+        rest = [] if batch is None else table.slice(end).combine_chunks().to_batches()
+        if end:
+            yield table.slice(0, end).combine_chunks(), [*starts[starts < end].tolist(), end]
+
+
+def _then_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    yield from batches
+    yield None
+
+
+def _directions(column: pa.ChunkedArray) -> Callable[[int, int], Iterator[tuple[np.ndarray, np.ndarray]]]:
+    """A function that gives rows a to b by vector length, each time with a matrix of unit vectors."""
+    values = pc.list_flatten(column).to_numpy().astype(np.float64)
+    lengths = pc.list_value_length(column).to_numpy()
+    offsets = np.r_[0, np.cumsum(lengths)]
+
+    def between(a: int, b: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        # Vectors of different length have no angle between them.
+        for length in set(lengths[a:b].tolist()):
+            rows = a + np.flatnonzero(lengths[a:b] == length)
+            matrix = values[offsets[rows][:, None] + np.arange(length)]
+            # The largest component goes first, so that no square over- or underflows.
+            matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+            yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+    return between
+
+
+def _meet(seats: DataFrame, wanted: int) -> DataFrame:
     """Compare all vectors that share ``place`` and return what improves a node's list.
 
-    ``seats`` has place, node, wanted, worst and vector.  A node gets at most
+    ``seats`` has place, node, worst and vector.  A node gets at most
     ``wanted`` others from one meeting, all closer than its ``worst`` so far.
     """
     sizes = seats.groupBy("place").count()
-    cut = seats.join(sizes, "place").withColumn(
-        "piece", F.pmod(F.xxhash64("node", "place"), F.ceil(F.col("count") / MEETING_ROWS))
-    )
-    dealt = cut.select("place", "piece", "node", "wanted", "worst", "vector")
+    piece = F.pmod(F.xxhash64("node", "place"), F.ceil(F.col("count") / MEETING_ROWS))
+    dealt = seats.join(sizes, "place").select("place", piece.alias("piece"), "node", "worst", "vector")
     dealt = dealt.repartition("place", "piece").sortWithinPartitions("place", "piece")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest: list[pa.RecordBatch] = []
-        for batch in _then_none(batches):
-            table = pa.Table.from_batches(rest + ([batch] if batch is not None else [])) if rest or batch is not None else None
-            if table is None or not table.num_rows:
-                continue
-            place, piece = (table.column(i).to_numpy() for i in (0, 1))
-            starts = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (piece[1:] != piece[:-1])])
-            end = table.num_rows if batch is None else int(starts[-1])
-            rest = [] if batch is None else table.slice(end).combine_chunks().to_batches()
-            if not end:
-                continue
-            table = table.slice(0, end).combine_chunks()
-            node, wanted, worst = (table.column(i).to_numpy() for i in (2, 3, 4))
-            vectors = pc.list_flatten(table.column(5)).to_numpy().astype(np.float64)
-            lengths = pc.list_value_length(table.column(5)).to_numpy()
-            offsets = np.r_[0, np.cumsum(lengths)]
+        for table, bounds in _whole_groups(batches, 2):
+            node, worst = (table.column(i).to_numpy() for i in (2, 3))
+            directions = _directions(table.column(4))
             found = []
-            bounds = [*starts[starts < end].tolist(), end]
             for a, b in zip(bounds, bounds[1:]):
                 if b - a < 2:
                     continue
-                # Vectors of different length have no angle between them.
-                for length in set(lengths[a:b].tolist()):
-                    rows = a + np.flatnonzero(lengths[a:b] == length)
-                    matrix = vectors[offsets[rows][:, None] + np.arange(length)]
-                    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+                for rows, matrix in directions(a, b):
                     cosines = matrix @ matrix.T
                     cosines[node[rows][:, None] == node[rows]] = -2
                     cosines[cosines <= worst[rows][:, None]] = -2
-                    most = min(int(wanted[rows].max()), len(rows))
+                    most = min(wanted, len(rows))
                     best = np.argpartition(-cosines, most - 1, axis=1)[:, :most]
                     values = np.take_along_axis(cosines, best, axis=1)
                     i, j = np.nonzero(values > -2)
@@ -84,21 +109,51 @@ def _meet(seats: DataFrame) -> DataFrame:
     return dealt.mapInArrow(compare, _FOUND)
 
 
-def _then_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
+def count_links(asked: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """``node`` and ``linked``: how many rows of its group each asked node links with, by full comparison.
+
+    ``asked`` has group, node and vector; ``members`` also has copies, the rows
+    that a vector stands for.  Both sides of a group are dealt into blocks, and every
+    two blocks meet in a comparison of their own, which returns counts only.
+    """
+    blocks = lambda df, name: df.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(name))
+    sizes = blocks(asked, "rows").join(blocks(members, "columns"), "group")
+
+    def dealt(df: DataFrame, own: str, other: str, copies: Column) -> DataFrame:
+        every = F.sequence(F.lit(0).cast("long"), F.col(other) - 1)
+        numbers = {own: F.pmod(F.xxhash64("node"), F.col(own)), other: F.explode(every)}
+        places = [numbers[name].alias(name) for name in ("rows", "columns")]
+        return df.join(sizes, "group").select("group", *places, "node", copies.alias("copies"), "vector")
+
+    # Asked nodes carry no copies, which tells them from members.
+    seats = dealt(asked, "rows", "columns", F.lit(0).cast("long")).union(dealt(members, "columns", "rows", F.col("copies")))
+    place = ["group", "rows", "columns"]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in _whole_groups(batches, 3):
+            node, copies = (table.column(i).to_numpy() for i in (3, 4))
+            directions = _directions(table.column(5))
+            for a, b in zip(bounds, bounds[1:]):
+                for rows, matrix in directions(a, b):
+                    own = copies[rows] == 0
+                    asking, answering = node[rows[own]], node[rows[~own]]
+                    close = (matrix[own] @ matrix[~own].T >= threshold) & (asking[:, None] != answering)
+                    yield pa.RecordBatch.from_arrays([pa.array(asking), pa.array(close @ copies[rows[~own]])], names=["node", "linked"])
+
+    counted = seats.repartition(*place).sortWithinPartitions(*place).mapInArrow(compare, "node long, linked long")
+    return counted.groupBy("node").agg(F.sum("linked").alias("linked"))
 
 
 def neighbour_graph(
     nodes: DataFrame, threshold: float, neighbours: int = 12, tables: int = 6, rounds: int = 8, min_recall: float = 0.95
 ) -> DataFrame:
-    """``node``, ``other``, ``cosine``: near neighbours of every vector among those of its label.
+    """``node``, ``other``, ``cosine``, ``full``: near neighbours of every vector among those of its label.
 
     ``nodes`` has node, label and vector, all distinct.  The first graph comes
-    from meetings of vectors on the same side of random planes.  A node whose
-    whole list reaches ``threshold`` may have more such neighbours, so its list
-    grows fourfold.  Rounds go on until no list is full, hardly any list changes and
-    an exact search for every hundredth node confirms ``min_recall``, or
+    from meetings of vectors on the same side of random planes.  A node is
+    ``full`` if ``neighbours`` others reach ``threshold``: it may have more
+    links than listed.  Rounds go on until hardly any other list gains links and
+    an exact search for a sample of nodes confirms ``min_recall``, or
     ``rounds`` are over.
     """
     count = max(1, nodes.count())
@@ -114,53 +169,56 @@ def neighbour_graph(
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes.tolist(), pa.list_(pa.int64()))], names=["node", "codes"])
 
     codes = nodes.select("node", "vector").mapInArrow(sides, "node long, codes array<long>")
-    start = nodes.join(codes, "node").select(
-        F.explode("codes").alias("code"), "node", "label", F.lit(neighbours).alias("wanted"), F.lit(-1.5).alias("worst"), "vector"
-    )
-    found = _meet(start.withColumn("place", F.xxhash64("label", "code")).drop("code", "label"))
-    state = nodes.select("node", F.lit(neighbours).alias("wanted"))
-    graph = _closest(found, state)
+    start = nodes.join(codes, "node").select(F.explode("codes").alias("code"), "node", "label", "vector")
+    seats = start.select(F.xxhash64("label", "code").alias("place"), "node", F.lit(-1.5).alias("worst"), "vector")
+    graph = _closest(_meet(seats, neighbours), threshold, neighbours)
     for _ in range(rounds):
-        lists = graph.groupBy("node").agg(F.count("*").alias("held"), F.min("cosine").alias("low"))
-        full = (F.col("held") >= F.col("wanted")) & (F.col("low") >= threshold)
-        state = durable(
-            state.join(lists, "node", "left").select(
-                "node",
-                F.when(full, F.col("wanted") * 4).otherwise(F.col("wanted")).alias("wanted"),
-                F.when(~full & (F.col("held") >= F.col("wanted")), F.col("low")).otherwise(-1.5).alias("worst"),
-                F.coalesce(full, F.lit(False)).alias("full"),
-            )
-        )
+        lists = graph.groupBy("node").agg(F.count_if("near").alias("held"), F.min(F.when(F.col("near"), F.col("cosine"))).alias("low"))
+        worst = F.when(F.col("held") >= neighbours, F.col("low")).otherwise(-1.5)
+        known = nodes.join(lists, "node", "left").select("node", worst.alias("worst"), "vector")
         # Everyone who has or is a neighbour of a node meets there.
         near = graph.select(F.col("node").alias("place"), F.col("other").alias("node"))
         seats = near.union(graph.select(F.col("other").alias("place"), "node")).union(graph.select("node", "node")).distinct()
-        better = _meet(seats.join(state.drop("full"), "node").join(nodes.select("node", "vector"), "node"))
-        before = graph
-        graph = _closest(before.union(better), state.select("node", "wanted"))
-        changed = graph.join(before, ["node", "other"], "left_anti").where(F.col("cosine") >= threshold).count()
-        if changed <= 0.001 * count and not state.where("full").head(1) and audit_recall(nodes, graph, threshold) >= min_recall:
+        before = graph.select("node", "other", "cosine")
+        graph = _closest(before.union(_meet(seats.join(known, "node"), neighbours)), threshold, neighbours)
+        open_links = graph.where(~F.col("full") & (F.col("cosine") >= threshold))
+        gained = open_links.join(before, ["node", "other"], "left_anti").count()
+        if gained <= 0.001 * count and audit_recall(nodes, graph, threshold, AUDITED / count) >= min_recall:
             break
-    return graph
+    return graph.select("node", "other", "cosine", "full")
 
 
-def _closest(found: DataFrame, state: DataFrame) -> DataFrame:
-    """The ``wanted`` closest others of each node."""
-    rank = F.expr("row_number() OVER (PARTITION BY node ORDER BY cosine DESC, other)")
+def _closest(found: DataFrame, threshold: float, wanted: int) -> DataFrame:
+    """The ``wanted`` closest others of each node (``near``), and as many of its links at random.
+
+    Within a crowd of close vectors, the closest alone could fall into separate
+    circles; links at random hold the crowd together.
+    """
     best = found.groupBy("node", "other").agg(F.max("cosine").alias("cosine"))
-    return durable(best.join(state, "node").withColumn("rank", rank).where("rank <= wanted").select("node", "other", "cosine"))
+    link = F.col("cosine") >= threshold
+    ranked = best.select(
+        "*",
+        F.expr("row_number() OVER (PARTITION BY node ORDER BY cosine DESC, other)").alias("rank"),
+        F.row_number().over(Window.partitionBy("node").orderBy(link.desc(), F.xxhash64("node", "other"))).alias("drawn"),
+        F.count_if(link).over(Window.partitionBy("node")).alias("links"),
+    )
+    kept = ranked.where((F.col("rank") <= wanted) | (link & (F.col("drawn") <= wanted)))
+    return durable(kept.select("node", "other", "cosine", (F.col("rank") <= wanted).alias("near"), (F.col("links") >= wanted).alias("full")))
+
 
+def audit_recall(nodes: DataFrame, graph: DataFrame, threshold: float, share: float = 0.01) -> float:
+    """The share of true links that ``graph`` has, for at most every hundredth node, by comparison with its whole label.
 
-def audit_recall(nodes: DataFrame, graph: DataFrame, threshold: float) -> float:
-    """The share of true links of every hundredth node that ``graph`` has, by comparison with all nodes."""
-    dot = F.aggregate(F.zip_with("vector", "v", lambda a, b: a.cast("double") * b), F.lit(0.0), lambda s, x: s + x)
-    norm = lambda c: F.sqrt(F.aggregate(F.transform(c, lambda a: a.cast("double") * a), F.lit(0.0), lambda s, x: s + x))
-    asked = nodes.where(F.pmod(F.xxhash64("node"), F.lit(100)) == 0)
-    asked = asked.select(F.col("node").alias("n"), "label", F.col("vector").alias("v"))
-    pairs = nodes.join(asked, "label").where((F.col("node") != F.col("n")) & (F.size("vector") == F.size("v")))
-    true = pairs.where(dot / (norm("vector") * norm("v")) >= threshold).select(F.col("n").alias("node"), F.col("node").alias("other"))
-    marked = true.join(graph.select("node", "other", F.lit(1).alias("hit")), ["node", "other"], "left")
-    total, hits = marked.agg(F.count("*"), F.count("hit")).first()
-    return hits / total if total else 1.0
+    Nodes with a full list are left out, as their links are counted exactly later.
+    """
+    full = graph.where("full").select("node").distinct()
+    drawn = F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < int(1_000_000 * min(share, 0.01))
+    group = F.xxhash64("label").alias("group")
+    asked = nodes.where(drawn).join(full, "node", "left_anti").select(group, "node", "vector")
+    true = count_links(asked, nodes.select(group, "node", "vector", F.lit(1).cast("long").alias("copies")), threshold)
+    listed = graph.where(F.col("cosine") >= threshold).groupBy("node").agg(F.count("*").alias("listed"))
+    total, hits = true.join(listed, "node", "left").agg(F.sum("linked"), F.sum("listed")).first()
+    return (hits or 0) / total if total else 1.0
 
 
 def linked_vectors(
@@ -181,9 +239,13 @@ def linked_vectors(
         usable.groupBy("label", "vector").agg(F.min("row").alias("node"), F.count("*").alias("copies"), F.min("id").alias("first"))
     )
     graph = neighbour_graph(nodes.select("node", "label", "vector"), threshold, **settings).where(F.col("cosine") >= threshold)
-    links = graph.select("node", "other").union(graph.select("other", "node")).distinct()
-    counts = links.join(nodes.select(F.col("node").alias("other"), "copies"), "other").groupBy("node").agg(F.sum("copies").alias("linked"))
-    labels = connected_components(links)
+    links = durable(graph.select("node", "other").union(graph.select("other", "node")).distinct())
+    labels = durable(connected_components(links))
+    listed = links.join(nodes.select(F.col("node").alias("other"), "copies"), "other").groupBy("node").agg(F.sum("copies").alias("listed"))
+    # What a node links with is connected with it, so a full list is counted anew among those.
+    connected = nodes.join(labels, "node").select(F.col("root").alias("group"), "node", "vector", "copies")
+    asked = connected.join(graph.where("full").select("node").distinct(), "node", "left_semi").select("group", "node", "vector")
+    counts = listed.join(count_links(asked, connected, threshold), "node", "left").select("node", F.coalesce("linked", "listed").alias("linked"))
     lowest = labels.join(nodes.select("node", "first"), "node").groupBy("root").agg(F.min("first").alias("lowest"))
     result = durable(
         nodes.join(counts, "node", "left").join(labels.join(lowest, "root"), "node", "left").select(

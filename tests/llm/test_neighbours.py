@@ -1,5 +1,6 @@
 import numpy as np
 
+from jobloom.llm import neighbours
 from jobloom.llm.neighbours import linked_vectors
 
 
@@ -26,3 +27,18 @@ def test_links_equal_brute_force(spark):
     assert all(got[i]["n_links"] <= linked[i].sum() - 1 for i in range(len(unit)))
     assert all(got[i]["n_links"] == 0 and got[i]["component"] == i for i in got if i >= 1000)
     assert linked_vectors(df.where("false")).isEmpty()
+
+
+def test_crowd_of_linked_vectors_is_counted_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 64)
+    rng = np.random.default_rng(5)
+    crowd = rng.normal(size=16) + rng.normal(0, 0.15, (300, 16))
+    unit = crowd / np.linalg.norm(crowd, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    rows = [(i, v.tolist(), "a") for i, v in enumerate(crowd)] + [(900, crowd[7].tolist(), "a")]
+    got = {r["id"]: r for r in linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()}
+    full = [i for i in range(300) if linked[i] >= 12]
+    assert len(full) > 200
+    assert all(got[i]["n_links"] == linked[i] + (i == 7 or unit[i] @ unit[7] >= 0.93) for i in full)
+    assert all(got[i]["component"] == 0 for i in full)
+    assert got[900] == (900, got[7]["n_links"], 0)
