@@ -16,17 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.functions.strict_json import STRICT_JSON
+from jobloom.functions.strict_json import strict_json_list, whole_object
 from jobloom.functions.text import strip_ws
 
-# The line is parsed wrapped in brackets, as a list that must hold exactly one
-# object: the parser stops after the first complete value, so this is how
-# trailing text (a second object, stray characters) is caught.
-FEED_LIST = "ARRAY<STRUCT<id: STRING, firstname: STRING, lastname: STRING, updated_at: STRING>>"
+FEED_FIELDS = "id: STRING, firstname: STRING, lastname: STRING, updated_at: STRING"
 # The id read as a number: present only when the JSON value is an integer
 # token (a digit string or a fraction gives NULL here).
-ID_NUMBER_LIST = "ARRAY<STRUCT<id: BIGINT>>"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ID_NUMBER = "id: BIGINT"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 BOM = "\ufeff"  # byte-order mark
 
 
@@ -44,27 +41,29 @@ def parse_feed_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     ``bad_updated_at``.  The typed fields are only meaningful for valid lines.
     """
     staged = lines.withColumn("_text", cleaned_line(value_col))
-    wrapped = F.concat(F.lit("["), F.col("_text"), F.lit("]"))
-    staged = staged.withColumn("_list", F.from_json(wrapped, FEED_LIST, STRICT_JSON))
-    listed = F.col("_list")
+    text, listed = F.col("_text"), F.col("_list")
+    # A generator stands between the parse and what follows: a filter on the
+    # result would otherwise be moved below it and parse every line again.
+    parsed = F.struct(strict_json_list(text, FEED_FIELDS).alias("_list"))
+    staged = staged.select("*", F.inline(F.array(parsed)))
     p = F.get(listed, 0)
     raw_id = p.getField("id")
     raw_ts = p.getField("updated_at")
     # Digit text (a digit string or a non-negative integer) is read directly; only
     # other ids pay for the second, typed parse that tells -5 from "-5".
-    id_number = F.get(F.from_json(wrapped, ID_NUMBER_LIST, STRICT_JSON), 0).getField("id")
+    id_number = F.get(strict_json_list(text, ID_NUMBER), 0).getField("id")
     staged = staged.withColumn(
         "_id_number",
-        F.when(raw_id.rlike(r"^[0-9]+$"), raw_id.try_cast("bigint")).when(raw_id.isNotNull(), id_number),
+        F.when(raw_id.rlike(r"^[0-9]+\z"), raw_id.try_cast("bigint")).when(raw_id.isNotNull(), id_number),
     )
     typed_id = F.col("_id_number")
     # Read as a timestamp without time zone directly, so no wall time is shifted
     # by the session's time zone (for example inside a daylight-saving gap).
     typed_ts = F.when(raw_ts.rlike(TIMESTAMP_TEXT), raw_ts.try_cast("timestamp_ntz"))
     reason = (
-        F.when(F.col("_text") == "", F.lit("empty"))
-        .when(listed.isNull() | (F.size(listed) != 1) | p.isNull(), F.lit("not_json"))
-        .when(~F.col("_text").startswith("{") | ~F.col("_text").endswith("}"), F.lit("not_object"))
+        F.when(text == "", F.lit("empty"))
+        .when(listed.isNull() | (F.size(listed) != 2) | p.isNull(), F.lit("not_json"))
+        .when(~whole_object(listed, text), F.lit("not_object"))
         .when(typed_id.isNull(), F.lit("bad_id"))
         .when(raw_ts.isNotNull() & typed_ts.isNull(), F.lit("bad_updated_at"))
     )

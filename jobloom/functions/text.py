@@ -71,14 +71,14 @@ def resident_number(c: str | Column) -> Column:
     `` 0010000000655`` and ``10000000304.0`` are read as numbers; NULL, empty,
     ``n/a``, ``-`` or a number too large for a bigint give NULL.
     """
-    digits = F.regexp_extract(strip_ws(c), r"^([0-9]+)(\.0)?$", 1)
+    digits = F.regexp_extract(strip_ws(c), r"^([0-9]+)(\.0)?\z", 1)
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
 def plain_int(c: str | Column) -> Column:
     """An int from text that is only digits; words such as ``two`` give NULL."""
     col = _col(c)
-    return F.when(col.rlike(r"^[0-9]+$"), col.try_cast("int"))
+    return F.when(col.rlike(r"^[0-9]+\z"), col.try_cast("int"))
 
 
 def month_start(c: str | Column) -> Column:

@@ -3,9 +3,9 @@
 The contract's fields bind to the result's columns by position, so a contract
 can rename columns.  Types are checked on the Spark driver from the schemas alone,
 before any data moves: a value must fit the declared type without loss
-(integers of any width into integers, float and double into each other,
-decimals into decimals, any scalar into string, timestamps with and without
-time zone into each other).  Narrowing integers are guarded against overflow
+(integers of any width into integers, float into double, decimals into
+decimals with as many digits on both sides of the point, any scalar but binary
+into string, timestamps with and without time zone into each other).  Narrowing integers are guarded against overflow
 and NOT NULL fields, top-level and nested, are guarded against NULL; a guard
 fails the job when the offending value is computed.  Everything is one
 projection, so the plan keeps whole-stage code generation.
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     ByteType,
     DataType,
@@ -43,7 +44,6 @@ INTEGRAL_RANGE = {
     IntegerType: (-(2**31), 2**31 - 1),
     LongType: (-(2**63), 2**63 - 1),
 }
-FLOATING = (FloatType, DoubleType)
 TIMESTAMPS = (TimestampType, TimestampNTZType)
 
 
@@ -70,13 +70,13 @@ def _fits(source: DataType, target: DataType) -> bool:
         return True
     if isinstance(target, INTEGRAL) and isinstance(source, INTEGRAL):
         return True
-    if isinstance(target, FLOATING) and isinstance(source, FLOATING):
+    if isinstance(target, DoubleType) and isinstance(source, FloatType):
         return True
     if isinstance(target, DecimalType) and isinstance(source, DecimalType):
-        return True
+        return target.scale >= source.scale and target.precision - target.scale >= source.precision - source.scale
     if isinstance(target, TIMESTAMPS) and isinstance(source, TIMESTAMPS):
         return True
-    if isinstance(target, StringType) and not isinstance(source, (StructType, ArrayType, MapType)):
+    if isinstance(target, StringType) and not isinstance(source, (BinaryType, StructType, ArrayType, MapType)):
         return True
     if isinstance(target, StructType) and isinstance(source, StructType):
         return len(source.fields) == len(target.fields) and all(

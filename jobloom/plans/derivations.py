@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from jobloom.functions.strict_json import strict_json_options
+from jobloom.functions.strict_json import strict_json_list, whole_object
 from jobloom.functions.text import (
     epoch_seconds_ntz,
     full_name,
@@ -29,15 +29,23 @@ from jobloom.operators.columns import derive_column, flatten_structs, rename_col
 from jobloom.plans.jobs import build_job
 from jobloom.plans.tables import table, table_path
 
-STRICT_JSON_OPTIONS = strict_json_options("_corrupt")
-DETAILS_SCHEMA = "area_m2 INT, source STRING, viewings INT, agent STRUCT<office: STRING>, _corrupt STRING"
+DETAILS_FIELDS = "area_m2: STRING, source: STRING, viewings: STRING, agent: STRING"
 
 
-def parsed_details(col: str = "details"):
-    """The listing details parsed as strict JSON, and whether the text was valid JSON."""
-    parsed = F.from_json(F.col(col), DETAILS_SCHEMA, STRICT_JSON_OPTIONS)
-    valid = parsed.isNotNull() & parsed.getField("_corrupt").isNull() & F.trim(F.col(col)).startswith("{")
-    return parsed, valid
+def with_parsed_details(df: DataFrame, col: str = "details") -> DataFrame:
+    """``df`` with ``valid``, whether the listing details are a strict JSON object, and their typed fields.
+
+    Each field is judged by itself: one of another type is NULL and leaves the others alone.
+    """
+    text = F.col(col)
+    parsed = df.select("*", F.inline(F.array(F.struct(strict_json_list(text, DETAILS_FIELDS).alias("_list")))))
+    valid = whole_object(F.col("_list"), text)
+    field = lambda name: F.when(valid, F.get("_list", 0).getField(name))
+    whole = lambda name: F.when(field(name).rlike(r"^-?[0-9]+\z"), field(name).try_cast("int")).alias(name)
+    return parsed.select(
+        *df.columns, valid.alias("valid"), whole("area_m2"), field("source").alias("source"), whole("viewings"),
+        F.get_json_object(field("agent"), "$.office").alias("agent_office"),
+    )
 
 
 def listing_price_amount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,10 +101,7 @@ def person_name_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_price_per_m2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price per square metre from the money text and the floor area in the details JSON."""
     lv = table(spark, data_dir, "listing_versions").select("change_id", "money", "details")
-    parsed, valid = parsed_details()
-    price = signed_amount("money")
-    area = F.when(valid, parsed.getField("area_m2"))
-    staged = lv.select("change_id", price.alias("price_amount"), area.alias("area_m2"))
+    staged = with_parsed_details(lv).select("change_id", signed_amount("money").alias("price_amount"), "area_m2")
     exact = F.col("price_amount").cast("decimal(20,0)") / F.col("area_m2").cast("decimal(20,0)")
     return staged.select(
         "change_id",
@@ -151,20 +156,9 @@ def listing_tags_explode(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_details_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed fields of the details JSON and a compact JSON summary; invalid JSON gives NULLs."""
     lv = table(spark, data_dir, "listing_versions").select("change_id", "house_id", "details")
-    parsed, valid = parsed_details()
-    staged = lv.select(
-        "change_id",
-        "house_id",
-        valid.alias("_valid"),
-        F.when(valid, parsed.getField("area_m2")).alias("area_m2"),
-        F.when(valid, parsed.getField("source")).alias("source"),
-        F.when(valid, parsed.getField("viewings")).alias("viewings"),
-        F.when(valid, parsed.getField("agent").getField("office")).alias("agent_office"),
-    )
     summary = F.to_json(F.struct("house_id", "area_m2", "source"))
-    return staged.select(
-        "change_id", "area_m2", "source", "viewings", "agent_office",
-        F.when(F.col("_valid"), summary).alias("summary"),
+    return with_parsed_details(lv).select(
+        "change_id", "area_m2", "source", "viewings", "agent_office", F.when(F.col("valid"), summary).alias("summary")
     )
 
 

@@ -201,7 +201,7 @@ def partitioned_houses_source(root: str, glob: str = "*", schema: str | None = H
         "alias": "houses",
         "format": "csv",
         "path": f"{root.rstrip('/')}/city={glob}",
-        "options": {"basePath": root, "header": True, "ignoreLeadingWhiteSpace": False,
+        "options": {"basePath": root, "header": True, "multiLine": True, "lineSep": "\n", "ignoreLeadingWhiteSpace": False,
                     "ignoreTrailingWhiteSpace": False, "nullValue": "\u0000", "emptyValue": "",
                     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
     }
@@ -260,7 +260,7 @@ def residents_with_houses_job(persons_json: str, houses_csv: str, output: str) -
             {"alias": "persons", "format": "json", "path": persons_json, "schema": PERSONS_JSON_SCHEMA,
              "options": MICROS_JSON},
             {"alias": "houses", "format": "csv", "path": houses_csv,
-             "options": {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+             "options": {"header": True, "multiLine": True, "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
                          "nullValue": "\u0000", "emptyValue": ""}},
         ],
         "transformations": [

@@ -20,7 +20,8 @@ from jobloom.sources.readers import read_source
 from jobloom.sources.writers import write_output
 
 # CSV options that keep text exactly: no trimming, empty text distinct from NULL,
-# and timestamps with all six fraction digits.
+# and timestamps with all six fraction digits.  A file whose texts hold line breaks
+# is read by one task, so files are kept to a bounded number of rows.
 EXACT_CSV = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -28,6 +29,7 @@ EXACT_CSV = {
     "emptyValue": '""',
     "quoteAll": False,
     "escapeQuotes": True,
+    "maxRecordsPerFile": 1_000_000,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
@@ -35,7 +37,9 @@ EXACT_CSV = {
 # The parser reports the first as ``nullValue`` and the second as ``emptyValue``;
 # a NUL character stands for NULL so that the two stay apart.
 EXACT_CSV_READ = {
-    **{k: v for k, v in EXACT_CSV.items() if k not in ("quoteAll", "escapeQuotes", "emptyValue", "nullValue")},
+    **{k: v for k, v in EXACT_CSV.items() if k.startswith(("ignore", "timestamp"))},
+    "multiLine": True,
+    "lineSep": "\n",
     "nullValue": "\u0000",
     "emptyValue": "",
 }

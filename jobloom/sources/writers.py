@@ -20,6 +20,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from jobloom.operators.contract import apply_contract, verify_contract
 from jobloom.sources import paths
@@ -80,6 +82,11 @@ def write_output(df: DataFrame, output: Mapping, input_paths: list[str] | None =
     the paths the job read, when known, for the overwrite guard."""
     result = prepare_output(df, output, input_paths)
     partition_cols = _partition_columns(output)
+    for name in partition_cols:
+        if isinstance(result.schema[name].dataType, StringType):
+            # A folder name cannot hold empty text: it would come back as NULL.
+            message = F.lit(f"empty text in partition column {name} cannot be written")
+            result = result.withColumn(name, F.when(F.col(f"`{name}`") == "", F.raise_error(message)).otherwise(F.col(f"`{name}`")))
     if partition_cols:
         # Rebalance on the partition columns: about one file per folder, while
         # adaptive execution still splits a folder that holds most rows.

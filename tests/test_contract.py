@@ -57,3 +57,16 @@ def test_failed_overwrite_keeps_previous_target(spark, workdir):
     with pytest.raises(Exception):
         write_output(bad, {"path": target, "mode": "overwrite", "schema": schema.jsonValue()})
     assert [r.x for r in spark.read.parquet(target).collect()] == [1]
+
+
+@pytest.mark.parametrize(
+    "ddl,schema", [("d double", "d FLOAT"), ("d decimal(10,4)", "d DECIMAL(10,2)"), ("d decimal(10,2)", "d DECIMAL(10,4)"), ("b binary", "b STRING")]
+)
+def test_narrowing_types_fail_at_once(spark, ddl, schema):
+    with pytest.raises(ContractError):
+        apply_contract(spark.createDataFrame([], ddl), schema)
+
+
+def test_wider_types_keep_values(spark):
+    df = spark.sql("SELECT CAST(1.5 AS FLOAT) AS f, CAST(1.25 AS DECIMAL(5,2)) AS d")
+    assert apply_contract(df, "f DOUBLE, d DECIMAL(8,4)").selectExpr("f = 1.5 AND d = 1.25").first()[0]
