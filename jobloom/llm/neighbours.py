@@ -24,6 +24,8 @@ from jobloom.llm.rows import quoted
 MEETING_ROWS = 256
 #: Vectors of each of the two sides of an exact comparison.
 BLOCK_ROWS = 2048
+#: Tasks that a large group's rows are dealt over when its size is looked up.
+SALTS = 32
 #: Vectors that the search for missed links is repeated for, by comparison with all others of their label.
 AUDITED = 10_000
 _FOUND = "node long, other long, cosine double"
@@ -117,13 +119,16 @@ def count_links(asked: DataFrame, members: DataFrame, threshold: float) -> DataF
     two blocks meet in a comparison of their own, which returns counts only.
     """
     blocks = lambda df, name: df.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(name))
-    sizes = blocks(asked, "rows").join(blocks(members, "columns"), "group")
+    # A group may hold most rows, so it is dealt over tasks before its size is looked up.
+    salts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long")))
+    sizes = blocks(asked, "rows").join(blocks(members, "columns"), "group").withColumn("salt", salts)
 
     def dealt(df: DataFrame, own: str, other: str, copies: Column) -> DataFrame:
         every = F.sequence(F.lit(0).cast("long"), F.col(other) - 1)
-        numbers = {own: F.pmod(F.xxhash64("node"), F.col(own)), other: F.explode(every)}
+        numbers = {own: F.pmod(F.hash("node"), F.col(own)), other: F.explode(every)}
         places = [numbers[name].alias(name) for name in ("rows", "columns")]
-        return df.join(sizes, "group").select("group", *places, "node", copies.alias("copies"), "vector")
+        salted = df.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(SALTS)))
+        return salted.join(sizes, ["group", "salt"]).select("group", *places, "node", copies.alias("copies"), "vector")
 
     # Asked nodes carry no copies, which tells them from members.
     seats = dealt(asked, "rows", "columns", F.lit(0).cast("long")).union(dealt(members, "columns", "rows", F.col("copies")))
