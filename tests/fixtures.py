@@ -1,30 +1,22 @@
 """Small tables the tests build themselves."""
 
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+METER_SCHEMA = (
+    "meter string, read_at int, kwh int, place struct<street: string, floor: int>, "
+    "device struct<maker: struct<name: string>, model: string>, flags array<string>"
+)
 
-NESTED_SCHEMA = StructType([
-    StructField("id", LongType()),
-    StructField("money", StringType()),
-    StructField("timestamp", LongType()),
-    StructField("structtype", StructType([
-        StructField("number1", StringType()),
-        StructField("number2", StringType()),
-        StructField("number3", StringType()),
-    ])),
-    StructField("rootstructtype", StructType([
-        StructField("nestedstructtype", StructType([StructField("fieldtype", StringType())])),
-    ])),
-    StructField("arraytype", ArrayType(StringType())),
-])
-
-NESTED_ROWS = [
-    (1, "$100.000", 17, ("1", "2", "3"), (("2",),), ["meta", "data"]),
-    (1, "$200.000", 17, ("3", "2", "1"), (("2",),), ["meta", "data"]),
-    (1, "$10.000", 16, ("1", "3", "2"), (("2",),), ["meta", "data"]),
-    (2, "-$100", 17, ("3", "1", "2"), (("2",),), ["meta", "data"]),
-    (2, "$100", 14, ("2", "1", "3"), (("2",),), ["meta", "data"]),
+# Made-up readings: meter A has two at the same time and one without a time, two
+# readings lack their meter, B has a single one; structs are missing in part or whole.
+METER_ROWS = [
+    ("A", 10, 5, ("Elm", 1), (("Volta",), "v1"), ["ok"]),
+    ("A", 30, 7, None, (None, "v2"), []),
+    ("A", 30, 9, ("Elm", None), None, None),
+    ("A", None, 99, ("Elm", 1), (("Volta",), None), ["late", None]),
+    (None, 20, 4, ("Oak", 2), (("Ohm",), "o1"), ["ok"]),
+    (None, 15, 3, ("Oak", 2), (("Ohm",), "o1"), ["ok"]),
+    ("B", 12, 1, ("Fir", 0), ((None,), "o1"), ["ok"]),
 ]
 
 
-def nested_df(spark):
-    return spark.createDataFrame(NESTED_ROWS, NESTED_SCHEMA)
+def meter_readings(spark):
+    return spark.createDataFrame(METER_ROWS, METER_SCHEMA)

@@ -4,13 +4,12 @@ from pyspark.sql.types import MapType, StringType, StructField, StructType
 from pyspark.testing import assertDataFrameEqual
 
 from jobloom.operators.columns import derive_column, drop_column, flatten_structs, rename_columns
-from tests.fixtures import nested_df
+from tests.fixtures import meter_readings
 
 
 def test_derive_sees_previous_step(spark):
-    df = spark.createDataFrame([("Zwaag",), ("Enkhuizen",)], "city string")
-    out = derive_column(derive_column(df, "n", "length(city)"), "n1", "n + 1")
-    assert [tuple(r) for r in out.orderBy("city").collect()] == [("Enkhuizen", 9, 10), ("Zwaag", 5, 6)]
+    readings = derive_column(meter_readings(spark).where("meter = 'B'"), "wh", "kwh * 1000")
+    assert derive_column(readings, "wh_text", "concat(wh, ' Wh')").first().wh_text == "1000 Wh"
 
 
 def test_derive_replaces_in_place(spark):
@@ -32,12 +31,11 @@ def test_drop_unknown_name_is_a_no_op(spark):
     assert drop_column(df, "nope").columns == ["id"]
 
 
-def test_rename_swaps_and_keeps_order_and_values(spark):
-    df = nested_df(spark).drop("rootstructtype")
-    mapping = {"id": "money", "money": "id", "timestamp": "created_at", "arraytype": "myarray", "absent": "x"}
-    out = rename_columns(df, mapping)
-    assert out.columns == ["money", "id", "created_at", "structtype", "myarray"]
-    assert [tuple(r)[:3] for r in out.collect()] == [tuple(r)[:3] for r in df.collect()]
+def test_rename_moves_each_name_once_along_a_chain(spark):
+    df = meter_readings(spark).select("meter", "read_at", "kwh", "flags")
+    out = rename_columns(df, {"meter": "read_at", "read_at": "kwh", "kwh": "total", "volts": "flags"})
+    assert out.columns == ["read_at", "kwh", "total", "flags"]
+    assert out.collect() == df.collect()
 
 
 def test_rename_three_way_cycle(spark):
@@ -47,16 +45,16 @@ def test_rename_three_way_cycle(spark):
 
 
 def test_rename_then_inverse_changes_nothing(spark):
-    df = nested_df(spark)
-    mapping = {"id": "money", "money": "id", "timestamp": "ts"}
+    df = meter_readings(spark)
+    mapping = {"meter": "kwh", "kwh": "read_at", "read_at": "hour"}
     inverse = {v: k for k, v in mapping.items()}
     assertDataFrameEqual(rename_columns(rename_columns(df, mapping), inverse), df)
 
 
-@pytest.mark.parametrize("mapping", [{"id": "money"}, {"id": "x", "money": "x"}])
+@pytest.mark.parametrize("mapping", [{"meter": "kwh"}, {"meter": "x", "kwh": "x"}])
 def test_rename_rejects_repeated_names(spark, mapping):
     with pytest.raises(ValueError):
-        rename_columns(nested_df(spark), mapping)
+        rename_columns(meter_readings(spark), mapping)
 
 
 def test_rename_is_case_sensitive_and_handles_dots(spark):
@@ -66,11 +64,10 @@ def test_rename_is_case_sensitive_and_handles_dots(spark):
 
 
 def test_flatten_lifts_one_level_and_omits_nested(spark):
-    out = flatten_structs(nested_df(spark).drop("money"))
-    assert out.columns == ["id", "timestamp", "structtype.number1", "structtype.number2", "structtype.number3"]
-    assert out.count() == 5
-    first = out.orderBy("timestamp").first()
-    assert tuple(first) == (2, 14, "2", "1", "3")
+    out = flatten_structs(meter_readings(spark))
+    assert out.columns == ["meter", "read_at", "kwh", "place.street", "place.floor", "device.model"]
+    parts = {r.kwh: tuple(r[3:]) for r in out.collect()}
+    assert len(parts) == 7 and parts[7] == (None, None, "v2") and parts[9] == ("Elm", None, None)
 
 
 def test_flatten_keeps_null_struct_rows_and_drops_maps(spark):
@@ -85,7 +82,7 @@ def test_flatten_keeps_null_struct_rows_and_drops_maps(spark):
 
 
 def test_flatten_output_can_be_flattened_again(spark):
-    once = flatten_structs(nested_df(spark))
+    once = flatten_structs(meter_readings(spark))
     assertDataFrameEqual(flatten_structs(once), once)
 
 

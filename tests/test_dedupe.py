@@ -3,40 +3,40 @@ from pyspark.sql import functions as F
 from pyspark.testing import assertDataFrameEqual
 
 from jobloom.operators.dedupe import dedupe
-from tests.fixtures import nested_df
+from tests.fixtures import meter_readings
 
 
 def rows(df, *cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=str)
 
 
 def test_latest_per_key(spark):
-    out = dedupe(nested_df(spark), "id", ["timestamp", "money"])
-    assert rows(out, "id", "money") == [(1, "$200.000"), (2, "-$100")]
+    out = dedupe(meter_readings(spark), "meter", ["read_at", "kwh"])
+    assert rows(out, "meter", "kwh") == [("A", 9), ("B", 1), (None, 4)]
 
 
 def test_latest_tie_keeps_one_of_the_tied_rows(spark):
-    out = dedupe(nested_df(spark), "id", "timestamp")
-    got = dict(rows(out, "id", "money"))
-    assert got[1] in ("$100.000", "$200.000") and got[2] == "-$100"
+    got = dict(rows(dedupe(meter_readings(spark), "meter", "read_at"), "meter", "kwh"))
+    assert got.pop("A") in (7, 9) and got == {"B": 1, None: 4}
 
 
 def test_keep_ties(spark):
-    out = dedupe(nested_df(spark), "id", "timestamp", keep_ties=True)
-    assert rows(out, "id", "money") == [(1, "$100.000"), (1, "$200.000"), (2, "-$100")]
+    out = dedupe(meter_readings(spark), "meter", "read_at", keep_ties=True)
+    assert rows(out, "meter", "kwh") == [("A", 7), ("A", 9), ("B", 1), (None, 4)]
 
 
-def test_earliest(spark):
-    out = dedupe(nested_df(spark), "id", "timestamp", ascending=True)
-    assert rows(out, "id", "money") == [(1, "$10.000"), (2, "$100")]
+def test_earliest_takes_a_missing_time_first(spark):
+    out = dedupe(meter_readings(spark), "meter", "read_at", ascending=True)
+    assert rows(out, "meter", "kwh") == [("A", 99), ("B", 1), (None, 3)]
 
 
 def test_audit_keeps_every_row(spark):
-    out = dedupe(nested_df(spark), "id", "timestamp", audit=True)
+    out = dedupe(meter_readings(spark), "meter", ["read_at", "kwh"], audit=True)
     assert out.columns[-2:] == ["_rn", "keep_record"]
-    assert out.count() == 5
-    labels = rows(out, "id", "_rn", "keep_record")
-    assert [r[1:] for r in labels] == [(1, "keep"), (2, "drop"), (3, "drop"), (1, "keep"), (2, "drop")]
+    places = {r.kwh: (r["_rn"], r.keep_record) for r in out.collect()}
+    assert places == {
+        9: (1, "keep"), 7: (2, "drop"), 5: (3, "drop"), 99: (4, "drop"), 4: (1, "keep"), 3: (2, "drop"), 1: (1, "keep")
+    }
 
 
 def test_default_key_is_first_column(spark):
@@ -75,12 +75,12 @@ def test_no_columns_raises_and_no_rows_is_fine(spark):
 
 
 def test_dedupe_is_idempotent(spark):
-    once = dedupe(nested_df(spark), "id", ["timestamp", "money"])
-    assertDataFrameEqual(dedupe(once, "id", ["timestamp", "money"]), once)
+    once = dedupe(meter_readings(spark), "meter", ["read_at", "kwh"])
+    assertDataFrameEqual(dedupe(once, "meter", ["read_at", "kwh"]), once)
 
 
 def test_top1_is_limited_before_the_shuffle(spark, capsys):
-    dedupe(nested_df(spark), "id", "timestamp").explain("formatted")
+    dedupe(meter_readings(spark), "meter", "read_at").explain("formatted")
     plan = capsys.readouterr().out
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
