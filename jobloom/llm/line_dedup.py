@@ -1,8 +1,9 @@
 """Removing passages of several lines that repeat across a corpus.
 
-Texts are cut into chunks where hashes over neighbouring lines say so, and not
-by counting lines, so a passage is cut alike wherever it stands.  Everything
-here is DataFrame operations.
+Texts are compared by the shortest passages that are long enough to count.
+Where these begin and end depends on their own lines only, so whatever passage
+two texts share is found whole, wherever it stands.  Everything here is
+DataFrame operations.
 """
 
 from __future__ import annotations
@@ -23,62 +24,52 @@ def _computed_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
-def _with_chunks(rows: DataFrame, rules: int, mean_lines: int) -> DataFrame:
-    """``rows`` with ``hashes`` and ``chars`` of their ``lines``, and ``ranges``, the chunks of two lines or more.
+def _with_chunks(rows: DataFrame, min_chars: int) -> DataFrame:
+    """``rows`` with ``hashes`` of their ``lines`` and ``ranges``, their shortest chunks.
 
-    A rolling hash covers each pair of neighbouring lines.  Under each of
-    ``rules`` cutting rules, a chunk starts at a line if the pair from there on
-    says so, or if the pair up to there says that one ends.  Both pairs lie
-    inside a repeated passage, so its own first and last lines decide where it
-    is cut out.
+    A chunk has two lines or more and ``min_chars`` characters.  The shortest
+    from each line on and the shortest up to each line are taken: those inside
+    a passage that is itself a chunk cover all its lines.
     """
+    # Powers of two, for running sums and binary searches in a few passes over the lines.
+    steps = F.expr("transform(sequence(0, cast(ceil(log2(size(lines))) AS int)), k -> shiftleft(1, k))")
     rows = _computed_once(
-        rows, hashes=F.transform("lines", lambda line: F.xxhash64(line)), chars=F.transform("lines", lambda line: F.length(line))
+        rows, hashes=F.transform("lines", lambda line: F.xxhash64(line)), chars=F.transform("lines", lambda line: F.length(line).cast("long")), steps=steps
     )
-    rows = _computed_once(rows, pairs=F.transform("hashes", lambda h, i: F.xxhash64(h, F.get("hashes", i + 1))))
-
-    def cuts(pair: Column, rule: Column) -> Column:
-        return F.pmod(F.xxhash64(pair, rule), F.lit(mean_lines + 1)) == 0
-
-    starts = F.transform(
-        F.sequence(F.lit(1), F.lit(rules)),
-        lambda rule: F.filter(
-            F.sequence(F.lit(0), F.size("hashes") - 1),
-            lambda i: (i == 0) | cuts(F.get("pairs", i), rule) | cuts(F.get("pairs", i - 2), -rule),
-        ),
-    )
-    rows = _computed_once(rows, starts=starts)
-    ranges = F.transform(
-        "starts",
-        lambda own: F.transform(
-            own, lambda start, k: F.struct(start.alias("start"), F.coalesce(F.get(own, k + 1), F.size("hashes")).alias("end"))
-        ),
-    )
-    return rows.withColumn("ranges", F.filter(F.array_distinct(F.flatten(ranges)), lambda r: r["end"] - r["start"] >= 2))
-
-
-def repeated_chunks(
-    df: DataFrame, id_col: str, text_col: str, rules: int = 4, mean_lines: int = 2, min_chars: int = 80
-) -> DataFrame:
+    sums = "aggregate(steps, chars, (sums, step) -> transform(sums, (c, i) -> c + coalesce(get(sums, i - step), 0L)))"
+    rows = _computed_once(rows, before=F.expr(f"concat(array(0L), {sums})"), falling=F.reverse("steps"))
+    onwards = f"""
+        transform(sequence(0, size(lines) - 2), s -> struct(s AS start, if(
+            before[s + 2] - before[s] >= {min_chars}, s + 2,
+            1 + aggregate(falling, s + 2, (e, step) -> if(get(before, e + step) - before[s] < {min_chars}, e + step, e))
+        ) AS end))"""
+    # Pairs of lines are all among those above.
+    up_to = f"""
+        transform(filter(sequence(2, size(lines)), e -> before[e] - before[e - 2] < {min_chars}), e -> struct(
+            aggregate(falling, e - 2, (s, step) -> if(before[e] - get(before, s - step) < {min_chars}, s - step, s)) - 1 AS start, e AS end
+        ))"""
+    found = f"filter({onwards}, r -> r.end <= size(lines))"
+    others = f"filter({up_to}, r -> r.start >= 0 AND before[r.end - 1] - get(before, r.start) >= {min_chars})"
+    return rows.withColumn("ranges", F.expr(f"concat({found}, {others})")).drop("chars", "steps", "before", "falling")
+
+
+def repeated_chunks(df: DataFrame, id_col: str, text_col: str, min_chars: int = 80) -> DataFrame:
     """``id``, ``text_hash`` and ``ranges``, the line ranges that repeat an earlier chunk.
 
     Of equal chunks, the one in the row of smallest id comes first (then by hash
-    of the text, then by line) and is not listed.
+    of the text, then by line) and is not listed, nor are those that overlap it.
     """
     text = F.col(quoted(text_col))
     rows = df.select(
         F.col(quoted(id_col)).alias("id"), F.xxhash64(text).alias("text_hash"), F.split(text, "\n").alias("lines")
     ).where(F.size("lines") >= 2)
     chunks = (
-        _with_chunks(rows, rules, mean_lines)
+        _with_chunks(rows, min_chars)
         .withColumn("range", F.explode("ranges"))
         .select(
             "id", "text_hash", "range",
             F.expr("xxhash64(slice(hashes, range.start + 1, range.end - range.start))").alias("chunk"),
-            F.expr("aggregate(slice(chars, range.start + 1, range.end - range.start), 0, (a, b) -> a + b)").alias("chars"),
         )
-        .where(F.col("chars") >= min_chars)
-        .drop("chars")
     )
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash", F.col("range.start").alias("start"))
     repeated = chunks.groupBy("chunk").agg(F.count("*").alias("n")).where("n > 1").select("chunk")
@@ -98,7 +89,9 @@ def repeated_chunks(
         .agg(F.count("*").alias("contents"))
         .where("contents > 1")
     )
-    later = candidates.join(firsts, "chunk").where(place > F.col("first"))
+    same_text = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    overlaps = same_text & (F.col("range.start") - F.col("first.start") < F.col("range.end") - F.col("range.start"))
+    later = candidates.join(firsts, "chunk").where((place > F.col("first")) & ~overlaps)
     confirmed = later.join(different, "chunk", "left_anti")
     return confirmed.groupBy("id", "text_hash").agg(F.collect_set("range").alias("ranges"))
 
@@ -114,25 +107,24 @@ def remove_repeated_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     removed_col: str | None = None,
-    rules: int = 4,
-    mean_lines: int = 2,
     min_chars: int = 80,
 ) -> DataFrame:
-    """``df`` with repeated multi-line chunks taken out of the texts, their first occurrence excepted.
+    """``df`` with repeated passages of two lines or more taken out of the texts, their first occurrence excepted.
 
-    Chunks shorter than ``min_chars`` characters stay, as do single repeated
-    lines.  No row is dropped: a text that only repeats others becomes empty.
+    Passages shorter than ``min_chars`` characters stay, as do single repeated
+    lines.  Every line that is taken out stays where it came first.  No row is dropped: a text that only repeats others becomes empty.
     Null and empty texts stay as they are.  Rows equal in id and text count as
     one document and stay equal.  ``removed_col`` names an extra column with
     the number of lines removed.
     """
     names = {name: free_name([*df.columns, removed_col or ""], f"_{name}") for name in ("id", "text_hash", "ranges")}
-    found = repeated_chunks(df, id_col, text_col, rules, mean_lines, min_chars).withColumnsRenamed(names)
+    found = repeated_chunks(df, id_col, text_col, min_chars).withColumnsRenamed(names)
     text, ranges = F.col(quoted(text_col)), F.col(names["ranges"])
     same = df[quoted(id_col)].eqNullSafe(found[names["id"]]) & (F.xxhash64(df[quoted(text_col)]) == found[names["text_hash"]])
     joined = df.join(found, same, "left")
     lines = F.split(text, "\n")
-    kept = F.filter(lines, lambda line, i: ~F.exists(ranges, lambda r: (r["start"] <= i) & (i < r["end"])))
+    covered = F.flatten(F.transform(ranges, lambda r: F.sequence(r["start"], r["end"] - 1)))
+    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered), lambda i: F.get(lines, i))
     columns = [
         F.when(ranges.isNull(), text).otherwise(F.array_join(kept, "\n")).alias(c) if c == text_col else F.col(quoted(c))
         for c in df.columns

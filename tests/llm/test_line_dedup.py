@@ -51,3 +51,37 @@ def test_every_line_survives_somewhere(spark):
     before = {line for _, t in texts for line in t.split("\n")}
     assert {line for r in rows.values() for line in r["text"].split("\n")} - {""} == before
     assert sum(r["removed"] for r in rows.values()) > 300
+
+
+def test_short_passages_and_copies_go_whole(spark):
+    texts, expected = [], {}
+    for n in range(2, 7):
+        for k in range(8):
+            i = 100 * n + 2 * k
+            shared = [f"Passage {i} is shared by two pages, and this is line {j} of {n} in it." for j in range(n)]
+            texts += [(i, "\n".join(own(i, 3) + shared + own(i + 5000, 2))), (i + 1, "\n".join(own(i + 1, 2) + shared + own(i + 6000, 3)))]
+            expected |= {i: texts[-2][1], i + 1: "\n".join(own(i + 1, 2) + own(i + 6000, 3))}
+    texts += [(10_000 + i, text) for i, text in texts]
+    rows, _ = run(spark, texts)
+    assert {i: r["text"] for i, r in rows.items()} == expected | {10_000 + i: "" for i in expected}
+
+
+def test_length_counts_over_the_whole_passage(spark):
+    """Lines of very different lengths, so that two of them are often too short to count."""
+    rng = random.Random(4)
+    texts, expected = [], {}
+    for i in range(0, 120, 2):
+        shared = [f"{i}.{j}" + "x" * rng.choice([0, 0, 3, 20, 90]) if rng.random() < 0.8 else "" for j in range(rng.randrange(2, 14))]
+        shared[0], shared[-1] = f"{i} first", f"{i} last"
+        texts += [(i, "\n".join(own(i, 1) + shared + own(i + 500, 1))), (i + 1, "\n".join(own(i + 1, 1) + shared + own(i + 900, 1)))]
+        whole = sum(map(len, shared)) >= 80
+        expected |= {i: texts[-2][1], i + 1: "\n".join(own(i + 1, 1) + own(i + 900, 1)) if whole else texts[-1][1]}
+    rows, _ = run(spark, texts)
+    assert {i: r["text"] for i, r in rows.items()} == expected
+
+
+def test_first_occurrence_is_not_cut_by_an_overlapping_one(spark):
+    line = PASSAGE[0]
+    rows, _ = run(spark, [(1, "\n".join([line] * 3)), (2, "\n".join([*PASSAGE[1:4], "own", *PASSAGE[1:4]]))])
+    assert rows[1]["text"] == "\n".join([line] * 3)
+    assert rows[2]["text"] == "\n".join([*PASSAGE[1:4], "own"])
