@@ -3,8 +3,9 @@
 A graph of near neighbours is improved round by round: whoever shares a
 neighbour is compared, since a neighbour's neighbour is likely to be one too.
 Links are the graph's edges at or above a cosine threshold.  A vector whose list
-is full of links may have more; its list is enlarged to everything it is
-connected with, compared block by block, and only the number of links is kept.
+is full of links may have more, also with groups that no list leads to; it is
+compared with its whole label block by block, and only the number of its links
+and the groups that it reaches are kept.
 """
 
 from __future__ import annotations
@@ -111,12 +112,28 @@ def _meet(seats: DataFrame, wanted: int) -> DataFrame:
     return dealt.mapInArrow(compare, _FOUND)
 
 
-def count_links(asked: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """``node`` and ``linked``: how many rows of its group each asked node links with, by full comparison.
-
-    ``asked`` has group, node and vector; ``members`` also has copies, the rows
-    that a vector stands for.  Both sides of a group are dealt into blocks, and every
-    two blocks meet in a comparison of their own, which returns counts only.
+def _roots_reached(close: np.ndarray, asking: np.ndarray, answering: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each two different roots, of a row and of a column, that a true value of ``close`` connects, once."""
+    foreign = close & (asking[:, None] != answering)
+    rows, columns = np.flatnonzero(foreign.any(axis=1)), np.flatnonzero(foreign.any(axis=0))
+    if not len(rows):
+        return asking[:0], answering[:0]
+    rows, columns = rows[np.argsort(asking[rows])], columns[np.argsort(answering[columns])]
+    own, own_starts = np.unique(asking[rows], return_index=True)
+    other, other_starts = np.unique(answering[columns], return_index=True)
+    met = np.logical_or.reduceat(foreign[np.ix_(rows, columns)], own_starts, axis=0)
+    i, j = np.nonzero(np.logical_or.reduceat(met, other_starts, axis=1))
+    return own[i], other[j]
+
+
+def compare_fully(asked: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """``node``, ``linked`` and ``reached``: links of each asked node with the rows of its group, by full comparison.
+
+    ``asked`` has group, node, root and vector; ``members`` also has copies, the
+    rows that a vector stands for.  Both sides of a group are dealt into blocks,
+    and every two blocks meet in a comparison of their own.  It returns, with
+    ``reached`` null, how many rows each node links with there, and, with
+    ``linked`` null, a row for each two different roots that links connect.
     """
     blocks = lambda df, name: df.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(name))
     # A group may hold most rows, so it is dealt over tasks before its size is looked up.
@@ -128,7 +145,7 @@ def count_links(asked: DataFrame, members: DataFrame, threshold: float) -> DataF
         numbers = {own: F.pmod(F.hash("node"), F.col(own)), other: F.explode(every)}
         places = [numbers[name].alias(name) for name in ("rows", "columns")]
         salted = df.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(SALTS)))
-        return salted.join(sizes, ["group", "salt"]).select("group", *places, "node", copies.alias("copies"), "vector")
+        return salted.join(sizes, ["group", "salt"]).select("group", *places, "node", "root", copies.alias("copies"), "vector")
 
     # Asked nodes carry no copies, which tells them from members.
     seats = dealt(asked, "rows", "columns", F.lit(0).cast("long")).union(dealt(members, "columns", "rows", F.col("copies")))
@@ -136,17 +153,25 @@ def count_links(asked: DataFrame, members: DataFrame, threshold: float) -> DataF
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in _whole_groups(batches, 3):
-            node, copies = (table.column(i).to_numpy() for i in (3, 4))
-            directions = _directions(table.column(5))
+            node, root, copies = (table.column(i).to_numpy() for i in (3, 4, 5))
+            directions = _directions(table.column(6))
             for a, b in zip(bounds, bounds[1:]):
                 for rows, matrix in directions(a, b):
                     own = copies[rows] == 0
                     asking, answering = node[rows[own]], node[rows[~own]]
                     close = (matrix[own] @ matrix[~own].T >= threshold) & (asking[:, None] != answering)
-                    yield pa.RecordBatch.from_arrays([pa.array(asking), pa.array(close @ copies[rows[~own]])], names=["node", "linked"])
+                    linked = close @ copies[rows[~own]]
+                    yield pa.RecordBatch.from_arrays([pa.array(asking), pa.array(linked), pa.nulls(len(asking), pa.int64())], names=names)
+                    one, other = _roots_reached(close, root[rows[own]], root[rows[~own]])
+                    if len(one):
+                        yield pa.RecordBatch.from_arrays([pa.array(one), pa.nulls(len(one), pa.int64()), pa.array(other)], names=names)
+
+    names = ["node", "linked", "reached"]
+    return seats.repartition(*place).sortWithinPartitions(*place).mapInArrow(compare, "node long, linked long, reached long")
 
-    counted = seats.repartition(*place).sortWithinPartitions(*place).mapInArrow(compare, "node long, linked long")
-    return counted.groupBy("node").agg(F.sum("linked").alias("linked"))
+
+def _counted(compared: DataFrame) -> DataFrame:
+    return compared.where("linked IS NOT NULL").groupBy("node").agg(F.sum("linked").alias("linked"))
 
 
 def neighbour_graph(
@@ -218,9 +243,10 @@ def audit_recall(nodes: DataFrame, graph: DataFrame, threshold: float, share: fl
     """
     full = graph.where("full").select("node").distinct()
     drawn = F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < int(1_000_000 * min(share, 0.01))
-    group = F.xxhash64("label").alias("group")
-    asked = nodes.where(drawn).join(full, "node", "left_anti").select(group, "node", "vector")
-    true = count_links(asked, nodes.select(group, "node", "vector", F.lit(1).cast("long").alias("copies")), threshold)
+    # Only counts are asked for, so all have one root.
+    place = [F.xxhash64("label").alias("group"), "node", F.lit(0).cast("long").alias("root"), "vector"]
+    asked = nodes.where(drawn).join(full, "node", "left_anti").select(*place)
+    true = _counted(compare_fully(asked, nodes.select(*place, F.lit(1).cast("long").alias("copies")), threshold))
     listed = graph.where(F.col("cosine") >= threshold).groupBy("node").agg(F.count("*").alias("listed"))
     total, hits = true.join(listed, "node", "left").agg(F.sum("linked"), F.sum("listed")).first()
     return (hits or 0) / total if total else 1.0
@@ -247,10 +273,16 @@ def linked_vectors(
     links = durable(graph.select("node", "other").union(graph.select("other", "node")).distinct())
     labels = durable(connected_components(links))
     listed = links.join(nodes.select(F.col("node").alias("other"), "copies"), "other").groupBy("node").agg(F.sum("copies").alias("listed"))
-    # What a node links with is connected with it, so a full list is counted anew among those.
-    connected = nodes.join(labels, "node").select(F.col("root").alias("group"), "node", "vector", "copies")
-    asked = connected.join(graph.where("full").select("node").distinct(), "node", "left_semi").select("group", "node", "vector")
-    counts = listed.join(count_links(asked, connected, threshold), "node", "left").select("node", F.coalesce("linked", "listed").alias("linked"))
+    # A full list may lack links with vectors that no list connects it with, so it is counted anew among its whole label.
+    members = nodes.join(labels, "node", "left").select(
+        F.xxhash64("label").alias("group"), "node", F.coalesce("root", "node").alias("root"), "vector", "copies"
+    )
+    asked = members.join(graph.where("full").select("node").distinct(), "node", "left_semi").drop("copies")
+    compared = durable(compare_fully(asked, members, threshold))
+    counts = listed.join(_counted(compared), "node", "full").select("node", F.coalesce("linked", "listed").alias("linked"))
+    joined = connected_components(compared.where("reached IS NOT NULL").select("node", "reached"))
+    joined = joined.select(F.col("node").alias("root"), F.col("root").alias("joined"))
+    labels = durable(members.select("node", "root").join(joined, "root", "left").select("node", F.coalesce("joined", "root").alias("root")))
     lowest = labels.join(nodes.select("node", "first"), "node").groupBy("root").agg(F.min("first").alias("lowest"))
     result = durable(
         nodes.join(counts, "node", "left").join(labels.join(lowest, "root"), "node", "left").select(
