@@ -5,6 +5,8 @@ written and read through Spark's text source with a delimiter of our choice,
 so any storage that Spark reaches will do, and one large file is read by many
 tasks: each scans its range of bytes for the gzip magic, checks that a WARC
 record really starts there, and owns the records that start in its range.
+Spark unpacks files named ``.gz`` itself, each in one task; their records are
+told apart by their stated lengths.
 """
 
 from __future__ import annotations
@@ -15,12 +17,14 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.llm.rows import quoted
 
 MAGIC = b"\x1f\x8b\x08"
+#: What every record begins with once it is unpacked.
+VERSION = b"WARC/"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _FIELDS = (
     "record_id string, record_type string, target_uri string, refers_to string, "
@@ -110,7 +114,7 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", uri_col:
 def _starts_record(data: bytes) -> bool:
     """Whether ``data`` begins with a gzip member that holds a WARC record."""
     try:
-        return zlib.decompressobj(31).decompress(data[:512], 5) == b"WARC/"
+        return zlib.decompressobj(31).decompress(data[:512], len(VERSION)) == VERSION
     except zlib.error:
         return False
 
@@ -122,13 +126,20 @@ def _record(data: bytes) -> tuple | None:
         content = unpacker.decompress(data)
     except zlib.error:
         return None
-    if not unpacker.eof:
-        return None
-    head, _, rest = content.partition(b"\r\n\r\n")
+    return _unpacked_record(content) if unpacker.eof else None
+
+
+def _header(head: bytes) -> dict[str, str]:
     fields = {}
     for line in head.decode("utf-8", "replace").split("\r\n")[1:]:
         name, _, value = line.partition(":")
         fields[name.strip().lower()] = value.strip()
+    return fields
+
+
+def _unpacked_record(content: bytes) -> tuple:
+    head, _, rest = content.partition(b"\r\n\r\n")
+    fields = _header(head)
     block = rest[: int(fields.get("content-length", 0))]
     payload, length = block, len(block)
     if fields.get("content-type", "").startswith("application/http"):
@@ -203,18 +214,20 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     ``payload_digest``, ``payload_bytes`` and ``payload``; digest and length are
     those of the full payload, also for a revisit, whose own payload is empty.
     A record that a chance magic cuts at the border of two ranges is put
-    together from its parts.  Data that is no record is left out.  File names
-    must not end in ``.gz``: Spark would unpack such files before they are split.
+    together from its parts.  Data that is no record is left out.  A file whose
+    name ends in ``.gz`` is read by one task, as Spark unpacks it first.
     """
-    lines = (
-        spark.read.option("encoding", "ISO-8859-1").option("lineSep", MAGIC.decode("latin-1"))
-        .text(path)
-        .select(
+    unpacked = F.col("_metadata.file_name").endswith(".gz")
+
+    def pieces(separator: bytes, chosen: Column) -> DataFrame:
+        text = spark.read.option("encoding", "ISO-8859-1").option("lineSep", separator.decode("latin-1")).text(path)
+        return text.where(chosen).select(
             F.col("value").cast("binary").alias("value"),
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
         )
-    )
+
+    lines = pieces(MAGIC, ~unpacked)
     columns = [field.split()[0] for field in _FIELDS.split(", ")]
     whole = lines.mapInArrow(lambda batches: _read_ranges(batches, False), _PARTS).where("file IS NULL")
     cut = lines.mapInArrow(lambda batches: _read_ranges(batches, True), _PARTS)
@@ -224,15 +237,49 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         .select("parts")
         .mapInArrow(_join_parts, _FIELDS)
     )
-    return whole.select(*columns).union(joined)
+    return whole.select(*columns).union(joined).union(pieces(VERSION, unpacked).mapInArrow(_read_unpacked, _FIELDS))
 
 
-def _join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put records together whose parts lie in successive ranges of a file."""
+def _pack(found: list[tuple]) -> pa.RecordBatch:
     schema = pa.schema([
         ("record_id", pa.string()), ("record_type", pa.string()), ("target_uri", pa.string()), ("refers_to", pa.string()),
         ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary()),
     ])
+    columns = list(zip(*found)) or [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
+def _read_unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records of whole unpacked files, whose rows are what stands between two ``VERSION``, in order.
+
+    Those inside a record are part of it, until its header and stated length are complete.
+    """
+    place, parts, missing = None, [], None
+    for batch in batches:
+        for begin in range(0, batch.num_rows, 256):
+            part, found = batch.slice(begin, 256).to_pydict(), []
+            for value, file in zip(part["value"], part["file"]):
+                if file != place:
+                    # What a file has before its first record; nothing, as a rule.
+                    place, parts, missing = file, [], None
+                    continue
+                parts.append(VERSION + value)
+                if missing is None:
+                    parts = [b"".join(parts)]
+                    head, end, rest = parts[0].partition(b"\r\n\r\n")
+                    if not end:
+                        continue
+                    missing = int(_header(head).get("content-length", 0)) - len(rest)
+                else:
+                    missing -= len(parts[-1])
+                if missing <= 0:
+                    found.append(_unpacked_record(b"".join(parts)))
+                    parts, missing = [], None
+            yield _pack(found)
+
+
+def _join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put records together whose parts lie in successive ranges of a file."""
     for batch in batches:
         found = []
         for parts in batch.column(0).to_pylist():
@@ -243,5 +290,4 @@ def _join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     found += [record] if record else []
                     data = b""
                 data += part["part"]
-        columns = list(zip(*found)) or [()] * len(schema)
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+        yield _pack(found)

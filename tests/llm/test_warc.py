@@ -62,3 +62,19 @@ def test_any_split_size_gives_every_record_once(spark, workdir):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_files_named_gz_are_read_whole(spark, workdir):
+    """Members as other tools write them, with record starts inside payloads and addresses, beside a file of another name."""
+    rng = random.Random(3)
+    os.makedirs(f"{workdir}/a")
+    expected = []
+    for name in ("x.warc.gz", "y.warc.gz", "z.warc"):
+        with open(f"{workdir}/a/{name}", "wb") as file:
+            for i in range(300):
+                html = "".join(rng.choice(["WARC/", "WWARC/1.1\r\n\r\n", "é", "\r\n\r\n", "\n", "abc"]) for _ in range(rng.randrange(60)))
+                file.write(warc.record_member(f"{name}{i}", f"http://a/WARC/{i}", html.encode(), None))
+                expected.append((f"{name}{i}", f"http://a/WARC/{i}", digest(html), html.encode()))
+    rows = warc.read_archive(spark, f"{workdir}/a").collect()
+    assert sorted((r["record_id"], r["target_uri"], r["payload_digest"], bytes(r["payload"])) for r in rows) == sorted(expected)
+    assert warc.read_archive(spark, f"{workdir}/a/x.warc.gz").count() == 300
