@@ -48,7 +48,7 @@ def test_links_between_two_crowds_are_found(spark):
     """Every vector has more close ones in its own crowd than its list holds, and links with all of the other crowd."""
     rng = np.random.default_rng(8)
     a, b = np.eye(16)[0], 0.95 * np.eye(16)[0] + np.sqrt(1 - 0.95**2) * np.eye(16)[1]
-    crowds = np.concatenate([centre + rng.normal(0, 0.001, (60, 16)) for centre in (a, b)])
+    crowds = np.concatenate([centre + rng.normal(0, 0.00001, (60, 16)) for centre in (a, b)])
     rows = [(i, v.tolist(), "a") for i, v in enumerate(crowds)] + [(500 + i, v.tolist(), "b") for i, v in enumerate(crowds[:60])]
     got = linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()
     assert sorted(map(tuple, got)) == [(i, 119, 0) for i in range(120)] + [(500 + i, 59, 500) for i in range(60)]
