@@ -13,6 +13,8 @@ two documents share.  Everything here is DataFrame operations.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,36 +26,61 @@ EXACT_LANES = 384 // LANE_BITS
 LIKENESS_LANES = 128
 
 
-def fingerprint_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id``, ``text_hash`` and ``fingerprint`` (an array of lanes) for every document of ``df``.
+def _exact_lanes(paragraphs: Column) -> Column:
+    """The sums of the paragraphs' hashes, lane by lane."""
+    digits = LANE_BITS // 4
+    at = F.sequence(F.lit(1), F.lit(EXACT_LANES * digits), F.lit(digits))
+    hashes = F.transform(paragraphs, lambda paragraph: F.sha2(paragraph, 384))
+    lanes = F.transform(hashes, lambda hash: F.transform(at, lambda i: F.conv(F.substr(hash, i, F.lit(digits)), 16, 10).cast("long")))
+    zeros = F.array_repeat(F.lit(0).cast("long"), EXACT_LANES)
+    return F.aggregate(lanes, zeros, lambda sums, lane: F.zip_with(sums, lane, lambda a, b: (a + b) % MODULUS))
+
+
+def _word_pairs(paragraphs: Column) -> Column:
+    """Hashes of the different pairs of neighbouring words in each paragraph.
+
+    Its last word has no neighbour and counts alone, so that a single word counts too.
+    """
+    words = F.transform(paragraphs, lambda paragraph: F.split(paragraph, " "))
+    hashed = F.transform(words, lambda w: F.array_distinct(F.zip_with(w, F.slice(w, 2, F.size(w)), lambda word, following: F.xxhash64(word, following))))
+    return F.flatten(hashed)
+
 
-    Rows equal in id and text are one document.  Paragraphs are what line feeds
+def fingerprint_documents(df: DataFrame, id_cols: Sequence[str] = ("doc_id",), text_col: str = "text") -> DataFrame:
+    """``id_cols``, ``text_hash`` and ``fingerprint`` (an array of lanes) for every document of ``df``.
+
+    Rows equal in ids and text are one document.  Paragraphs are what line feeds
     separate, words what single spaces separate.  Null texts count as empty;
     an empty text is one empty paragraph.  Ids may be null or repeated:
     ``text_hash``, the text's XXH64 hash, tells documents of one id apart.
+    A table that is already partitioned by one of the ids is not shuffled.
     """
+    keys = [f"id{i}" for i in range(len(id_cols))]
     text = F.coalesce(F.col(quoted(text_col)), F.lit(""))
-    paragraphs = df.select(F.col(quoted(id_col)).alias("id"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("place", "paragraph"))
-    words = F.split("paragraph", " ")
-    # The last word has no neighbour and counts alone, so that a single word counts too.
-    pairs = F.array_distinct(F.zip_with(words, F.slice(words, 2, F.size(words)), lambda word, following: F.xxhash64(word, following)))
-    signs = paragraphs.select("id", "text_hash", "place", F.sha2("paragraph", 384).alias("exact"), F.posexplode(pairs).alias("at", "pair"))
-    signs = signs.withColumn("other", F.xxhash64("pair"))
-    exact = [
-        F.sum(F.when(F.col("at") == 0, F.conv(F.substring("exact", 1 + i * LANE_BITS // 4, LANE_BITS // 4), 16, 10).cast("long")).otherwise(0))
-        for i in range(EXACT_LANES)
-    ]
-    ones = [F.sum(F.shiftright(source, bit).bitwiseAND(F.lit(1))) for source in ("pair", "other") for bit in range(LIKENESS_LANES // 2)]
-    sums = signs.groupBy("id", "text_hash").agg(
-        F.count(F.when((F.col("place") == 0) & (F.col("at") == 0), 1)).alias("copies"),
+    texts = df.select(*[F.col(quoted(c)).alias(key) for c, key in zip(id_cols, keys)], F.xxhash64(text).alias("text_hash"), F.split(text, "\n").alias("paragraphs"))
+    # A generator keeps the optimiser from computing the lanes again for every word.
+    exact = texts.select("*", F.explode(F.array(_exact_lanes(F.col("paragraphs")))).alias("exact"))
+    exact_names = [f"exact{i}" for i in range(EXACT_LANES)]
+    pairs = exact.select(
+        *keys, "text_hash", *[F.get("exact", F.lit(i)).alias(name) for i, name in enumerate(exact_names)], F.posexplode(_word_pairs(F.col("paragraphs"))).alias("at", "pair")
+    ).withColumn("other", F.xxhash64("pair"))
+    # Two lanes are counted in one number; within a task, neither can outgrow its half.
+    half, packed = LIKENESS_LANES // 4, {}
+    for source in ("pair", "other"):
+        packed |= {f"{source}{bit}": F.sum(F.shiftright(source, bit).bitwiseAND(F.lit((1 << 32) + 1))) for bit in range(half)}
+    counted = pairs.groupBy(*keys, "text_hash", F.spark_partition_id().alias("task")).agg(
+        F.count(F.when(F.col("at") == 0, 1)).alias("copies"),
         F.count("*").alias("n"),
-        *[lane.alias(f"exact{i}") for i, lane in enumerate(exact)],
-        *[lane.alias(f"ones{i}") for i, lane in enumerate(ones)],
+        *[F.max(name).alias(name) for name in exact_names],
+        *[ones.alias(name) for name, ones in packed.items()],
+    )
+    ones = [part for name in packed for part in (F.col(name).bitwiseAND(F.lit((1 << 32) - 1)), F.shiftright(name, 32))]
+    sums = counted.groupBy(*keys, "text_hash").agg(
+        F.sum("copies").alias("copies"), *[F.max(name).alias(name) for name in exact_names], *[F.sum(2 * lane - F.col("n")).alias(f"lane{i}") for i, lane in enumerate(ones)]
     )
-    lanes = [f"exact{i}" for i in range(EXACT_LANES)] + [f"2 * ones{i} - n" for i in range(LIKENESS_LANES)]
-    # Repeated rows add the same sums again.
-    whole = [F.expr(f"pmod(({lane}) div copies, {MODULUS}L)") for lane in lanes]
-    return sums.select("id", "text_hash", F.array(*whole).alias("fingerprint"))
+    # Repeated rows have added the same signs again.
+    lanes = [F.expr(f"pmod(lane{i} div copies, {MODULUS}L)") for i in range(LIKENESS_LANES)]
+    return sums.select(*[F.col(key).alias(c) for c, key in zip(id_cols, keys)], "text_hash", F.array(*exact_names, *lanes).alias("fingerprint"))
 
 
 def with_added(fingerprint: Column, added: Column) -> Column:

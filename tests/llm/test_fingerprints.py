@@ -11,7 +11,7 @@ from jobloom.llm import fingerprints as fp
 
 def prints(spark, texts):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    return {r["id"]: r["fingerprint"] for r in fp.fingerprint_documents(df).collect()}
+    return {r["doc_id"]: r["fingerprint"] for r in fp.fingerprint_documents(df).collect()}
 
 
 def plain(text):
@@ -28,9 +28,10 @@ def plain(text):
         words = paragraph.encode().split(b" ")
         pairs = {hashed(b, hashed(a)) for a, b in zip(words, words[1:])} | {hashed(words[-1])}
         for pair in pairs:
-            for k, value in enumerate((pair, hashed(pair.to_bytes(8, "little")))):
-                for bit in range(64):
-                    lanes[fp.EXACT_LANES + 64 * k + bit] += 1 if value >> bit & 1 else -1
+            values = (pair, hashed(pair.to_bytes(8, "little")))
+            bits = [value >> bit & 1 for value in values for low in range(32) for bit in (low, low + 32)]
+            for lane, bit in enumerate(bits):
+                lanes[fp.EXACT_LANES + lane] += 2 * bit - 1
     return [lane % fp.MODULUS for lane in lanes]
 
 
@@ -54,7 +55,7 @@ def test_repeated_rows_null_ids_and_other_columns(spark):
     rows = [(1, "a b", 0), (1, "a b", 1), (1, "c", 2), (None, "a b", 3), (None, "a b", 4), (None, None, 5)]
     df = spark.createDataFrame(rows, "doc_id long, text string, text_hash long")
     found = fp.fingerprint_documents(df).collect()
-    assert Counter((r["id"], tuple(r["fingerprint"])) for r in found) == Counter((i, tuple(plain(t))) for i, t in {(r[0], r[1]) for r in rows})
+    assert Counter((r["doc_id"], tuple(r["fingerprint"])) for r in found) == Counter((i, tuple(plain(t))) for i, t in {(r[0], r[1]) for r in rows})
     assert fp.fingerprint_documents(df.where("false")).isEmpty()
 
 
