@@ -20,6 +20,21 @@ def _quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def named_column(df: DataFrame, name: str | Column) -> Column:
+    """Column ``name`` of ``df``: one with exactly that name, dots included, or else ``alias.column`` or a struct field."""
+    if isinstance(name, Column):
+        return name
+    return _quoted(name) if name in df.columns else F.col(name)
+
+
+def free_name(df: DataFrame, wanted: str) -> str:
+    """``wanted``, with underscores appended until no column of ``df`` has that name."""
+    taken = {c.lower() for c in df.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def derive_column(df: DataFrame, name: str, expression: str | Column) -> DataFrame:
     """Add column ``name`` from a Spark SQL expression, or replace it in place.
 

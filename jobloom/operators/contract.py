@@ -5,7 +5,8 @@ can rename columns.  Types are checked on the Spark driver from the schemas alon
 before any data moves: a value must fit the declared type without loss
 (integers of any width into integers, float into double, decimals into
 decimals with as many digits on both sides of the point, any scalar but binary
-into string, timestamps with and without time zone into each other).  Narrowing integers are guarded against overflow
+into string).  Timestamps with and without time zone do not fit each other, as
+local times inside a change of clocks would shift.  Narrowing integers are guarded against overflow
 and NOT NULL fields, top-level and nested, are guarded against NULL; a guard
 fails the job when the offending value is computed.  Everything is one
 projection, so the plan keeps whole-stage code generation.
@@ -33,8 +34,6 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    TimestampNTZType,
-    TimestampType,
 )
 
 INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
@@ -44,7 +43,6 @@ INTEGRAL_RANGE = {
     IntegerType: (-(2**31), 2**31 - 1),
     LongType: (-(2**63), 2**63 - 1),
 }
-TIMESTAMPS = (TimestampType, TimestampNTZType)
 
 
 class ContractError(ValueError):
@@ -74,8 +72,6 @@ def _fits(source: DataType, target: DataType) -> bool:
         return True
     if isinstance(target, DecimalType) and isinstance(source, DecimalType):
         return target.scale >= source.scale and target.precision - target.scale >= source.precision - source.scale
-    if isinstance(target, TIMESTAMPS) and isinstance(source, TIMESTAMPS):
-        return True
     if isinstance(target, StringType) and not isinstance(source, (BinaryType, StructType, ArrayType, MapType)):
         return True
     if isinstance(target, StructType) and isinstance(source, StructType):

@@ -27,6 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobloom.operators.columns import named_column
 from jobloom.session import scratch_root
 
 _KEY = "_seq_key"
@@ -46,12 +47,8 @@ def max_group_rows(spark) -> int:
 
 def groups_fit(df: DataFrame, partition_by: Sequence[str], limit: int) -> bool:
     """Whether every group of ``partition_by`` has at most ``limit`` rows."""
-    counts = df.groupBy(*[F.col(c) for c in partition_by]).count()
-    return counts.filter(F.col("count") > limit).limit(1).count() == 0
-
-
-def _sort_exprs(order_by: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in order_by]
+    counts = df.groupBy(*[named_column(df, c) for c in partition_by]).agg(F.count("*").alias("_group_rows"))
+    return counts.filter(F.col("_group_rows") > limit).limit(1).count() == 0
 
 
 def running_sum(
@@ -67,41 +64,37 @@ def running_sum(
     ``partition_by`` group up to and including the current row, in ``order_by`` order.
 
     Rows tied in ``order_by`` are numbered in an arbitrary order, as with
-    ``row_number``.  NULL group keys form one group.  ``chunks`` forces the
+    ``row_number``; without any ``order_by``, all are tied.  Whole numbers sum
+    to a long, other weights keep their kind.  NULL group keys form one group.  ``chunks`` forces the
     chunked plan with that many chunks; otherwise the plan follows the size of
     the largest group, measured on ``sized_by`` when given: a cheaper table
     with the same key columns whose groups are at least as large (typically
     the key column of the table ``df`` was derived from).
     """
     spark = df.sparkSession
-    order = _sort_exprs(order_by)
-    w = F.lit(1) if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
+    order = [named_column(df, c) for c in order_by]
+    w = F.lit(1) if weight is None else named_column(df, weight)
     if chunks is None and groups_fit(df if sized_by is None else sized_by, partition_by, max_group_rows(spark)):
-        frame = Window.partitionBy(*partition_by).orderBy(*order).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        return df.withColumn(out_col, F.sum(w.cast("long")).over(frame))
+        frame = Window.partitionBy(*[named_column(df, c) for c in partition_by]).orderBy(*(order or [F.lit(0)]))
+        return df.withColumn(out_col, F.sum(w).over(frame.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # A struct key is never NULL itself, so NULL keys still match in the equi-join below.
-    keyed = df.withColumn(_KEY, F.struct(*[F.col(c) for c in partition_by])).withColumn(
-        _WEIGHT, w.cast("long")
-    )
+    keyed = df.withColumn(_KEY, F.struct(*[named_column(df, c).alias(f"k{i}") for i, c in enumerate(partition_by)]))
+    keyed = keyed.withColumn(_WEIGHT, w)
     # Range bounds come from sampling, and the sample depends on the order rows
     # arrive in, which is not fixed after a shuffle.  The chunked rows are
     # therefore materialised once (a reliable checkpoint in the cluster's
     # checkpoint folder), so the local sums and the chunk totals below read the
     # same chunks, and a lost executor never re-chunks part of the data.
     scratch_root(spark)
-    chunked = (
-        keyed.repartitionByRange(n, F.col(_KEY), *order)
-        .withColumn(_CHUNK, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    # Without an order, rows are numbered where they are: any chunks will do.
+    ranged = keyed.repartitionByRange(n, F.col(_KEY), *order) if order else keyed
+    chunked = ranged.withColumn(_CHUNK, F.spark_partition_id()).checkpoint(eager=True)
     local = chunked.withColumn(
         _LOCAL,
         F.sum(_WEIGHT).over(
             Window.partitionBy(_KEY, _CHUNK)
-            .orderBy(*order)
+            .orderBy(*(order or [F.lit(0)]))
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ),
     )
@@ -140,6 +133,44 @@ def number_rows(
     return numbered.withColumn(out_col, F.col(out_col).cast("int"))
 
 
+def carry_forward(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    order_by: Sequence[str | Column],
+    value_col: str,
+    out_col: str,
+    chunks: int | None = None,
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``out_col``: the last value of ``value_col`` that is not NULL among the rows of the
+    same ``partition_by`` group up to and including the current row, in ``order_by`` order.
+
+    A group too large for one task is cut into chunks as in :func:`running_sum`;
+    each chunk starts with the last value of the chunks before it.
+    ``order_by`` must be a total order.
+    """
+    order, value = [named_column(df, c) for c in order_by], named_column(df, value_col)
+    if chunks is None and groups_fit(df if sized_by is None else sized_by, partition_by, max_group_rows(df.sparkSession)):
+        frame = Window.partitionBy(*[named_column(df, c) for c in partition_by]).orderBy(*order)
+        return df.withColumn(out_col, F.last(value, ignorenulls=True).over(frame.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    n = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = df.withColumn(_KEY, F.struct(*[named_column(df, c).alias(f"k{i}") for i, c in enumerate(partition_by)]))
+    scratch_root(df.sparkSession)
+    # Written once, so that all of the following reads the same chunks.
+    chunked = keyed.repartitionByRange(n, F.col(_KEY), *order).withColumn(_CHUNK, F.spark_partition_id()).checkpoint(eager=True)
+    inside = Window.partitionBy(_KEY, _CHUNK).orderBy(*order)
+    last = F.last(value, ignorenulls=True)
+    local = chunked.withColumns({
+        _LOCAL: last.over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        _TOTAL: last.over(inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    })
+    ends = local.groupBy(_KEY, _CHUNK).agg(F.first(_TOTAL).alias(_TOTAL))
+    before = Window.partitionBy(_KEY).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(_KEY, _CHUNK, F.last(_TOTAL, ignorenulls=True).over(before).alias(_OFFSET))
+    joined = local.join(carried, [_KEY, _CHUNK]).withColumn(out_col, F.coalesce(_LOCAL, _OFFSET))
+    return joined.drop(_KEY, _CHUNK, _LOCAL, _TOTAL, _OFFSET)
+
+
 def neighbour_values(
     numbered: DataFrame,
     partition_by: Sequence[str],
@@ -154,9 +185,9 @@ def neighbour_values(
     within a group (number the rows in a total order), because ``numbered`` is
     read twice."""
     other = numbered.select(
-        *[F.col(c).alias(f"_nb_{i}") for i, c in enumerate(partition_by)],
+        *[named_column(numbered, c).alias(f"_nb_{i}") for i, c in enumerate(partition_by)],
         (F.col(position_col) - F.lit(offset)).alias("_nb_pos"),
-        *[F.col(c).alias(prefix + c) for c in value_cols],
+        *[named_column(numbered, c).alias(prefix + c) for c in value_cols],
     )
     cond = [numbered[c].eqNullSafe(other[f"_nb_{i}"]) for i, c in enumerate(partition_by)]
     cond.append(numbered[position_col] == other["_nb_pos"])
@@ -182,14 +213,14 @@ def shifted_values(
     is found by an equi-join on (group, position).  ``sized_by`` is as for
     :func:`running_sum`.
     """
-    order = _sort_exprs(order_by)
+    order = [named_column(df, c) for c in order_by]
     check = df if sized_by is None else sized_by
     if chunks is None and groups_fit(check, partition_by, max_group_rows(df.sparkSession)):
-        w = Window.partitionBy(*partition_by).orderBy(*order)
+        w = Window.partitionBy(*[named_column(df, c) for c in partition_by]).orderBy(*order)
         fn = F.lag if offset < 0 else F.lead
         out = df
         for c in value_cols:
-            out = out.withColumn(prefix + c, fn(F.col(c), abs(offset)).over(w))
+            out = out.withColumn(prefix + c, fn(named_column(df, c), abs(offset)).over(w))
         return out
     numbered = number_rows(df, partition_by, order, "_shift_pos", chunks)
     return neighbour_values(numbered, partition_by, "_shift_pos", value_cols, offset, prefix).drop("_shift_pos")

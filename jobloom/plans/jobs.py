@@ -22,7 +22,8 @@ The first input drives; the others are used by join steps.  Step kinds:
 ``drop``       ``{"drop": "alias.column"}``
 ``join``       ``{"join": "inner"|"left"|...|"cross", "other": alias, "on": "<predicate>" | [names]}``
 ``dedupe``     ``{"dedupe": key | [keys], "order_by": [cols], "ascending": false,
-               "keep_ties": false, "audit": false}``
+               "keep_ties": false, "audit": false}``; an ordering column may be
+               ``{"col": name, "ascending": true, "nulls": "last"}``
 ``rename``     ``{"rename": {"old": "new", ...}}``
 ``flatten``    ``{"flatten": true}``
 ``group_by``   ``{"group_by": [keys], "aggregate": {"name": "<aggregate SQL>"}}``
@@ -193,8 +194,9 @@ def run_chain(
         fmt = output.get("format", DEFAULT_OUTPUT_FORMAT)
         to_run = _resolve_chain_inputs(job, written)
         if resume and output.get("mode", "error").lower() != "append":
-            read = [f"{source['path'].rstrip('/')}/" for source in to_run["input"]]
-            outdated = any(source.startswith(f"{done.rstrip('/')}/") for source in read for done in fresh)
+            read = [paths.qualified(spark, paths.without_glob(source["path"])) for source in to_run["input"]]
+            # A job may read a part of a renewed output, or a folder that holds it.
+            outdated = any(paths.is_within(a, b) or paths.is_within(b, a) for a in read for b in fresh)
             if paths.is_complete_output(spark, path) and not outdated:
                 written[path] = fmt
                 continue
@@ -202,5 +204,5 @@ def run_chain(
                 to_run["output"] = {**output, "mode": "overwrite"}
         run_job(spark, to_run, *((functions or {}).get(index, ())))
         written[path] = fmt
-        fresh.add(path)
+        fresh.add(paths.qualified(spark, path))
     return outputs

@@ -70,3 +70,11 @@ def test_narrowing_types_fail_at_once(spark, ddl, schema):
 def test_wider_types_keep_values(spark):
     df = spark.sql("SELECT CAST(1.5 AS FLOAT) AS f, CAST(1.25 AS DECIMAL(5,2)) AS d")
     assert apply_contract(df, "f DOUBLE, d DECIMAL(8,4)").selectExpr("f = 1.5 AND d = 1.25").first()[0]
+
+
+@pytest.mark.parametrize("source, target", [("timestamp", "timestamp_ntz"), ("timestamp_ntz", "timestamp")])
+def test_timestamps_with_and_without_zone_do_not_fit(spark, source, target):
+    df = spark.sql(f"SELECT CAST('2024-03-31 02:30:00' AS {source}) AS t")
+    with pytest.raises(ContractError):
+        apply_contract(df, f"t {target}")
+    assert apply_contract(df, f"t {source}").count() == 1

@@ -102,3 +102,45 @@ def test_audit_numbers_a_hot_key_exactly(spark, max_group_rows):
     keep = hot.filter("keep_record = 'keep'").first()
     spark.conf.unset("jobloom.sequence.maxGroupRows")
     assert keep.t == 96
+
+
+@pytest.mark.parametrize("latest", ["t", {"col": "t"}, {"col": "t", "ascending": False, "nulls": "first"}])
+def test_direction_and_nulls_per_column(spark, latest):
+    order = [{"col": "price", "ascending": True, "nulls": "last"}, latest]
+    rows_in = [(1, None, 9), (1, 5, 1), (1, 5, 2), (1, 7, 8), (2, None, 1), (2, None, 3)]
+    df = spark.createDataFrame(rows_in, "k int, price int, t int")
+    assert {tuple(r) for r in dedupe(df, "k", order).collect()} == {(1, 5, 2), (2, None, 3)}
+
+
+def test_sort_expressions_order_too(spark):
+    df = spark.createDataFrame([(1, None), (1, -5), (1, 3)], "k int, t int")
+    assert dedupe(df, "k", F.abs("t").desc()).first()["t"] == -5
+    assert dedupe(df, "k", F.col("t").desc_nulls_first()).first()["t"] is None
+
+
+@pytest.mark.parametrize("order", [{"ascending": True}, {"col": "t", "nulls": "least"}, {"col": "t", "asc": True}])
+def test_malformed_orderings_raise(spark, order):
+    with pytest.raises(ValueError):
+        dedupe(spark.createDataFrame([(1, 1)], "k int, t int"), "k", order)
+
+
+def test_flattened_and_internal_names(spark):
+    df = spark.createDataFrame([(1, 1, "x"), (1, 2, "y"), (2, 0, "z")], "`a.k` int, `a.t` int, _rank string")
+    for out in (dedupe(df, "a.k", "a.t"), dedupe(df, order_by="a.t"), dedupe(df, "a.k", "a.t", audit=True).filter("_rn = 1").drop("_rn", "keep_record")):
+        assert out.columns == df.columns
+        assert {tuple(r) for r in out.collect()} == {(1, 2, "y"), (2, 0, "z")}
+
+
+def test_audit_without_order_spreads_a_hot_key(spark):
+    spark.conf.set("jobloom.sequence.maxGroupRows", "500")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.range(6000, numPartitions=6).select(F.lit("hot").alias("k"), "id")
+        out = dedupe(df, "k", audit=True).withColumn("task", F.spark_partition_id())
+        got = out.collect()
+    finally:
+        spark.conf.unset("jobloom.sequence.maxGroupRows")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(r["_rn"] for r in got) == list(range(1, 6001))
+    assert sum(r.keep_record == "keep" for r in got) == 1
+    assert len({r.task for r in got}) > 1

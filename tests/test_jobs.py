@@ -219,3 +219,15 @@ def test_resumed_chain_renews_what_reads_a_renewed_output(spark, workdir):
     written = os.path.getmtime(f"{d}/_SUCCESS")
     run_chain(spark, jobs, resume=True)
     assert os.path.getmtime(f"{d}/_SUCCESS") == written
+
+
+def test_resumed_chain_renews_what_reads_a_folder_above(spark, workdir):
+    source, b, d = (f"{workdir}/{name}" for name in ("source", "all/part=1", "d"))
+    spark.range(10).write.parquet(source)
+    spark.range(3).write.parquet(d)
+    jobs = [
+        {"input": [source], "transformations": [], "output": {"path": b}},
+        {"input": {"alias": "all", "format": "parquet", "path": f"file:{workdir}/all"}, "transformations": [], "output": {"path": d}},
+    ]
+    run_chain(spark, jobs, resume=True)
+    assert spark.read.parquet(d).count() == 10

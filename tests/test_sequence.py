@@ -114,3 +114,10 @@ def test_sizing_conf_targets_partition_size():
     assert int(conf["spark.sql.shuffle.partitions"]) == 409_600
     small = sizing_conf(10 * 1024**2, 8)
     assert int(small["spark.sql.shuffle.partitions"]) == 24
+
+
+@pytest.mark.parametrize("chunks", [None, 3])
+def test_fractional_weights_keep_their_fractions(spark, chunks):
+    df = spark.createDataFrame([(1, 1, 0.5), (1, 2, 0.7), (2, 1, 0.25)], "k int, t int, w double")
+    got = {(r.k, r.t): r.total for r in running_sum(df, ["k"], ["t"], "total", "w", chunks).collect()}
+    assert got == {(1, 1): 0.5, (1, 2): 1.2, (2, 1): 0.25}
