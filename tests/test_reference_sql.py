@@ -5,11 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from jobloom.plans import described, derivations, history, matching, reports, residents, storage, versions
+from jobloom.plans import described, derivations, history, market, matching, reports, residents, storage, versions
 from tests.compare import diff_multisets
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "jobloom" / "plans" / "sql"
-MODULES = (reports, derivations, versions, matching, residents, storage, described, history)
+MODULES = (reports, derivations, versions, matching, residents, storage, described, history, market)
 
 
 def _query(name):
