@@ -6,18 +6,15 @@ document is loaded (the data folder, an output folder).
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Mapping
-from importlib import resources
-from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.plans.jobs import build_job, job_result, run_chain, run_job
+from jobloom.plans.jobs import build_job, document_text, job_result, load_document, run_chain, run_job, run_job_file
 from jobloom.plans.tables import table_path
 from jobloom.session import scratch_path
+from jobloom.sources import paths
 from jobloom.sources.readers import read_source
 
 # SQL text of a resident id read as a whole number, for join predicates in documents.
@@ -27,24 +24,6 @@ RESIDENT_NUMBER_SQL = (
 )
 
 
-def load_document(text_or_path: str, **params: str):
-    """Parse a job document or a list of jobs (JSON text, a file path, or the name of a
-    bundled document) and fill its ``${name}`` placeholders from ``params``."""
-    text = text_or_path
-    if not text_or_path.lstrip().startswith(("{", "[")):
-        bundled = resources.files("jobloom.plans.documents").joinpath(text_or_path)
-        if bundled.is_file():
-            text = bundled.read_text(encoding="utf-8")
-        else:
-            with open(text_or_path, encoding="utf-8") as handle:
-                text = handle.read()
-    filled = Template(text).safe_substitute(params)
-    missing = sorted(set(re.findall(r"\$\{(\w+)\}", filled)))
-    if missing:
-        raise KeyError(f"job document needs values for {missing}")
-    return json.loads(filled)
-
-
 def segment_job(data_dir: str) -> dict:
     """Per market segment: customers who have ordered, and the value of each one's
     latest order in cents, as one described job."""
@@ -84,6 +63,15 @@ def job_run_any_document(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_document(spark, doc)
 
 
+def agent_office_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per estate agent's office: a job kept in a file and run by that file's path."""
+    root = scratch_path(spark, "agent_office_sales")
+    job = document_text("agent_office_sales.json", data_dir=data_dir.rstrip("/"), output=f"{root}/report")
+    paths.write_text(spark, f"{root}/job.json", job)
+    (output,) = run_job_file(spark, f"{root}/job.json")
+    return spark.read.parquet(output)
+
+
 def _status_job(data_dir: str, output: str) -> dict:
     return {
         "input": {"alias": "lv", "format": "parquet", "path": table_path(data_dir, "listing_versions")},

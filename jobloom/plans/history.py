@@ -15,6 +15,7 @@ from jobloom.functions.text import euro_price, signed_amount, status_clean
 from jobloom.operators.joins import broadcast_if_bounded
 from jobloom.operators.sequence import running_sum, shifted_values
 from jobloom.plans.matching import band_lookup
+from jobloom.plans.market import house_provinces
 from jobloom.plans.tables import REFERENCE_TABLE_ROWS, table
 
 
@@ -35,20 +36,34 @@ def _change_order():
     return [F.col("changed_at").asc(), F.col("change_id").asc()]
 
 
-def listing_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often a house's listing went from one cleaned status to the next, per year of
-    the later change (consecutive changes of one house, in change order)."""
+def _transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change but a house's first, with the cleaned status before it."""
     changes = _ordered_changes(spark, data_dir)
     with_prev = shifted_values(changes, ["house_id"], _change_order(), ["status_clean"], -1, "prev_",
                                sized_by=_house_keys(spark, data_dir))
-    return (
-        with_prev.filter(F.col("prev_status_clean").isNotNull())
-        .groupBy(
-            F.col("prev_status_clean").alias("from_status"),
-            F.col("status_clean").alias("to_status"),
-            F.year("changed_at").alias("change_year"),
-        )
-        .agg(F.count(F.lit(1)).alias("transitions"), F.countDistinct("house_id").alias("houses"))
+    return with_prev.filter(F.col("prev_status_clean").isNotNull()).select(
+        "house_id",
+        F.col("prev_status_clean").alias("from_status"),
+        F.col("status_clean").alias("to_status"),
+        F.year("changed_at").alias("change_year"),
+    )
+
+
+def listing_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a house's listing went from one cleaned status to the next, per year of
+    the later change (consecutive changes of one house, in change order)."""
+    return _transitions(spark, data_dir).groupBy("from_status", "to_status", "change_year").agg(
+        F.count(F.lit(1)).alias("transitions"), F.countDistinct("house_id").alias("houses")
+    )
+
+
+def listing_status_transitions_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same counts per province, for houses in a known town."""
+    # One row per house first, so that a busy house is joined only once.
+    keys = ["change_year", "from_status", "to_status"]
+    per_house = _transitions(spark, data_dir).groupBy("house_id", *keys).agg(F.count(F.lit(1)).alias("transitions"))
+    return per_house.join(house_provinces(spark, data_dir), "house_id").groupBy("province", *keys).agg(
+        F.sum("transitions").alias("transitions"), F.count(F.lit(1)).alias("houses")
     )
 
 

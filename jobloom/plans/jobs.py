@@ -26,6 +26,7 @@ The first input drives; the others are used by join steps.  Step kinds:
                ``{"col": name, "ascending": true, "nulls": "last"}``
 ``rename``     ``{"rename": {"old": "new", ...}}``
 ``flatten``    ``{"flatten": true}``
+``filter``     ``{"filter": "<predicate>"}`` keeps the rows for which it is true
 ``group_by``   ``{"group_by": [keys], "aggregate": {"name": "<aggregate SQL>"}}``
 =============  ==============================================================
 
@@ -37,8 +38,12 @@ into scans); nothing runs until the output is written or the caller asks.
 from __future__ import annotations
 
 import copy
+import json
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from importlib import resources
+from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,7 +56,7 @@ from jobloom.sources.readers import read_inputs
 from jobloom.sources.writers import DEFAULT_OUTPUT_FORMAT, write_output
 
 TableFunction = Callable[[DataFrame], DataFrame]
-STEP_KINDS = ("col", "join", "drop", "dedupe", "rename", "flatten", "group_by")
+STEP_KINDS = ("col", "join", "drop", "dedupe", "rename", "flatten", "filter", "group_by")
 
 
 class JobError(ValueError):
@@ -59,6 +64,8 @@ class JobError(ValueError):
 
 
 def _step_kind(step: Mapping) -> str:
+    if not isinstance(step, Mapping):
+        raise JobError(f"a step is an object, not {type(step).__name__}")
     kinds = [k for k in STEP_KINDS if k in step]
     if len(kinds) != 1:
         raise JobError(f"a step needs exactly one of {STEP_KINDS}, got {sorted(step)}")
@@ -90,13 +97,44 @@ def apply_step(df: DataFrame, step: Mapping, inputs: Mapping[str, DataFrame]) ->
         return rename_columns(df, step["rename"])
     if kind == "flatten":
         return flatten_structs(df)
+    if kind == "filter":
+        return df.filter(step["filter"])
     return group_aggregate(df, step["group_by"], step.get("aggregate") or {})
 
 
-def _check_job(job: Mapping) -> None:
-    for key in ("input", "transformations"):
+def document_text(text_or_path: str, **params: str) -> str:
+    """A job document (JSON text, a file path, or the name of a bundled document) with
+    its ``${name}`` placeholders filled from ``params``."""
+    text = text_or_path
+    if not text_or_path.lstrip().startswith(("{", "[")):
+        bundled = resources.files("jobloom.plans.documents").joinpath(text_or_path)
+        if bundled.is_file():
+            text = bundled.read_text(encoding="utf-8")
+        else:
+            with open(text_or_path, encoding="utf-8") as handle:
+                text = handle.read()
+    filled = Template(text).safe_substitute(params)
+    missing = sorted(set(re.findall(r"\$\{(\w+)\}", filled)))
+    if missing:
+        raise KeyError(f"job document needs values for {missing}")
+    return filled
+
+
+def load_document(text_or_path: str, **params: str):
+    """The job, or list of jobs, of a document given as for :func:`document_text`."""
+    return json.loads(document_text(text_or_path, **params))
+
+
+def _check_job(job: Mapping, keys: Sequence[str] = ("input", "transformations")) -> None:
+    if not isinstance(job, Mapping):
+        raise JobError(f"a job is an object, not {type(job).__name__}")
+    for key in keys:
         if key not in job:
             raise JobError(f"job is missing key {key!r}")
+    if not isinstance(job["transformations"], list):
+        raise JobError("a job's transformations are a list of steps")
+    for step in job["transformations"]:
+        _step_kind(step)
 
 
 def build_job(spark: SparkSession, job: Mapping, *functions: TableFunction) -> DataFrame:
@@ -206,3 +244,25 @@ def run_chain(
         written[path] = fmt
         fresh.add(paths.qualified(spark, path))
     return outputs
+
+
+def run_job_file(spark: SparkSession, path: str, **params: str) -> list[str]:
+    """Run the job, or the list of jobs, in the JSON file ``path`` and return their output paths.
+
+    The file may lie on any storage that Spark reads.  All of it is checked
+    before anything is written: a missing file, text that is not JSON, and a
+    job without inputs, steps or output path each raise an error.
+    """
+    text = paths.read_text(spark, path)
+    try:
+        document = json.loads(document_text(text, **params)) if text.strip()[:1] in ("{", "[") else None
+    except json.JSONDecodeError as error:
+        raise JobError(f"{path} is not valid JSON: {error}") from error
+    if not document:
+        raise JobError(f"{path} holds no job")
+    jobs = document if isinstance(document, list) else [document]
+    for job in jobs:
+        _check_job(job, ("input", "transformations", "output"))
+        if not isinstance(job["output"], Mapping) or not job["output"].get("path"):
+            raise JobError("a job's output needs a path")
+    return run_chain(spark, jobs)

@@ -9,6 +9,8 @@ row-count check.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from jobloom.functions.text import (
 from jobloom.operators.aggregate import group_aggregate
 from jobloom.operators.dedupe import dedupe
 from jobloom.operators.joins import broadcast_if_bounded
+from jobloom.operators.profile import profile_columns
 from jobloom.plans.tables import REFERENCE_TABLE_ROWS, table
 
 
@@ -285,3 +288,10 @@ def orphan_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(houses, "house_id", "left_anti").select(
         "house_id", "changes", "first_changed_at", "last_changed_at"
     )
+
+
+def input_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, nulls, blanks and estimated distinct values of every column of the input tables."""
+    names = ("persons", "houses", "listing_versions", "feed_lines", "towns", "tax_bands")
+    profiles = [profile_columns(table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*") for name in names]
+    return reduce(DataFrame.unionByName, profiles)

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.feed import parse_feed_lines
 from jobloom.functions.text import resident_number, strip_ws
+from jobloom.operators.asof import asof_join
+from jobloom.operators.dedupe import dedupe
+from jobloom.operators.groups import connected_groups, shared_value_links
 from jobloom.plans.matching import latest_person_rows
 from jobloom.plans.tables import table
 from jobloom.session import scratch_path
@@ -128,3 +131,28 @@ def houses_resident_id_validation(spark: SparkSession, data_dir: str) -> DataFra
     checked = check_resident_ids(table(spark, data_dir, "houses"))
     write_validated(checked, target, ["house_id", "resident_key", "city"], ["house_id", "resident_id"])
     return read_outcome(spark, target, ACCEPTED, ["house_id", "resident_key", "city"])
+
+
+def listing_resident_at_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing change with the record of the house's resident as it stood at that moment."""
+    houses = table(spark, data_dir, "houses").select("house_id", resident_number("resident_id").alias("resident_key"))
+    changes = table(spark, data_dir, "listing_versions").select("change_id", "house_id", "changed_at").distinct()
+    names = ["firstname", "lastname", "email"]
+    # Of versions exported at one time, the one that comes first by name counts.
+    records = dedupe(table(spark, data_dir, "persons"), ["id", "updated_at"], [{"col": c, "ascending": True, "nulls": "last"} for c in names])
+    found = asof_join(
+        changes.join(houses, "house_id", "left"), records.withColumnRenamed("updated_at", "valid_from"),
+        "resident_key", "id", "changed_at", "valid_from", [*names, "valid_from"],
+    )
+    return found.select("change_id", "house_id", "changed_at", "resident_key", *names, "valid_from")
+
+
+def resident_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residents that share mail addresses, directly or through others, with their group and its size."""
+    persons = table(spark, data_dir, "persons").select("id", F.nullif(F.lower(strip_ws("email")), F.lit("")).alias("email_key"))
+    groups = connected_groups(shared_value_links(persons, "id", "email_key"))
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    linked = groups.join(sizes, "group_id")
+    return persons.select("id").distinct().join(linked, "id", "left").select(
+        "id", F.coalesce("group_id", "id").alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size")
+    )

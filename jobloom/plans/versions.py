@@ -49,6 +49,15 @@ def listing_dedupe_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe(table(spark, data_dir, "listing_versions"), "house_id", "changed_at", audit=True)
 
 
+def house_lowest_asking_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each house's change with its lowest asking price, the latest on ties; the latest change if it never had one."""
+    amount = signed_amount("money")
+    changes = table(spark, data_dir, "listing_versions").select(
+        "house_id", "change_id", F.when(amount > 0, amount).alias("price_eur"), "status", "changed_at"
+    )
+    return dedupe(changes, "house_id", [{"col": "price_eur", "ascending": True, "nulls": "last"}, "changed_at", "change_id"])
+
+
 def _unique_changes(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     # Rows equal in change_id are redelivered copies, equal in every column, so
     # DISTINCT over a projection keeps one row per change (a hash aggregate that

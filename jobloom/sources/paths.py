@@ -36,6 +36,23 @@ def is_complete_output(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of one small file."""
+    fs, p = _fs_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    content = jvm.java.io.ByteArrayOutputStream()
+    jvm.org.apache.hadoop.io.IOUtils.copyBytes(fs.open(p), content, 4096, True)
+    return content.toString("UTF-8")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write ``text`` to the new file ``path``."""
+    fs, p = _fs_path(spark, path)
+    stream = fs.create(p, False)
+    stream.write(bytearray(text, "utf-8"))
+    stream.close()
+
+
 GLOB_CHARS = set("*?[{")
 
 

@@ -1,9 +1,11 @@
+import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from jobloom.plans.jobs import JobError, build_job, job_result, open_job, run_chain, run_job
+from jobloom.plans.jobs import JobError, build_job, job_result, open_job, run_chain, run_job, run_job_file
+from jobloom.sources import paths
 
 
 @pytest.fixture()
@@ -173,7 +175,7 @@ def test_bundled_document_with_placeholders(spark, sf0001, workdir):
 
 
 def test_document_with_output_contract(spark, inputs):
-    import json
+
 
     # JSON inference orders columns by name, so the result is (name, id2).
     contract = {"type": "struct", "fields": [
@@ -231,3 +233,24 @@ def test_resumed_chain_renews_what_reads_a_folder_above(spark, workdir):
     ]
     run_chain(spark, jobs, resume=True)
     assert spark.read.parquet(d).count() == 10
+
+
+def test_job_file_is_checked_before_anything_is_written(spark, inputs):
+    good = {"input": {"alias": "f", "format": "json", "path": f"{inputs}/friends"}, "transformations": [{"filter": "id < 5"}],
+            "output": {"path": f"{inputs}/out"}}
+    for name, text in {
+        "cut off": json.dumps(good)[:-5],
+        "not a job": "friends",
+        "no output": json.dumps({**good, "output": {}}),
+        "no steps": json.dumps({k: v for k, v in good.items() if k != "transformations"}),
+        "second one is wrong": json.dumps([good, {**good, "transformations": [{"unknown": 1}]}]),
+    }.items():
+        paths.write_text(spark, f"{inputs}/{name}.json", text)
+        with pytest.raises(JobError):
+            run_job_file(spark, f"{inputs}/{name}.json")
+    with pytest.raises(Exception, match="missing.json"):
+        run_job_file(spark, f"{inputs}/missing.json")
+    assert not os.path.exists(f"{inputs}/out")
+    paths.write_text(spark, f"{inputs}/job.json", json.dumps(good).replace(inputs, "${root}"))
+    assert run_job_file(spark, f"{inputs}/job.json", root=inputs) == [f"{inputs}/out"]
+    assert sorted(r.id for r in spark.read.parquet(f"{inputs}/out").collect()) == [0, 1]
