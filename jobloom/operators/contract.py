@@ -149,15 +149,6 @@ def apply_contract(df: DataFrame, schema) -> DataFrame:
     return df.select(*columns)
 
 
-def verify_contract(conformed: DataFrame) -> None:
-    """Evaluate every column of a conformed result once, so that any guard fails now.
-
-    Used before an overwrite: the previous target survives a violation because
-    nothing has been written yet.  It costs one extra pass over the result.
-    """
-    conformed.agg(*[F.count(conformed[i]).alias(f"c{i}") for i in range(len(conformed.columns))]).collect()
-
-
 def required_fields(schema) -> list[StructField]:
     """The top-level NOT NULL fields of a contract."""
     return [f for f in as_struct_type(schema).fields if not f.nullable]

@@ -39,10 +39,12 @@ def with_parsed_details(df: DataFrame, col: str = "details") -> DataFrame:
     """
     text = F.col(col)
     parsed = df.select("*", F.inline(F.array(F.struct(strict_json_list(text, DETAILS_FIELDS).alias("_list")))))
-    valid = whole_object(F.col("_list"), text)
-    field = lambda name: F.when(valid, F.get("_list", 0).getField(name))
+    # Generators keep both the parsing and the check of the whole text from being repeated for every field.
+    judged = parsed.select("*", F.inline(F.array(F.struct(whole_object(F.col("_list"), text).alias("_valid")))))
+    valid, first = F.col("_valid"), F.get("_list", F.lit(0))
+    field = lambda name: F.when(valid, first.getField(name))
     whole = lambda name: F.when(field(name).rlike(r"^-?[0-9]+\z"), field(name).try_cast("int")).alias(name)
-    return parsed.select(
+    return judged.select(
         *df.columns, valid.alias("valid"), whole("area_m2"), field("source").alias("source"), whole("viewings"),
         F.get_json_object(field("agent"), "$.office").alias("agent_office"),
     )

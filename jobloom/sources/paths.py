@@ -53,6 +53,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     stream.close()
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches the glob ``pattern``."""
+    fs, p = _fs_path(spark, pattern)
+    return bool(fs.globStatus(p))
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself in this run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 GLOB_CHARS = set("*?[{")
 
 

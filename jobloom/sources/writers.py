@@ -10,8 +10,9 @@ An output description is a dict::
 exists).  Checks that need no data run first, on the Spark driver: partition columns
 must exist, the output contract must fit, and an overwrite may not target a
 folder that holds one of the job's own input files (Spark would delete the
-input before reading it).  When a contract meets ``overwrite``, its guards are
-evaluated in one pass before the target is touched, so a violation leaves the
+input before reading it).  An overwrite of an existing target computes the
+result into a new folder first and replaces the target only when it is
+complete, so a violated contract or any other failure on the way leaves the
 previous content in place.
 """
 
@@ -23,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from jobloom.operators.contract import apply_contract, verify_contract
+from jobloom.operators.contract import apply_contract
+from jobloom.session import scratch_path
 from jobloom.sources import paths
 
 DEFAULT_OUTPUT_FORMAT = "parquet"
@@ -72,8 +74,6 @@ def prepare_output(df: DataFrame, output: Mapping, input_paths: list[str] | None
         raise OutputError(f"partition columns {missing} are not in the result {result.columns}")
     if mode == "overwrite":
         check_overwrite_inputs(df, path, input_paths)
-        if output.get("schema"):
-            verify_contract(result)
     return result
 
 
@@ -87,6 +87,11 @@ def write_output(df: DataFrame, output: Mapping, input_paths: list[str] | None =
             # A folder name cannot hold empty text: it would come back as NULL.
             message = F.lit(f"empty text in partition column {name} cannot be written")
             result = result.withColumn(name, F.when(F.col(f"`{name}`") == "", F.raise_error(message)).otherwise(F.col(f"`{name}`")))
+    spark, staged = df.sparkSession, None
+    if output.get("mode", DEFAULT_MODE).lower() == "overwrite" and paths.exists(spark, output["path"]):
+        staged = scratch_path(spark, "staged_output")
+        result.write.parquet(staged)
+        result = spark.read.schema(result.schema).parquet(staged)
     if partition_cols:
         # Rebalance on the partition columns: about one file per folder, while
         # adaptive execution still splits a folder that holds most rows.
@@ -98,3 +103,5 @@ def write_output(df: DataFrame, output: Mapping, input_paths: list[str] | None =
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.save(output["path"])
+    if staged:
+        paths.delete(spark, staged)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from jobloom.operators.dedupe import dedupe
+from jobloom.sources.upsert import read_upserted, upsert
 
 CURRENT_STATE_COLUMNS = ["house_id", "change_id", "money", "status", "changed_at"]
 
@@ -38,39 +38,6 @@ def landed_stream(spark: SparkSession, source: str, schema: StructType, files_pe
     return reader.parquet(source)
 
 
-def current_listing_state(changes: DataFrame) -> DataFrame:
-    """Per house, the row with the greatest (``changed_at``, ``change_id``) seen so far.
-
-    A streaming aggregation keeps one row of state per house; a late row older
-    than the current one and a repeated row both leave the state unchanged.
-    """
-    newest = F.max_by(
-        F.struct("change_id", "money", "status", "changed_at"),
-        F.struct("changed_at", "change_id"),
-    )
-    return changes.groupBy("house_id").agg(newest.alias("cur")).select("house_id", "cur.*")
-
-
-def upsert_epochs(output_path: str):
-    """A ``foreachBatch`` sink that upserts each micro-batch's changed rows into a table.
-
-    Each batch lands in its own ``epoch=<id>`` partition, replaced if the batch
-    is re-run after a failure, so the write is idempotent; readers take the
-    newest row per key over all epochs (see :func:`read_current_listing_state`).
-    """
-
-    def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        (
-            batch.withColumn("epoch", F.lit(epoch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("epoch")
-            .parquet(output_path)
-        )
-
-    return write_batch
-
-
 def start_current_listing_state(
     spark: SparkSession,
     source: str,
@@ -79,33 +46,27 @@ def start_current_listing_state(
     checkpoint: str,
     files_per_batch: int | None = 1,
     available_now: bool = True,
-    state_partitions: int | None = None,
+    buckets: int = 64,
 ) -> StreamingQuery:
-    """Start the query that keeps each house's current listing up to date in ``output_path``."""
-    state = current_listing_state(landed_stream(spark, source, schema, files_per_batch))
-    writer = (
-        state.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_epochs(output_path))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return start_with_state_partitions(writer, spark, state_partitions)
+    """Start the query that keeps each house's current listing up to date in ``output_path``.
+
+    Every batch is merged into a table of one row per house, of which it
+    rewrites only the buckets of its own houses.  The row with the greatest
+    ``changed_at`` (then ``change_id``) wins, so late and repeated rows change
+    nothing, and a batch that is run again after a failure does no harm.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*CURRENT_STATE_COLUMNS)
+        upsert(rows, output_path, "house_id", ["changed_at", "change_id"], f"batch={batch_id}", buckets)
+
+    writer = landed_stream(spark, source, schema, files_per_batch).writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 def read_current_listing_state(spark: SparkSession, output_path: str) -> DataFrame:
-    """The current-state table: one row per house, the newest over all upserted epochs."""
-    rows = spark.read.parquet(output_path)
-    return dedupe(rows, "house_id", ["changed_at", "change_id"]).select(*CURRENT_STATE_COLUMNS)
-
-
-def compact_current_listing_state(spark: SparkSession, output_path: str, target: str) -> DataFrame:
-    """Write the current-state table as one row per house to ``target`` (a new folder)
-    and return it; point readers and a restarted stream's ``output_path`` there to
-    stop the per-epoch rows from piling up."""
-    read_current_listing_state(spark, output_path).withColumn("epoch", F.lit(-1).cast("long")).write.partitionBy(
-        "epoch"
-    ).parquet(target)
-    return read_current_listing_state(spark, target)
+    """The current-state table: one row per house."""
+    return read_upserted(spark, output_path).select(*CURRENT_STATE_COLUMNS)
 
 
 def start_unique_changes(

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from jobloom.operators.contract import ContractError, apply_contract
@@ -78,3 +79,20 @@ def test_timestamps_with_and_without_zone_do_not_fit(spark, source, target):
     with pytest.raises(ContractError):
         apply_contract(df, f"t {target}")
     assert apply_contract(df, f"t {source}").count() == 1
+
+
+def test_overwrite_computes_its_result_once_and_keeps_the_target_on_any_failure(spark, workdir):
+    target, seen = f"{workdir}/t", spark.sparkContext.accumulator(0)
+
+    def count(x):
+        seen.add(1)
+        return x
+
+    df = spark.range(50).select(F.udf(count, "long")("id").alias("id"))
+    output = {"path": target, "mode": "overwrite", "schema": "id long NOT NULL"}
+    write_output(df, output)
+    write_output(df, output)
+    assert seen.value == 100
+    with pytest.raises(Exception, match="broken"):
+        write_output(spark.range(3).select(F.raise_error(F.lit("broken")).cast("long").alias("id")), {"path": target, "mode": "overwrite"})
+    assert spark.read.parquet(target).count() == 50

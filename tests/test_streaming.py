@@ -1,7 +1,11 @@
 import datetime as dt
+import glob
+import os
 
 from pyspark.sql import functions as F
 
+from jobloom.sources import paths
+from jobloom.sources.upsert import read_upserted, upsert
 from jobloom.streaming import feed, listings
 
 T0 = dt.datetime(2025, 1, 1, 12, 0, 0)
@@ -77,12 +81,29 @@ def test_feed_ingest_adds_nothing_for_a_repeated_line(spark, workdir):
     assert feed.read_ingested(spark, out).filter(F.col("id") == 6).count() == 1
 
 
-def test_compacted_state_equals_the_upsert_table(spark, workdir):
-    source, out, ckpt = f"{workdir}/src", f"{workdir}/out", f"{workdir}/ckpt"
-    rows = [_row(1, 10, 0), _row(2, 10, 5), _row(3, 11, 0)]
-    schema = _changes(spark, rows).schema
-    _changes(spark, rows).write.parquet(f"{source}/b0")
-    listings.start_current_listing_state(spark, f"{source}/*", schema, out, ckpt).awaitTermination()
-    compacted = listings.compact_current_listing_state(spark, out, f"{workdir}/compact")
-    before = listings.read_current_listing_state(spark, out)
-    assert compacted.exceptAll(before).count() == 0 and compacted.count() == 2
+def test_batches_rewrite_only_their_own_buckets(spark, workdir):
+    path, order = f"{workdir}/table", ["t"]
+    batch = lambda *rows: spark.createDataFrame(rows, "k int, t int, v string")
+    upsert(batch(*[(k, 1, "a") for k in range(40)], (3, 0, "older")), path, "k", order, "0", buckets=8)
+    files = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/bucket=*/*.parquet")}
+    upsert(batch((3, 2, "b"), (3, 2, "b"), (4, 0, "late"), (None, 1, "c"), (None, 2, "d")), path, "k", order, "1", buckets=99)
+    expected = {k: (k, 1, "a") for k in range(40)} | {3: (3, 2, "b"), None: (None, 2, "d")}
+    assert {r[0]: r for r in map(tuple, read_upserted(spark, path).collect())} == expected
+    assert read_upserted(spark, path).count() == 41
+    assert len(glob.glob(f"{path}/bucket=*")) <= 8 and sum(os.path.exists(f) for f in files) >= len(files) - 3
+    upsert(batch((1, 1, "x")).where("false"), path, "k", order, "2")
+    assert read_upserted(spark, path).count() == 41 and not os.listdir(f"{path}/_staged")
+
+
+def test_a_batch_that_failed_while_publishing_is_completed(spark, workdir, monkeypatch):
+    path = f"{workdir}/table"
+    rows = spark.createDataFrame([(k, 1) for k in range(20)], "k int, t int")
+    upsert(rows, path, "k", ["t"], "0", buckets=4)
+    deleted = []
+    monkeypatch.setattr(paths, "delete", lambda spark, p: deleted.append(p))
+    upsert(rows.withColumn("t", F.lit(2)), path, "k", ["t"], "1")
+    monkeypatch.undo()
+    # A bucket is lost, as when the program ends while replacing it; the stage is still there.
+    os.rename(glob.glob(f"{path}/bucket=*")[0], f"{workdir}/lost")
+    upsert(rows.withColumn("t", F.lit(2)), path, "k", ["t"], "1")
+    assert [(r.k, r.t) for r in read_upserted(spark, path).orderBy("k").collect()] == [(k, 2) for k in range(20)]
