@@ -8,7 +8,7 @@ Spark's planner, where adaptive execution splits the partition of a hot key
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import euro_price, full_name, resident_number
@@ -145,13 +145,8 @@ def house_pairs_same_resident(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_person_rows(persons: DataFrame) -> DataFrame:
     """Each person's latest version: greatest ``updated_at`` (NULL last), ties broken by the
     smallest first name, then last name (NULLs last)."""
-    order = [
-        F.col("updated_at").desc_nulls_last(),
-        F.col("firstname").asc_nulls_last(),
-        F.col("lastname").asc_nulls_last(),
-    ]
-    rn = F.row_number().over(Window.partitionBy("id").orderBy(*order))
-    return persons.withColumn("_rn", rn).filter(F.col("_rn") == 1).drop("_rn")
+    names = [{"col": name, "ascending": True, "nulls": "last"} for name in ("firstname", "lastname")]
+    return dedupe(persons, "id", ["updated_at", *names])
 
 
 def house_profile_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ back (partition pruning skips the rest), so the input is parsed in one pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.feed import parse_feed_lines
@@ -75,8 +75,7 @@ def merge_person_updates(persons: DataFrame, updates: DataFrame) -> DataFrame:
             "id", "firstname", "lastname", "updated_at", F.lit("feed").alias("origin"), F.lit(1).alias("_prio")
         )
     )
-    rn = F.row_number().over(Window.partitionBy("id").orderBy(F.col("updated_at").desc(), F.col("_prio").desc()))
-    return candidates.withColumn("_rn", rn).filter(F.col("_rn") == 1).drop("_rn", "_prio")
+    return dedupe(candidates, "id", ["updated_at", "_prio"]).drop("_prio")
 
 
 def feed_persons_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,10 +95,7 @@ def feed_persons_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     # id; the lines are parsed without removing copies first.
     lines = table(spark, data_dir, "feed_lines")
     valid = parse_feed_lines(lines).filter(F.col("reason").isNull())
-    feed_rn = F.row_number().over(
-        Window.partitionBy("id").orderBy(F.col("updated_at").desc_nulls_last(), F.col("line_id").desc())
-    )
-    feed = valid.withColumn("_rn", feed_rn).filter(F.col("_rn") == 1).select(
+    feed = dedupe(valid, "id", ["updated_at", "line_id"]).select(
         F.col("id").alias("f_id"), F.col("firstname").alias("f_first"), F.col("lastname").alias("f_last")
     )
     persons = latest_person_rows(table(spark, data_dir, "persons")).select(
