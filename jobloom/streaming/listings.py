@@ -38,6 +38,26 @@ def landed_stream(spark: SparkSession, source: str, schema: StructType, files_pe
     return reader.parquet(source)
 
 
+def upsert_epochs(output_path: str):
+    """A ``foreachBatch`` sink that upserts each micro-batch's changed rows into a table.
+
+    Each batch lands in its own ``epoch=<id>`` partition, replaced if the batch
+    is re-run after a failure, so the write is idempotent; readers take the
+    newest value per key over all epochs.
+    """
+
+    def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        (
+            batch.withColumn("epoch", F.lit(epoch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("epoch")
+            .parquet(output_path)
+        )
+
+    return write_batch
+
+
 def start_current_listing_state(
     spark: SparkSession,
     source: str,
