@@ -27,8 +27,6 @@ MEETING_ROWS = 256
 BLOCK_ROWS = 2048
 #: Tasks that a large group's rows are dealt over when its size is looked up.
 SALTS = 32
-#: Vectors that the search for missed links is repeated for, by comparison with all others of their label.
-AUDITED = 10_000
 _FOUND = "node long, other long, cosine double"
 
 
@@ -183,8 +181,9 @@ def neighbour_graph(
     from meetings of vectors on the same side of random planes.  A node is
     ``full`` if ``neighbours`` others reach ``threshold``: it may have more
     links than listed.  Rounds go on until hardly any other list gains links and
-    an exact search for a sample of nodes confirms ``min_recall``, or
-    ``rounds`` are over.
+    an exact search for one node in a hundred confirms ``min_recall``.  If
+    ``rounds`` are over before that, no list is trusted: every node is marked
+    as full, so that its links are counted exactly.
     """
     count = max(1, nodes.count())
     bits = max(1, int(np.log2(count / 32 + 1)))
@@ -213,9 +212,11 @@ def neighbour_graph(
         graph = _closest(before.union(_meet(seats.join(known, "node"), neighbours)), threshold, neighbours)
         open_links = graph.where(~F.col("full") & (F.col("cosine") >= threshold))
         gained = open_links.join(before, ["node", "other"], "left_anti").count()
-        if gained <= 0.001 * count and audit_recall(nodes, graph, threshold, AUDITED / count) >= min_recall:
-            break
-    return graph.select("node", "other", "cosine", "full")
+        if gained <= 0.001 * count and audit_recall(nodes, graph, threshold) >= min_recall:
+            return graph.select("node", "other", "cosine", "full")
+    # Each node's row for itself also covers those that never met another.
+    itself = nodes.select("node", F.col("node").alias("other"), F.lit(-1.5).alias("cosine"))
+    return graph.select("node", "other", "cosine").union(itself).withColumn("full", F.lit(True))
 
 
 def _closest(found: DataFrame, threshold: float, wanted: int) -> DataFrame:
@@ -237,12 +238,12 @@ def _closest(found: DataFrame, threshold: float, wanted: int) -> DataFrame:
 
 
 def audit_recall(nodes: DataFrame, graph: DataFrame, threshold: float, share: float = 0.01) -> float:
-    """The share of true links that ``graph`` has, for at most every hundredth node, by comparison with its whole label.
+    """The part of true links that ``graph`` has, for a ``share`` of all nodes, by comparison with their whole label.
 
     Nodes with a full list are left out, as their links are counted exactly later.
     """
     full = graph.where("full").select("node").distinct()
-    drawn = F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < int(1_000_000 * min(share, 0.01))
+    drawn = F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < int(1_000_000 * share)
     # Only counts are asked for, so all have one root.
     place = [F.xxhash64("label").alias("group"), "node", F.lit(0).cast("long").alias("root"), "vector"]
     asked = nodes.where(drawn).join(full, "node", "left_anti").select(*place)
@@ -269,7 +270,8 @@ def linked_vectors(
     nodes = durable(
         usable.groupBy("label", "vector").agg(F.min("row").alias("node"), F.count("*").alias("copies"), F.min("id").alias("first"))
     )
-    graph = neighbour_graph(nodes.select("node", "label", "vector"), threshold, **settings).where(F.col("cosine") >= threshold)
+    found = neighbour_graph(nodes.select("node", "label", "vector"), threshold, **settings)
+    full, graph = found.where("full").select("node").distinct(), found.where(F.col("cosine") >= threshold)
     links = durable(graph.select("node", "other").union(graph.select("other", "node")).distinct())
     labels = durable(connected_components(links))
     listed = links.join(nodes.select(F.col("node").alias("other"), "copies"), "other").groupBy("node").agg(F.sum("copies").alias("listed"))
@@ -277,7 +279,7 @@ def linked_vectors(
     members = nodes.join(labels, "node", "left").select(
         F.xxhash64("label").alias("group"), "node", F.coalesce("root", "node").alias("root"), "vector", "copies"
     )
-    asked = members.join(graph.where("full").select("node").distinct(), "node", "left_semi").drop("copies")
+    asked = members.join(full, "node", "left_semi").drop("copies")
     compared = durable(compare_fully(asked, members, threshold))
     counts = listed.join(_counted(compared), "node", "full").select("node", F.coalesce("linked", "listed").alias("linked"))
     joined = connected_components(compared.where("reached IS NOT NULL").select("node", "reached"))

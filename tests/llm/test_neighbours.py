@@ -52,3 +52,17 @@ def test_links_between_two_crowds_are_found(spark):
     rows = [(i, v.tolist(), "a") for i, v in enumerate(crowds)] + [(500 + i, v.tolist(), "b") for i, v in enumerate(crowds[:60])]
     got = linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()
     assert sorted(map(tuple, got)) == [(i, 119, 0) for i in range(120)] + [(500 + i, 59, 500) for i in range(60)]
+
+
+def test_links_are_exact_when_the_audit_never_passes(spark):
+    rng = np.random.default_rng(12)
+    vectors = rng.normal(size=(60, 8)).repeat(4, axis=0) + rng.normal(0, 0.15, (240, 8))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.93
+    root = np.arange(len(unit))
+    for _ in range(len(unit)):
+        root = np.where(linked, root, len(unit)).min(axis=1)
+    df = spark.createDataFrame([(i, v.tolist(), "a") for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label string")
+    expected = [(i, linked[i].sum() - 1, root[i]) for i in range(len(unit))]
+    for settings in ({"rounds": 0, "tables": 1}, {"rounds": 1, "min_recall": 2.0}):
+        assert sorted(map(tuple, linked_vectors(df, neighbours=2, **settings).collect())) == expected
