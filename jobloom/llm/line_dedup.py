@@ -1,8 +1,9 @@
 """Removing passages of several lines that repeat across a corpus.
 
-Texts are compared by the shortest passages that are long enough to count.
-Where these begin and end depends on their own lines only, so whatever passage
-two texts share is found whole, wherever it stands.  Everything here is
+Texts are cut into chunks where a hash rolling over neighbouring lines says so,
+so a passage is cut alike wherever it stands, and chunks that an earlier text
+has are taken out whole.  What is left of a passage before its first and behind
+its last cut is found by pairs of neighbouring lines.  Everything here is
 DataFrame operations.
 """
 
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 from jobloom.llm.components import durable
 from jobloom.llm.rows import free_name, quoted
 
+#: Passages with more than this share of all repeats are few enough to be sent to every task.
+_COMMON_SHARE = 1 / 1000
+
 
 def _computed_once(df: DataFrame, **columns: Column) -> DataFrame:
     """``df`` with more columns, computed once for each row.
@@ -24,76 +28,83 @@ def _computed_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
-def _with_chunks(rows: DataFrame, min_chars: int) -> DataFrame:
-    """``rows`` with ``hashes`` of their ``lines`` and ``ranges``, their shortest chunks.
+def _written_lines(text: Column) -> Column:
+    """The lines of ``text`` that are not blank; ranges of lines count these only."""
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
 
-    A chunk has two lines or more and ``min_chars`` characters.  The shortest
-    from each line on and the shortest up to each line are taken: those inside
-    a passage that is itself a chunk cover all its lines.
-    """
-    # Powers of two, for running sums and binary searches in a few passes over the lines.
-    steps = F.expr("transform(sequence(0, cast(ceil(log2(size(lines))) AS int)), k -> shiftleft(1, k))")
-    rows = _computed_once(
-        rows, hashes=F.transform("lines", lambda line: F.xxhash64(line)), chars=F.transform("lines", lambda line: F.length(line).cast("long")), steps=steps
-    )
-    sums = "aggregate(steps, chars, (sums, step) -> transform(sums, (c, i) -> c + coalesce(get(sums, i - step), 0L)))"
-    rows = _computed_once(rows, before=F.expr(f"concat(array(0L), {sums})"), falling=F.reverse("steps"))
-    onwards = f"""
-        transform(sequence(0, size(lines) - 2), s -> struct(s AS start, if(
-            before[s + 2] - before[s] >= {min_chars}, s + 2,
-            1 + aggregate(falling, s + 2, (e, step) -> if(get(before, e + step) - before[s] < {min_chars}, e + step, e))
-        ) AS end))"""
-    # Pairs of lines are all among those above.
-    up_to = f"""
-        transform(filter(sequence(2, size(lines)), e -> before[e] - before[e - 2] < {min_chars}), e -> struct(
-            aggregate(falling, e - 2, (s, step) -> if(before[e] - get(before, s - step) < {min_chars}, s - step, s)) - 1 AS start, e AS end
-        ))"""
-    found = f"filter({onwards}, r -> r.end <= size(lines))"
-    others = f"filter({up_to}, r -> r.start >= 0 AND before[r.end - 1] - get(before, r.start) >= {min_chars})"
-    return rows.withColumn("ranges", F.expr(f"concat({found}, {others})")).drop("chars", "steps", "before", "falling")
-
-
-def repeated_chunks(df: DataFrame, id_col: str, text_col: str, min_chars: int = 80) -> DataFrame:
-    """``id``, ``text_hash`` and ``ranges``, the line ranges that repeat an earlier chunk.
-
-    Of equal chunks, the one in the row of smallest id comes first (then by hash
-    of the text, then by line) and is not listed, nor are those that overlap it.
+
+def _chunks(lines: DataFrame, mean_lines: int) -> DataFrame:
+    """The content-defined chunks of two lines or more: a new one starts where the hash of a line and its next says so."""
+    starts = F.expr(f"""
+        concat(array(0), filter(
+            sequence(1, size(hashes) - 1),
+            i -> i < size(hashes) - 1 AND pmod(xxhash64(hashes[i], get(hashes, i + 1)), {mean_lines}) = 0
+        ))""")
+    ranges = F.expr("transform(starts, (s, k) -> struct(s AS start, coalesce(get(starts, k + 1), size(hashes)) AS end))")
+    cut = _computed_once(lines, starts=starts)
+    return _hashed(cut.withColumn("range", F.explode(F.filter(ranges, lambda r: r["end"] - r["start"] >= 2))))
+
+
+def _pairs(lines: DataFrame, copies: DataFrame) -> DataFrame:
+    """All pairs of neighbouring lines but those inside one of ``copies``, which go anyway."""
+    inside = F.flatten(F.transform(F.collect_list(F.struct("start", "end")), lambda r: F.sequence(r["start"], r["end"] - 2)))
+    known = copies.groupBy("id", "text_hash").agg(inside.alias("inside"))
+    starts = "array_except(sequence(0, size(hashes) - 2), coalesce(inside, array()))"
+    rows = _computed_once(_join_rows(lines, known, "left"), starts=F.expr(starts))
+    return _hashed(rows.withColumn("range", F.explode(F.transform("starts", lambda s: F.struct(s.alias("start"), (s + 2).alias("end"))))))
+
+
+def _hashed(ranges: DataFrame) -> DataFrame:
+    chunk = F.expr("xxhash64(slice(hashes, range.start + 1, range.end - range.start))")
+    return ranges.select("id", "text_hash", "range.start", "range.end", chunk.alias("chunk"))
+
+
+def _repeats(chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The chunks that repeat an earlier one, and the first of each kind, as rows like those of ``chunks``."""
+    place = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash", "start", "end")
+    firsts = chunks.groupBy("chunk").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
+    firsts = durable(firsts)
+    # A very common passage would fill one task of the join: such passages, a
+    # thousand at most, are looked up where their copies are.
+    common = F.col("n") >= (firsts.agg(F.sum("n")).first()[0] or 0) * _COMMON_SHARE
+    usual, few = firsts.where(~common), F.broadcast(firsts.where(common))
+    found = chunks.join(few, "chunk").unionByName(chunks.join(few, "chunk", "left_anti").join(usual, "chunk"))
+    same_text = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    overlaps = same_text & (F.col("start") < F.col("first.end"))
+    later = found.where((place > F.col("first")) & ~overlaps).select(chunks.columns)
+    return durable(later), firsts.select("first.*", "chunk").select(chunks.columns)
+
+
+def repeated_chunks(df: DataFrame, id_col: str, text_col: str, mean_lines: int = 4) -> DataFrame:
+    """``id``, ``text_hash`` and ``ranges``, the ranges of lines that repeat earlier ones; blank lines don't count.
+
+    Of equal passages, the one in the row of smallest id comes first (then by
+    hash of the text, then by line) and is not listed, nor are those that
+    overlap it.  Passages of equal hashes but different bytes are not listed.
     """
-    text = F.col(quoted(text_col))
-    rows = df.select(
-        F.col(quoted(id_col)).alias("id"), F.xxhash64(text).alias("text_hash"), F.split(text, "\n").alias("lines")
-    ).where(F.size("lines") >= 2)
-    chunks = (
-        _with_chunks(rows, min_chars)
-        .withColumn("range", F.explode("ranges"))
-        .select(
-            "id", "text_hash", "range",
-            F.expr("xxhash64(slice(hashes, range.start + 1, range.end - range.start))").alias("chunk"),
-        )
-    )
-    place = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash", F.col("range.start").alias("start"))
-    repeated = chunks.groupBy("chunk").agg(F.count("*").alias("n")).where("n > 1").select("chunk")
-    candidates = durable(chunks.join(repeated, "chunk"))
-    firsts = candidates.groupBy("chunk").agg(F.min(place).alias("first"))
-    # Equal hashes are a hint only: the bytes of all candidates are compared.
-    by_row = candidates.groupBy("id", "text_hash").agg(F.collect_set(F.struct("chunk", "range")).alias("candidates"))
+    rows = df.select(F.col(quoted(id_col)).alias("id"), F.xxhash64(quoted(text_col)).alias("text_hash"), F.col(quoted(text_col)).alias("text"))
+    hashes = F.transform(_written_lines(F.col("text")), lambda line: F.xxhash64(line))
+    lines = durable(_computed_once(rows, hashes=hashes).where(F.size("hashes") >= 2).drop("text"))
+    copies, first_chunks = _repeats(_chunks(lines, mean_lines))
+    pairs, first_pairs = _repeats(_pairs(lines, copies))
+    later = copies.union(pairs)
+    # Equal hashes are a hint only: the bytes of all repeats and of what they repeat are compared.
+    compared = later.union(first_chunks).union(first_pairs)
+    by_row = compared.groupBy("id", "text_hash").agg(F.collect_set(F.struct("chunk", "start", "end")).alias("found"))
     different = (
-        _join_rows(rows, by_row, "inner")
-        .select("lines", F.explode("candidates").alias("c"))
+        _computed_once(_join_rows(rows, by_row, "inner"), lines=_written_lines(F.col("text")))
+        .select("lines", F.explode("found").alias("c"))
         .select(
             F.col("c.chunk").alias("chunk"),
-            F.expr("array_join(slice(lines, c.range.start + 1, c.range.end - c.range.start), '\n')").alias("content"),
+            F.expr("array_join(slice(lines, c.start + 1, c.end - c.start), '\n')").alias("content"),
         )
         .distinct()
         .groupBy("chunk")
         .agg(F.count("*").alias("contents"))
         .where("contents > 1")
     )
-    same_text = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
-    overlaps = same_text & (F.col("range.start") - F.col("first.start") < F.col("range.end") - F.col("range.start"))
-    later = candidates.join(firsts, "chunk").where((place > F.col("first")) & ~overlaps)
     confirmed = later.join(different, "chunk", "left_anti")
-    return confirmed.groupBy("id", "text_hash").agg(F.collect_set("range").alias("ranges"))
+    return confirmed.groupBy("id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
 
 
 def _join_rows(rows: DataFrame, found: DataFrame, how: str) -> DataFrame:
@@ -107,24 +118,32 @@ def remove_repeated_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     removed_col: str | None = None,
-    min_chars: int = 80,
+    mean_lines: int = 4,
 ) -> DataFrame:
     """``df`` with repeated passages of two lines or more taken out of the texts, their first occurrence excepted.
 
-    Passages shorter than ``min_chars`` characters stay, as do single repeated
-    lines.  Every line that is taken out stays where it came first.  No row is dropped: a text that only repeats others becomes empty.
-    Null and empty texts stay as they are.  Rows equal in id and text count as
-    one document and stay equal.  ``removed_col`` names an extra column with
-    the number of lines removed.
+    Blank lines don't count as lines of a passage; those between its lines go
+    with it.  Single repeated lines stay, and every line that is taken out stays
+    where it came first.  No row is dropped: of a text that only repeats
+    others, blank lines are left at most.  Null and empty texts stay as they
+    are.  Rows equal in id and text count as one document and stay equal.
+    ``removed_col`` names an extra column with the number of lines removed.
+    Chunks have ``mean_lines`` lines on average; the result does not depend on it.
     """
     names = {name: free_name([*df.columns, removed_col or ""], f"_{name}") for name in ("id", "text_hash", "ranges")}
-    found = repeated_chunks(df, id_col, text_col, min_chars).withColumnsRenamed(names)
+    found = repeated_chunks(df, id_col, text_col, mean_lines).withColumnsRenamed(names)
     text, ranges = F.col(quoted(text_col)), F.col(names["ranges"])
     same = df[quoted(id_col)].eqNullSafe(found[names["id"]]) & (F.xxhash64(df[quoted(text_col)]) == found[names["text_hash"]])
     joined = df.join(found, same, "left")
     lines = F.split(text, "\n")
-    covered = F.flatten(F.transform(ranges, lambda r: F.sequence(r["start"], r["end"] - 1)))
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered), lambda i: F.get(lines, i))
+    left = free_name(joined.columns, "_left")
+    written = F.filter(F.transform(lines, lambda line, i: F.when(line.rlike(r"\S"), i)), lambda i: i.isNotNull())
+    covered = F.transform(
+        ranges, lambda r: F.sequence(F.get(F.col(left)["written"], r["start"]), F.get(F.col(left)["written"], r["end"] - 1))
+    )
+    joined = _computed_once(joined, **{left: F.when(ranges.isNotNull(), F.struct(lines.alias("lines"), written.alias("written")))})
+    lines = F.col(left)["lines"]
+    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.flatten(covered)), lambda i: F.get(lines, i))
     columns = [
         F.when(ranges.isNull(), text).otherwise(F.array_join(kept, "\n")).alias(c) if c == text_col else F.col(quoted(c))
         for c in df.columns

@@ -28,7 +28,7 @@ def test_passage_stays_once_wherever_it_stands(spark):
 
 def test_clean_and_odd_texts_stay(spark):
     texts = [
-        (1, None), (2, ""), (3, "\n\n\n"), (4, "\n\n\n"), (5, "one line"), (6, "one line"), (7, "Short.\nLines."), (8, "Short.\nLines."),
+        (1, None), (2, ""), (3, "\n\n\n"), (4, "\n\n\n"), (5, "one line"), (6, "one line"), (7, "Short.\n\n"), (8, "Short.\n\n"),
         (9, "\n".join(own(9, 400))), (10, "\r\n".join(own(10, 3)) + "\n"),
     ]
     rows, out = run(spark, texts)
@@ -66,20 +66,43 @@ def test_short_passages_and_copies_go_whole(spark):
     assert {i: r["text"] for i, r in rows.items()} == expected | {10_000 + i: "" for i in expected}
 
 
-def test_length_counts_over_the_whole_passage(spark):
-    """Lines of very different lengths, so that two of them are often too short to count."""
+def test_short_and_uneven_lines_and_blank_ones_between(spark):
     rng = random.Random(4)
-    texts, expected = [], {}
+    texts, expected = [(5000, "Short.\nLines."), (5001, "Short.\n\nLines.")], {5000: "Short.\nLines.", 5001: ""}
     for i in range(0, 120, 2):
         shared = [f"{i}.{j}" + "x" * rng.choice([0, 0, 3, 20, 90]) if rng.random() < 0.8 else "" for j in range(rng.randrange(2, 14))]
         shared[0], shared[-1] = f"{i} first", f"{i} last"
         texts += [(i, "\n".join(own(i, 1) + shared + own(i + 500, 1))), (i + 1, "\n".join(own(i + 1, 1) + shared + own(i + 900, 1)))]
-        whole = sum(map(len, shared)) >= 80
-        expected |= {i: texts[-2][1], i + 1: "\n".join(own(i + 1, 1) + own(i + 900, 1)) if whole else texts[-1][1]}
+        expected |= {i: texts[-2][1], i + 1: "\n".join(own(i + 1, 1) + own(i + 900, 1))}
     rows, _ = run(spark, texts)
     assert {i: r["text"] for i, r in rows.items()} == expected
 
 
+def plainly_removed(texts):
+    """Every pair of neighbouring lines is compared with all pairs before it."""
+    lines = {i: [(k, line) for k, line in enumerate(text.split("\n")) if line.strip()] for i, text in texts}
+    firsts, gone = {}, {i: set() for i in lines}
+    for i in sorted(lines):
+        for at in range(len(lines[i]) - 1):
+            (a, one), (b, two) = lines[i][at : at + 2]
+            first = firsts.setdefault((one, two), (i, at))
+            if first[0] != i or at >= first[1] + 2:
+                gone[i].update(range(a, b + 1))
+    return {i: "\n".join(line for k, line in enumerate(text.split("\n")) if k not in gone[i]) for i, text in texts}
+
+
+def test_equals_comparing_all_pairs_whatever_the_chunks(spark):
+    rng = random.Random(7)
+    for pool, mean_lines in ((3, 4), (12, 2), (40, 4), (300, 4), (300, 20)):
+        runs = [[rng.choice(["", *map(str, range(pool))]) for _ in range(rng.randrange(2, 40))] for _ in range(10)]
+        texts = []
+        for i in range(80):
+            parts = [rng.choice(runs) if rng.random() < 0.5 else [f"own {rng.random()}"] * rng.randrange(1, 4) for _ in range(rng.randrange(6))]
+            texts.append((i, "\n".join(line for part in parts for line in part[rng.randrange(3) :])))
+        rows, _ = run(spark, texts, mean_lines=mean_lines)
+        assert {i: r["text"] for i, r in rows.items()} == plainly_removed(texts)
+
+
 def test_first_occurrence_is_not_cut_by_an_overlapping_one(spark):
     line = PASSAGE[0]
     rows, _ = run(spark, [(1, "\n".join([line] * 3)), (2, "\n".join([*PASSAGE[1:4], "own", *PASSAGE[1:4]]))])
