@@ -20,7 +20,12 @@ from pyspark.sql import functions as F
 
 from jobloom.llm.rows import add_text_columns, free_name, quoted
 
-WORD = re.compile(r"\w+")
+#: Scripts written without spaces, each character of which is read as a word: Thai to Lao, Burmese, Khmer, kana, ideographs.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]")
+_UNSPACED_WORD = re.compile(f"[{UNSPACED}]")
+#: Items of fewer words must stand in a text as they are, word after word.
+SHORT_WORDS = 8
 POSTINGS_PER_BLOCK = 64
 NGRAM_WORDS = 5
 #: Groups of items for which every passage gets a bound before it is searched.
@@ -32,18 +37,32 @@ _K1, _B = 1.2, 0.75
 
 @dataclass(frozen=True)
 class Item:
-    """A benchmark item as words; ``answer`` holds the last of them."""
+    """A benchmark item as words; ``answer`` holds the last of them.
+
+    If the answer has a text of its own, it is ``apart`` and may stand elsewhere
+    in a passage than right behind the question.
+    """
 
     id: object
     question: tuple[str, ...]
     answer: tuple[str, ...]
+    apart: bool = False
+
+    @property
+    def words(self) -> tuple[str, ...]:
+        return self.question + self.answer
+
+    def stands_in(self, passage: list[str]) -> bool:
+        """Whether ``passage`` has the whole item, word after word."""
+        parts = (self.question, self.answer) if self.apart else (self.words,)
+        return all(part in _ngrams(passage, len(part)) for part in parts if part)
 
 
 def read_item(item_id: object, text: str | None, answer: str | None = None) -> Item:
     """An item from its text; without a separate answer, the last fifth of the words stands for it."""
     words = tuple(WORD.findall((text or "").lower()))
     if answer is not None:
-        return Item(item_id, words, tuple(WORD.findall(answer.lower())))
+        return Item(item_id, words, tuple(WORD.findall(answer.lower())), apart=True)
     cut = len(words) - max(1, len(words) // 5) if words else 0
     return Item(item_id, words[:cut], words[cut:])
 
@@ -74,7 +93,7 @@ class LengthIndex:
         self.words, self.items = words, items
         self.postings: dict[int, Postings] = defaultdict(Postings)
         for number, item in enumerate(items):
-            counts = Counter(terms[w] for w in item.question + item.answer)
+            counts = Counter(terms[w] for w in item.words)
             length = sum(counts.values())
             weights = {t: idf[t] * n * (_K1 + 1) / (n + _K1 * (1 - _B + _B * length / mean_words)) for t, n in counts.items()}
             whole = sum(weights.values())
@@ -149,14 +168,14 @@ class BenchmarkIndex:
     """Indexes of items by length class, so that passages fit the items they are compared with."""
 
     def __init__(self, items: list[Item]) -> None:
-        texts = [item.question + item.answer for item in items]
+        texts = [item.words for item in items]
         frequency = Counter(word for words in texts for word in set(words))
         self.terms = {word: i for i, word in enumerate(sorted(frequency))}
         counts = np.array([frequency[word] for word in self.terms], dtype=float)
         idf = np.log1p((len(items) - counts + 0.5) / (counts + 0.5))
         classes = defaultdict(list)
         for item, words in zip(items, texts):
-            classes[1 << max(4, (len(words) - 1).bit_length())].append(item)
+            classes[SHORT_WORDS if len(words) < SHORT_WORDS else 1 << max(4, (len(words) - 1).bit_length())].append(item)
         mean = sum(map(len, texts)) / max(1, len(texts))
         self.by_length = [LengthIndex(words, own, self.terms, idf, mean) for words, own in sorted(classes.items())]
 
@@ -172,7 +191,9 @@ class BenchmarkIndex:
         for index in self.by_length:
             # Passages are two item lengths long and overlap by one, so that
             # some passage holds all of an item, wherever it stands.
-            step = index.words
+            step, short = index.words, index.words == SHORT_WORDS
+            # A short item needs all its words; the rest is left to rounding.
+            least = 0.999 if short else min_score
             listed = np.flatnonzero(index.tops[terms])
             if not listed.size:
                 continue
@@ -182,13 +203,15 @@ class BenchmarkIndex:
             bounds = np.zeros((len(terms) // step + 2, ITEM_GROUPS), np.float32)
             bounds[halves[firsts]] = np.add.reduceat(index.group_tops[once], firsts)
             reach = (bounds[:-1] + bounds[1:]).max(axis=1)
-            for start in np.flatnonzero(reach >= min_score - 1e-5) * step:
+            for start in np.flatnonzero(reach >= least - 1e-5) * step:
                 known = set(terms[start : start + 2 * step].tolist())
                 known.discard(unknown)
                 passage = None
-                for number, score in index.search(known, min_score):
+                for number, score in index.search(known, least):
                     item = index.items[number]
                     passage = passage or words[start : start + 2 * step]
+                    if short and not item.stands_in(passage):
+                        continue
                     question, answer = overlap(item.question, passage), overlap(item.answer, passage)
                     if min(question, answer) >= min_overlap and score > found.get(item.id, {"score": 0})["score"]:
                         found[item.id] = {"item": item.id, "score": score, "question": question, "answer": answer}
@@ -204,16 +227,18 @@ def find_benchmark_items(
     answer_col: str | None = None,
     min_score: float = 0.6,
     min_overlap: float = 0.5,
-    min_item_words: int = 8,
+    min_item_words: int = 3,
     name: str = "leaks",
 ) -> DataFrame:
     """``df`` with ``leaks``, the benchmark items each whole text contains.
 
     An element has the item's id, its BM25 score as a share of the best
     possible, and the shares of question and answer found in the passage.  Items
-    of fewer than ``min_item_words`` words, null ones included, could turn up
-    in any text and are left out.  Null and empty texts have no leaks.  A
-    benchmark larger than one index should hold is spread over several.
+    of fewer than eight words must stand there whole.  Those of fewer than
+    ``min_item_words``, null ones included, could turn up in any text and are
+    left out; a character of a script without spaces counts as half a word.
+    Null and empty texts have no leaks.  A benchmark larger than one index
+    should hold is spread over several.
     """
     columns = [F.col(quoted(item_col)).alias("id"), F.col(quoted(item_text_col)).alias("text")]
     columns.append(F.col(quoted(answer_col)).alias("answer") if answer_col else F.lit(None).cast("string").alias("answer"))
@@ -224,7 +249,7 @@ def find_benchmark_items(
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).collect()
         read = sorted((read_item(*row) for row in rows), key=lambda item: (str(item.id), item.question))
-        read = [item for item in read if len(item.question + item.answer) >= min_item_words]
+        read = [item for item in read if _length(item.words) >= min_item_words]
         names.append(name if part == 0 else free_name(df.columns, f"_{name}_{part}"))
         df = add_text_columns(df, text_col, f"{quoted(names[-1])} {kind}", _finder(read, min_score, min_overlap))
     if parts == 1:
@@ -232,6 +257,10 @@ def find_benchmark_items(
     return df.withColumn(name, F.concat(*[F.col(quoted(n)) for n in names])).drop(*names[1:])
 
 
+def _length(words: tuple[str, ...]) -> float:
+    return sum(0.5 if _UNSPACED_WORD.match(word) else 1 for word in words)
+
+
 def _finder(items: list[Item], min_score: float, min_overlap: float) -> Callable:
     def start():
         index = BenchmarkIndex(items)
