@@ -82,7 +82,8 @@ def repeated_chunks(df: DataFrame, id_col: str, text_col: str, mean_lines: int =
     hash of the text, then by line) and is not listed, nor are those that
     overlap it.  Passages of equal hashes but different bytes are not listed.
     """
-    rows = df.select(F.col(quoted(id_col)).alias("id"), F.xxhash64(quoted(text_col)).alias("text_hash"), F.col(quoted(text_col)).alias("text"))
+    text = F.col(quoted(text_col))
+    rows = df.select(F.col(quoted(id_col)).alias("id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
     hashes = F.transform(_written_lines(F.col("text")), lambda line: F.xxhash64(line))
     lines = durable(_computed_once(rows, hashes=hashes).where(F.size("hashes") >= 2).drop("text"))
     copies, first_chunks = _repeats(_chunks(lines, mean_lines))
@@ -103,7 +104,11 @@ def repeated_chunks(df: DataFrame, id_col: str, text_col: str, mean_lines: int =
         .agg(F.count("*").alias("contents"))
         .where("contents > 1")
     )
-    confirmed = later.join(different, "chunk", "left_anti")
+    # There is hardly ever one, so each can meet the repeats of a common passage in as many tasks as there are.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    different = different.select("chunk", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))).alias("task"))
+    dealt = later.withColumn("task", F.pmod(F.xxhash64("id", "text_hash", "start"), F.lit(tasks)).cast("int"))
+    confirmed = dealt.join(different, ["chunk", "task"], "left_anti")
     return confirmed.groupBy("id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
 
 
@@ -132,9 +137,15 @@ def remove_repeated_lines(
     """
     names = {name: free_name([*df.columns, removed_col or ""], f"_{name}") for name in ("id", "text_hash", "ranges")}
     found = repeated_chunks(df, id_col, text_col, mean_lines).withColumnsRenamed(names)
-    text, ranges = F.col(quoted(text_col)), F.col(names["ranges"])
-    same = df[quoted(id_col)].eqNullSafe(found[names["id"]]) & (F.xxhash64(df[quoted(text_col)]) == found[names["text_hash"]])
-    joined = df.join(found, same, "left")
+    # Ids, texts and hashes as where bytes are compared: without other columns, one shuffle of the texts serves both.
+    others = [c for c in df.columns if c not in (id_col, text_col)]
+    own = {name: free_name([*others, *found.columns, removed_col or ""], name) for name in ("id", "text", "text_hash")}
+    text = F.col(quoted(text_col))
+    keys = [F.col(quoted(id_col)).alias(own["id"]), text.alias(own["text"]), F.xxhash64(text).alias(own["text_hash"])]
+    rows = df.select(*keys, *[F.col(quoted(c)) for c in others])
+    same = rows[own["id"]].eqNullSafe(found[names["id"]]) & (rows[own["text_hash"]] == found[names["text_hash"]])
+    joined = rows.join(found, same, "left")
+    text, ranges = F.col(own["text"]), F.col(names["ranges"])
     lines = F.split(text, "\n")
     left = free_name(joined.columns, "_left")
     written = F.filter(F.transform(lines, lambda line, i: F.when(line.rlike(r"\S"), i)), lambda i: i.isNotNull())
@@ -144,11 +155,8 @@ def remove_repeated_lines(
     joined = _computed_once(joined, **{left: F.when(ranges.isNotNull(), F.struct(lines.alias("lines"), written.alias("written")))})
     lines = F.col(left)["lines"]
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.flatten(covered)), lambda i: F.get(lines, i))
-    columns = [
-        F.when(ranges.isNull(), text).otherwise(F.array_join(kept, "\n")).alias(c) if c == text_col else F.col(quoted(c))
-        for c in df.columns
-        if c != removed_col
-    ]
+    changed = {id_col: F.col(own["id"]), text_col: F.when(ranges.isNull(), text).otherwise(F.array_join(kept, "\n"))}
+    columns = [changed.get(c, F.col(quoted(c))).alias(c) for c in df.columns if c != removed_col]
     if removed_col:
         columns.append(F.when(ranges.isNull(), 0).otherwise(F.size(lines) - F.size(kept)).alias(removed_col))
     return joined.select(*columns)
