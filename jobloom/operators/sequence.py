@@ -12,17 +12,20 @@ Numbering rows (position within a key) is the running sum of 1.  With a
 position, lag and lead become equi-joins on (key, position ± 1), which are
 again balanced because the position is unique within the key.
 
-Chunking costs a sampling pass, a checkpoint and a second shuffle, which is
-wasted when every group is small.  So each call first measures the largest
-group with one aggregate over the key columns (partial counts per task, then
-a tiny final step) and uses a plain window when no group exceeds
-``max_group_rows`` (session setting ``jobloom.sequence.maxGroupRows``,
-default one million): a group of that size is a modest single-task sort.
+Chunking costs a sampling pass, a checkpoint and further shuffles, which are
+wasted on small groups.  So each call first measures the groups with one
+aggregate over the key columns (partial counts per task, then a tiny final
+step).  Only groups of more than ``max_group_rows`` rows (session setting
+``jobloom.sequence.maxGroupRows``, default one million) are cut into chunks; all
+others take a plain window, where a group of that size is a modest
+single-task sort.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,6 +39,7 @@ _WEIGHT = "_seq_weight"
 _LOCAL = "_seq_local"
 _OFFSET = "_seq_offset"
 _TOTAL = "_seq_total"
+_LARGE = "_seq_large"
 MAX_GROUP_ROWS_CONF = "jobloom.sequence.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 1_000_000
 
@@ -45,10 +49,40 @@ def max_group_rows(spark) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_CONF, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def large_groups(df: DataFrame, partition_by: Sequence[str], limit: int) -> DataFrame:
+    """The keys of the groups of ``partition_by`` that have more than ``limit`` rows."""
+    keys = [named_column(df, c).alias(f"{_LARGE}{i}") for i, c in enumerate(partition_by)]
+    return df.groupBy(*keys).agg(F.count("*").alias("_group_rows")).filter(F.col("_group_rows") > limit).drop("_group_rows")
+
+
 def groups_fit(df: DataFrame, partition_by: Sequence[str], limit: int) -> bool:
     """Whether every group of ``partition_by`` has at most ``limit`` rows."""
-    counts = df.groupBy(*[named_column(df, c) for c in partition_by]).agg(F.count("*").alias("_group_rows"))
-    return counts.filter(F.col("_group_rows") > limit).limit(1).count() == 0
+    return large_groups(df, partition_by, limit).limit(1).count() == 0
+
+
+def by_group_size(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    build: Callable[[DataFrame, int], DataFrame],
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """``build(rows, chunks)`` for the groups that fit one task, with ``chunks`` 0, and apart
+    from them for the groups that do not, with the number of chunks to cut those into.
+
+    Steps that follow each other on the same groups are best built together, so
+    that the groups are measured and told apart once.  ``sized_by`` is as for
+    :func:`running_sum`.
+    """
+    spark = df.sparkSession
+    check, limit = df if sized_by is None else sized_by, max_group_rows(spark)
+    if groups_fit(check, partition_by, limit):
+        return build(df, 0)
+    scratch_root(spark)
+    # At most one key for every ``limit`` rows, so the keys are few enough for every task.
+    large = F.broadcast(large_groups(check, partition_by, limit).checkpoint(eager=True))
+    same = reduce(and_, [named_column(df, c).eqNullSafe(F.col(f"{_LARGE}{i}")) for i, c in enumerate(partition_by)], F.lit(True))
+    fitting, others = df.join(large, same, "left_anti"), df.join(large, same, "left_semi")
+    return build(fitting, 0).union(build(others, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def running_sum(
@@ -66,18 +100,18 @@ def running_sum(
     Rows tied in ``order_by`` are numbered in an arbitrary order, as with
     ``row_number``; without any ``order_by``, all are tied.  Whole numbers sum
     to a long, other weights keep their kind.  NULL group keys form one group.  ``chunks`` forces the
-    chunked plan with that many chunks; otherwise the plan follows the size of
-    the largest group, measured on ``sized_by`` when given: a cheaper table
-    with the same key columns whose groups are at least as large (typically
-    the key column of the table ``df`` was derived from).
+    chunked plan with that many chunks, or the plain window if it is 0;
+    otherwise the plan follows the size of each group, measured on ``sized_by``
+    when given: a cheaper table with the same key columns whose groups are at
+    least as large (typically the key column of the table ``df`` was derived from).
     """
-    spark = df.sparkSession
+    if chunks is None:
+        return by_group_size(df, partition_by, lambda rows, n: running_sum(rows, partition_by, order_by, out_col, weight, n), sized_by)
     order = [named_column(df, c) for c in order_by]
     w = F.lit(1) if weight is None else named_column(df, weight)
-    if chunks is None and groups_fit(df if sized_by is None else sized_by, partition_by, max_group_rows(spark)):
+    if not chunks:
         frame = Window.partitionBy(*[named_column(df, c) for c in partition_by]).orderBy(*(order or [F.lit(0)]))
         return df.withColumn(out_col, F.sum(w).over(frame.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # A struct key is never NULL itself, so NULL keys still match in the equi-join below.
     keyed = df.withColumn(_KEY, F.struct(*[named_column(df, c).alias(f"k{i}") for i, c in enumerate(partition_by)]))
     keyed = keyed.withColumn(_WEIGHT, w)
@@ -86,9 +120,9 @@ def running_sum(
     # therefore materialised once (a reliable checkpoint in the cluster's
     # checkpoint folder), so the local sums and the chunk totals below read the
     # same chunks, and a lost executor never re-chunks part of the data.
-    scratch_root(spark)
+    scratch_root(df.sparkSession)
     # Without an order, rows are numbered where they are: any chunks will do.
-    ranged = keyed.repartitionByRange(n, F.col(_KEY), *order) if order else keyed
+    ranged = keyed.repartitionByRange(chunks, F.col(_KEY), *order) if order else keyed
     chunked = ranged.withColumn(_CHUNK, F.spark_partition_id()).checkpoint(eager=True)
     local = chunked.withColumn(
         _LOCAL,
@@ -149,15 +183,16 @@ def carry_forward(
     each chunk starts with the last value of the chunks before it.
     ``order_by`` must be a total order.
     """
+    if chunks is None:
+        return by_group_size(df, partition_by, lambda rows, n: carry_forward(rows, partition_by, order_by, value_col, out_col, n), sized_by)
     order, value = [named_column(df, c) for c in order_by], named_column(df, value_col)
-    if chunks is None and groups_fit(df if sized_by is None else sized_by, partition_by, max_group_rows(df.sparkSession)):
+    if not chunks:
         frame = Window.partitionBy(*[named_column(df, c) for c in partition_by]).orderBy(*order)
         return df.withColumn(out_col, F.last(value, ignorenulls=True).over(frame.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    n = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.withColumn(_KEY, F.struct(*[named_column(df, c).alias(f"k{i}") for i, c in enumerate(partition_by)]))
     scratch_root(df.sparkSession)
     # Written once, so that all of the following reads the same chunks.
-    chunked = keyed.repartitionByRange(n, F.col(_KEY), *order).withColumn(_CHUNK, F.spark_partition_id()).checkpoint(eager=True)
+    chunked = keyed.repartitionByRange(chunks, F.col(_KEY), *order).withColumn(_CHUNK, F.spark_partition_id()).checkpoint(eager=True)
     inside = Window.partitionBy(_KEY, _CHUNK).orderBy(*order)
     last = F.last(value, ignorenulls=True)
     local = chunked.withColumns({
@@ -210,12 +245,13 @@ def shifted_values(
 
     Small groups use the window functions directly; when a group is too large
     for one task, rows are numbered with :func:`number_rows` and the neighbour
-    is found by an equi-join on (group, position).  ``sized_by`` is as for
-    :func:`running_sum`.
+    is found by an equi-join on (group, position).  ``chunks`` and ``sized_by``
+    are as for :func:`running_sum`.
     """
+    if chunks is None:
+        return by_group_size(df, partition_by, lambda rows, n: shifted_values(rows, partition_by, order_by, value_cols, offset, prefix, n), sized_by)
     order = [named_column(df, c) for c in order_by]
-    check = df if sized_by is None else sized_by
-    if chunks is None and groups_fit(check, partition_by, max_group_rows(df.sparkSession)):
+    if not chunks:
         w = Window.partitionBy(*[named_column(df, c) for c in partition_by]).orderBy(*order)
         fn = F.lag if offset < 0 else F.lead
         out = df

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.text import euro_price, signed_amount, status_clean
 from jobloom.operators.joins import broadcast_if_bounded
-from jobloom.operators.sequence import running_sum, shifted_values
+from jobloom.operators.sequence import by_group_size, running_sum, shifted_values
 from jobloom.plans.matching import band_lookup
 from jobloom.plans.market import house_provinces
 from jobloom.plans.tables import REFERENCE_TABLE_ROWS, table
@@ -75,24 +75,24 @@ def listing_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     runs from its first change to the first change of the next period (open
     for the current one).
     """
-    changes = _ordered_changes(spark, data_dir)
-    keys = _house_keys(spark, data_dir)
-    with_prev = shifted_values(changes, ["house_id"], _change_order(), ["status_clean", "price_amount"], -1, "prev_",
-                               sized_by=keys)
+    return by_group_size(_ordered_changes(spark, data_dir), ["house_id"], _price_periods, _house_keys(spark, data_dir))
+
+
+def _price_periods(changes: DataFrame, chunks: int) -> DataFrame:
+    with_prev = shifted_values(changes, ["house_id"], _change_order(), ["status_clean", "price_amount"], -1, "prev_", chunks)
     first_row = F.col("prev_status_clean").isNull()
     differs = ~F.col("status_clean").eqNullSafe(F.col("prev_status_clean")) | ~F.col("price_amount").eqNullSafe(
         F.col("prev_price_amount")
     )
     flagged = with_prev.withColumn("_starts", (first_row | differs).cast("long"))
-    numbered = running_sum(flagged, ["house_id"], _change_order(), "period_no", weight="_starts", sized_by=keys)
+    numbered = running_sum(flagged, ["house_id"], _change_order(), "period_no", "_starts", chunks)
     periods = numbered.groupBy("house_id", "period_no").agg(
         F.min("changed_at").alias("valid_from"),
         F.count(F.lit(1)).alias("changes"),
         F.first("status_clean").alias("status_clean"),
         F.first("price_amount").alias("price_amount"),
     )
-    with_next = shifted_values(periods, ["house_id"], [F.col("period_no").asc()], ["valid_from"], 1, "next_",
-                               sized_by=keys)
+    with_next = shifted_values(periods, ["house_id"], [F.col("period_no").asc()], ["valid_from"], 1, "next_", chunks)
     return with_next.select(
         "house_id",
         F.col("period_no").cast("int").alias("period_no"),

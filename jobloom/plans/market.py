@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import micros_between, month_start, signed_amount, trimmed_lower
-from jobloom.operators.sequence import number_rows, shifted_values
+from jobloom.operators.sequence import by_group_size, number_rows, shifted_values
 from jobloom.plans.tables import table
 
 #: Size of the quantile summaries; their error in rank is about 2.3 / size ** 0.9, here 0.2 %.
@@ -28,6 +28,8 @@ def market_periods(changes: DataFrame, chunks: int | None = None) -> DataFrame:
     closing one, so only changes that begin a run of openings or closings
     matter: in these, every closing change directly follows its opening one.
     """
+    if chunks is None:
+        return by_group_size(changes, ["house_id"], market_periods)
     order = [F.col("changed_at").asc(), F.col("change_id").asc()]
     status = trimmed_lower("status")
     events = changes.select("change_id", "house_id", "changed_at", status.alias("outcome")).where(F.col("outcome").isin(*OPENING, *CLOSING))

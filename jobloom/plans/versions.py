@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.text import signed_amount
 from jobloom.operators.dedupe import dedupe
-from jobloom.operators.sequence import groups_fit, max_group_rows, running_sum, shifted_values
+from jobloom.operators.sequence import by_group_size, running_sum, shifted_values
 from jobloom.plans.tables import table
 
 
@@ -97,7 +97,7 @@ def listing_running_counts(spark: SparkSession, data_dir: str, days: int = 30) -
     """Each change's position in its house's history and the number of the house's
     changes in the ``days`` days up to and including its change time.
 
-    When every house's history fits one task, this is a row number and a
+    Where a house's history fits one task, this is a row number and a
     range-framed count over one window.  Otherwise the trailing count is a
     difference of two running counts (changes at or before this row's time,
     minus changes before the window start), read off one chunked ordered pass
@@ -106,7 +106,11 @@ def listing_running_counts(spark: SparkSession, data_dir: str, days: int = 30) -
     own time (sorted after them).
     """
     changes = _unique_changes(spark, data_dir, "house_id", "changed_at")
-    if groups_fit(_house_keys(spark, data_dir), ["house_id"], max_group_rows(spark)):
+    return by_group_size(changes, ["house_id"], lambda rows, chunks: _running_counts(rows, days, chunks), _house_keys(spark, data_dir))
+
+
+def _running_counts(changes: DataFrame, days: int, chunks: int) -> DataFrame:
+    if not chunks:
         trailing = F.expr(
             "count(1) OVER (PARTITION BY house_id ORDER BY changed_at "
             f"RANGE BETWEEN INTERVAL {int(days)} DAYS PRECEDING AND CURRENT ROW)"
@@ -128,7 +132,7 @@ def listing_running_counts(spark: SparkSession, data_dir: str, days: int = 30) -
         [F.col("at").asc(), F.col("kind").asc(), F.col("change_id").asc()],
         "_cum",
         weight=(F.col("kind") == 1).cast("long"),
-        chunks=int(spark.conf.get("spark.sql.shuffle.partitions")),
+        chunks=chunks,
     )
     return counted.groupBy("change_id").agg(
         F.first("house_id").alias("house_id"),

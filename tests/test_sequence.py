@@ -80,6 +80,20 @@ def test_group_size_setting_switches_to_chunks(spark):
         spark.conf.unset(MAX_GROUP_ROWS_CONF)
 
 
+def test_only_large_groups_are_cut_into_chunks(spark):
+    from jobloom.operators.sequence import MAX_GROUP_ROWS_CONF, by_group_size
+
+    keys = F.when(F.col("id") < 500, F.lit(None)).when(F.col("id") < 900, F.lit(-1)).otherwise(F.col("id") % 50)
+    df = spark.range(3000).select(keys.alias("k"), F.col("id").alias("t"))
+    spark.conf.set(MAX_GROUP_ROWS_CONF, "100")
+    try:
+        parts = by_group_size(df, ["k"], lambda rows, chunks: rows.withColumn("cut", F.lit(chunks > 0))).groupBy("k", "cut").count().collect()
+    finally:
+        spark.conf.unset(MAX_GROUP_ROWS_CONF)
+    assert {(r["k"], r["count"]) for r in parts if r["cut"]} == {(None, 500), (-1, 400)}
+    assert {(r["k"], r["count"]) for r in parts if not r["cut"]} == {(k, 42) for k in range(50)}
+
+
 @pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
 def test_overlapping_bands_give_the_same_rows_at_any_row_bound(spark, max_broadcast_rows):
     from jobloom.plans.matching import band_lookup
