@@ -74,13 +74,18 @@ def start_current_listing_state(
     rewrites only the buckets of its own houses.  The row with the greatest
     ``changed_at`` (then ``change_id``) wins, so late and repeated rows change
     nothing, and a batch that is run again after a failure does no harm.
+
+    A batch may rewrite the whole table, so their number matters more than
+    their size: with ``files_per_batch=None`` all that has landed since the last
+    batch is merged at once, however many files it came in.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*CURRENT_STATE_COLUMNS)
-        upsert(rows, output_path, "house_id", ["changed_at", "change_id"], f"batch={batch_id}", buckets)
+        upsert(batch, output_path, "house_id", ["changed_at", "change_id"], f"batch={batch_id}", buckets)
 
-    writer = landed_stream(spark, source, schema, files_per_batch).writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    # Chosen before the batches are formed, so that only these columns are read from the files.
+    rows = landed_stream(spark, source, schema, files_per_batch).select(*CURRENT_STATE_COLUMNS)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
